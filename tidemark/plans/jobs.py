@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import articles as art
 from tidemark.operators import bars as bar
+from tidemark.operators import compare as cmp
+from tidemark.operators import evaluation as ev
 from tidemark.operators import indicators as ind
 from tidemark.operators import profile as prof
 from tidemark.operators import sentiment as sen
+from tidemark.operators import significance as sig
 from tidemark.plans import pipeline as pipe
 from tidemark.session import run_dir
 from tidemark.sources import tables
-from tidemark.sources.curated import read_by_symbol, write_by_symbol, write_table
+from tidemark.sources.curated import read_by_symbol, write_by_symbol, write_csv_report, write_table
 
 MERGED_FEATURES = ind.FEATURE_INPUTS + sen.NEWS_FEATURES
 
@@ -183,3 +186,132 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, folder: str) -> DataFrame:
     return prof.describe(pipe.merged(spark, folder), MERGED_FEATURES)
+
+
+# ---- forecast evaluation ----------------------------------------------------------------------
+
+def evaluate_forecasts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Evaluate issued forecasts per variant and symbol; write the results as CSV with a header."""
+    root = _out(spark, out, "evaluate_forecasts")
+    res = pipe.results(spark, folder)
+    write_table(res, f"{root}/results")
+    write_csv_report(spark.read.parquet(f"{root}/results"), f"{root}/results_csv")
+    return spark.read.schema(res.schema).parquet(f"{root}/results")
+
+
+def best_epoch(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.best_epoch(tables.read_training_log(spark, folder))
+
+
+def early_stop_point(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.early_stop_point(tables.read_training_log(spark, folder))
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.classification_report(pipe.predictions(spark, folder))
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.confusion_matrix(pipe.predictions(spark, folder))
+
+
+def prediction_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.prediction_diagnostics(pipe.predictions(spark, folder))
+
+
+# ---- variant comparison -----------------------------------------------------------------------
+
+def metric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.metric_summary(pipe.results(spark, folder))
+
+
+def metric_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.metric_extremes(pipe.results(spark, folder))
+
+
+def sentiment_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.sentiment_uplift(pipe.results(spark, folder))
+
+
+def uplift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.uplift_summary(pipe.results(spark, folder))
+
+
+def win_loss_tie(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.win_loss_tie(pipe.results(spark, folder))
+
+
+def comparison_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Both variants side by side per symbol; also written as CSV with one header line."""
+    root = _out(spark, out, "comparison_report")
+    rep = pipe.comparison(spark, folder)
+    write_table(rep, f"{root}/comparison")
+    back = spark.read.schema(rep.schema).parquet(f"{root}/comparison")
+    write_csv_report(back, f"{root}/comparison_csv")
+    return back
+
+
+def sector_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.sector_summary(pipe.comparison(spark, folder))
+
+
+def convergence_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.convergence_summary(pipe.comparison(spark, folder))
+
+
+def rank_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.rank_shift(pipe.results(spark, folder))
+
+
+def top_uplift_symbols(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return cmp.top_uplift_symbols(pipe.comparison(spark, folder), k)
+
+
+def metric_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.metric_box_stats(pipe.results(spark, folder))
+
+
+def metric_density(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.metric_density(pipe.results(spark, folder))
+
+
+def diff_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.diff_histogram(pipe.comparison(spark, folder))
+
+
+def metric_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.metric_matrix(pipe.comparison(spark, folder))
+
+
+def distinct_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    return cmp.distinct_sectors(pipe.comparison(spark, folder))
+
+
+# ---- significance -----------------------------------------------------------------------------
+
+def paired_t_test(spark: SparkSession, folder: str) -> DataFrame:
+    return sig.paired_t_test(pipe.accuracy_differences(spark, folder))
+
+
+def wilcoxon_signed_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return sig.wilcoxon_signed_rank(pipe.accuracy_differences(spark, folder))
+
+
+def cohens_d(spark: SparkSession, folder: str) -> DataFrame:
+    return sig.cohens_d(pipe.accuracy_differences(spark, folder))
+
+
+def mean_diff_interval(spark: SparkSession, folder: str, level: float = 0.95) -> DataFrame:
+    return sig.mean_diff_interval(pipe.accuracy_differences(spark, folder), level)
+
+
+def sign_test(spark: SparkSession, folder: str) -> DataFrame:
+    return sig.sign_test(pipe.accuracy_differences(spark, folder))
+
+
+def uplift_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return sig.uplift_correlation(pipe.accuracy_differences(spark, folder))
+
+
+def uplift_trend_line(spark: SparkSession, folder: str) -> DataFrame:
+    return sig.uplift_trend_line(pipe.accuracy_differences(spark, folder))

@@ -44,3 +44,26 @@ def news_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged(spark: SparkSession, folder: str) -> DataFrame:
     return sen.merge_price_news(price_features(spark, folder), news_features(spark, folder))
+
+
+# ---- forecast evaluation and variant comparison ------------------------------------------------
+
+def predictions(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.operators import evaluation as ev
+    return ev.usable_predictions(tables.read_forecasts(spark, folder))
+
+
+def results(spark: SparkSession, folder: str) -> DataFrame:
+    """The per (variant, symbol) results table evaluated from issued forecasts."""
+    from tidemark.operators import evaluation as ev
+    return ev.evaluate(predictions(spark, folder), tables.read_training_log(spark, folder))
+
+
+def comparison(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.operators import compare as cmp
+    return cmp.comparison_report(results(spark, folder), tables.read_listings(spark, folder))
+
+
+def accuracy_differences(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.operators import compare as cmp
+    return cmp.accuracy_differences(results(spark, folder))
