@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tidemark.operators import articles as art
 from tidemark.operators import bars as bar
 from tidemark.operators import compare as cmp
+from tidemark.operators import dataset as ds
 from tidemark.operators import evaluation as ev
 from tidemark.operators import indicators as ind
+from tidemark.operators import models as mdl
 from tidemark.operators import profile as prof
 from tidemark.operators import sentiment as sen
 from tidemark.operators import significance as sig
@@ -315,3 +317,90 @@ def uplift_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def uplift_trend_line(spark: SparkSession, folder: str) -> DataFrame:
     return sig.uplift_trend_line(pipe.accuracy_differences(spark, folder))
+
+
+# ---- training sets and models -----------------------------------------------------------------
+
+def training_samples(spark: SparkSession, folder: str) -> DataFrame:
+    return pipe.training_samples(spark, folder)
+
+
+def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    return pipe.scaler(spark, folder)
+
+
+def scale_samples(spark: SparkSession, folder: str) -> DataFrame:
+    return pipe.scaled_samples(spark, folder)
+
+
+def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return ds.class_balance(pipe.training_samples(spark, folder))
+
+
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return ds.class_weights(pipe.training_samples(spark, folder))
+
+
+def _train(spark: SparkSession, folder: str, root: str, cfg: mdl.TrainConfig) -> tuple[DataFrame, DataFrame]:
+    """Scale, train and store: writes ``scaled/``, ``training/`` (history, checkpoints, status)."""
+    scaled = pipe.scaled_samples(spark, folder)
+    write_table(scaled, f"{root}/scaled")
+    scaled = spark.read.schema(scaled.schema).parquet(f"{root}/scaled")
+    write_table(mdl.train_direction_models(scaled, cfg), f"{root}/training")
+    out = spark.read.schema(mdl.TRAIN_OUTPUT).parquet(f"{root}/training")
+    write_table(mdl.checkpoints(out), f"{root}/checkpoints")
+    return scaled, out
+
+
+def train_direction_models(spark: SparkSession, folder: str, out: str | None = None,
+                           cfg: mdl.TrainConfig = mdl.TrainConfig()) -> DataFrame:
+    """Train every (variant, symbol) model; store checkpoints and history; return the history."""
+    root = _out(spark, out, "train_direction_models")
+    _, trained = _train(spark, folder, root, cfg)
+    return mdl.history(trained)
+
+
+def predict_direction(spark: SparkSession, folder: str, out: str | None = None,
+                      cfg: mdl.TrainConfig = mdl.TrainConfig()) -> DataFrame:
+    """Train, then score every test window with its symbol's stored best checkpoint."""
+    root = _out(spark, out, "predict_direction")
+    scaled, _ = _train(spark, folder, root, cfg)
+    ckpt = spark.read.parquet(f"{root}/checkpoints")
+    return mdl.predict_direction(scaled, ckpt)
+
+
+def run_experiment(spark: SparkSession, folder: str, out: str | None = None,
+                   cfg: mdl.TrainConfig = mdl.TrainConfig()) -> DataFrame:
+    """Prepare, train, predict and evaluate both variants for every symbol into one results table.
+
+    A symbol without test windows is 'skipped', one whose training raised is 'failed' (with the
+    error); their metrics are NULL so they never enter averages.
+    """
+    root = _out(spark, out, "run_experiment")
+    scaled, trained = _train(spark, folder, root, cfg)
+    ckpt = spark.read.parquet(f"{root}/checkpoints")
+    preds = mdl.predict_direction(scaled, ckpt)
+    write_table(preds, f"{root}/predictions")
+    metrics = ev.binary_metrics(spark.read.parquet(f"{root}/predictions")).drop("test_samples")
+    sizes = scaled.groupBy("variant", "symbol").agg(
+        F.count_if(F.col("split") == "train").alias("train_samples"),
+        F.count_if(F.col("split") == "test").alias("test_samples"))
+    runs = trained.groupBy("variant", "symbol").agg(
+        F.max(F.when(F.col("status") == "failed", F.col("error"))).alias("error"))
+    best = ckpt.select("variant", "symbol", "best_epoch")
+    df = (sizes.filter(F.col("train_samples") > 0)
+          .join(runs, ["variant", "symbol"], "left")
+          .join(best, ["variant", "symbol"], "left")
+          .join(metrics, ["variant", "symbol"], "left"))
+    status = (F.when(F.col("test_samples") == 0, "skipped")
+              .when(F.col("error").isNotNull() | F.col("best_epoch").isNull(), "failed").otherwise("ok"))
+    df = df.withColumn("status", status)
+    ok = F.col("status") == "ok"
+    res = df.select(
+        "variant", "symbol", F.col("train_samples").cast("long"), F.col("test_samples").cast("long"), "status",
+        F.when(F.col("status") == "failed", F.coalesce("error", F.lit("no checkpoint was produced"))).alias("error"),
+        *[F.when(ok, F.col(c)).alias(c) for c in ("accuracy", "loss", "precision", "recall", "f1_score")],
+        F.when(ok, F.col("best_epoch")).cast("int").alias("best_epoch"),
+    )
+    write_table(res, f"{root}/results")
+    return spark.read.schema(res.schema).parquet(f"{root}/results")

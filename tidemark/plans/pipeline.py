@@ -67,3 +67,21 @@ def comparison(spark: SparkSession, folder: str) -> DataFrame:
 def accuracy_differences(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.operators import compare as cmp
     return cmp.accuracy_differences(results(spark, folder))
+
+
+# ---- training sets ----------------------------------------------------------------------------
+
+def training_samples(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.operators import dataset as ds
+    return ds.training_samples(merged(spark, folder))
+
+
+def scaler(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.operators import dataset as ds
+    return ds.fit_scaler(merged(spark, folder))
+
+
+def scaled_samples(spark: SparkSession, folder: str) -> DataFrame:
+    from tidemark.operators import dataset as ds
+    m = merged(spark, folder)
+    return ds.scale_samples(ds.training_samples(m), ds.fit_scaler(m))
