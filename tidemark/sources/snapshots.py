@@ -38,3 +38,8 @@ def committed_snapshots(spark: SparkSession, root: str, prefix: str = "batch=")
         for name in list_children(spark, root)
         if name.startswith(prefix) and is_committed(spark, f"{root}/{name}")
     ]
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
