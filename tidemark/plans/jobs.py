@@ -20,11 +20,13 @@ from tidemark.operators import evaluation as ev
 from tidemark.operators import indicators as ind
 from tidemark.operators import models as mdl
 from tidemark.operators import profile as prof
+from tidemark.operators import report as rep
+from tidemark.operators import scoring
 from tidemark.operators import sentiment as sen
 from tidemark.operators import significance as sig
 from tidemark.plans import pipeline as pipe
 from tidemark.session import run_dir
-from tidemark.sources import tables
+from tidemark.sources import csv_export, tables
 from tidemark.sources.curated import read_by_symbol, write_by_symbol, write_csv_report, write_table
 
 MERGED_FEATURES = ind.FEATURE_INPUTS + sen.NEWS_FEATURES
@@ -404,3 +406,53 @@ def run_experiment(spark: SparkSession, folder: str, out: str | None = None,
     )
     write_table(res, f"{root}/results")
     return spark.read.schema(res.schema).parquet(f"{root}/results")
+
+
+# ---- exports, scoring and reports -----------------------------------------------------------
+
+def export_news_csv(spark: SparkSession, folder: str, out: str | None = None,
+                    files_per_symbol: int = 1) -> DataFrame:
+    """Copy the raw feed to one CSV folder per symbol; return rows per symbol."""
+    root = _out(spark, out, "export_news_csv")
+    counts = csv_export.export_by_symbol(tables.read_news_articles(spark, folder), f"{root}/news",
+                                         files_per_key=files_per_symbol)
+    write_table(counts, f"{root}/row_counts")
+    return spark.read.parquet(f"{root}/row_counts")
+
+
+def export_candles_csv(spark: SparkSession, folder: str, out: str | None = None,
+                       table: str = "daily_bars") -> DataFrame:
+    """Copy a columnar per-symbol candle feed to CSV per symbol and report rows per symbol.
+
+    The candle feed available here is the daily bar table; any table with a ``symbol`` column
+    in the folder can be named instead.
+    """
+    root = _out(spark, out, "export_candles_csv")
+    counts = csv_export.export_by_symbol(tables.read_table(spark, folder, table), f"{root}/candles")
+    write_table(counts, f"{root}/row_counts")
+    return spark.read.parquet(f"{root}/row_counts")
+
+
+def score_news_articles(spark: SparkSession, folder: str, out: str | None = None,
+                        factory=scoring.lexicon_scorer) -> DataFrame:
+    """Score every non-blank clean article with the classifier built by ``factory``."""
+    root = _out(spark, out, "score_news_articles")
+    scores = scoring.score_news_articles(pipe.clean_articles(spark, folder), factory)
+    write_table(scores, f"{root}/scores")
+    return spark.read.schema(scoring.SCORE_SCHEMA).parquet(f"{root}/scores")
+
+
+def summary_report(spark: SparkSession, folder: str, out: str | None = None, generated_at=None) -> DataFrame:
+    """The nested experiment summary, also written as a JSON document."""
+    root = _out(spark, out, "summary_report")
+    when = generated_at or dt.datetime.now(dt.timezone.utc)
+    doc = rep.summary_report(pipe.results(spark, folder), pipe.comparison(spark, folder), when)
+    write_table(doc, f"{root}/summary")
+    back = spark.read.parquet(f"{root}/summary")
+    back.select("report_json").coalesce(1).write.mode("overwrite").text(f"{root}/summary_json")
+    return back
+
+
+def insights(spark: SparkSession, folder: str, generated_at=None) -> DataFrame:
+    when = generated_at or dt.datetime.now(dt.timezone.utc)
+    return rep.insights(rep.summary_report(pipe.results(spark, folder), pipe.comparison(spark, folder), when))
