@@ -66,39 +66,38 @@ def sign_test(d: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 
 def wilcoxon_signed_rank(d: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Wilcoxon signed-rank test; exact p for up to 50 untied non-zero differences.
+    """Wilcoxon signed-rank test; exact p for up to 50 non-zero differences.
 
     Ranks of |d| (average ranks for ties) come from one window over the non-zero differences
-    (one row per symbol). The exact null distribution counts sign assignments by positive-rank
-    sum with a subset-sum recurrence over ranks 1..n, evaluated as an array fold on one row;
-    otherwise the tie-corrected normal approximation is used.
+    (one row per symbol). The exact null distribution counts the 2^n sign assignments by their
+    positive-rank sum with a subset-sum recurrence over the doubled ranks (tied average ranks
+    are halves), evaluated as an array fold on one row. Above 50 differences the normal
+    approximation with the tie-corrected variance is used, without continuity correction.
     """
     nz = d.filter(F.col("d").isNotNull() & (F.col("d") != 0)).withColumn("a", F.abs("d"))
-    w = Window.orderBy("a")
-    ranked = nz.withColumn("_r", F.rank().over(w))
-    ties = Window.partitionBy("a")
-    ranked = ranked.withColumn("_t", F.count(F.lit(1)).over(ties)).withColumn(
+    ranked = nz.withColumn("_r", F.rank().over(Window.orderBy("a")))
+    ranked = ranked.withColumn("_t", F.count(F.lit(1)).over(Window.partitionBy("a"))).withColumn(
         "rank", F.col("_r") + (F.col("_t") - 1) / 2.0)
     agg = ranked.agg(
         F.count(F.lit(1)).alias("n_nonzero"),
         F.sum(F.when(F.col("d") > 0, F.col("rank")).otherwise(0.0)).alias("w_plus"),
         F.sum(F.when(F.col("d") < 0, F.col("rank")).otherwise(0.0)).alias("w_minus"),
-        F.max("_t").alias("_maxtie"),
         F.sum(F.pow(F.col("_t").cast("double"), 3) - F.col("_t")).alias("_tie_sum3"),
+        F.collect_list(F.round(2 * F.col("rank")).cast("int")).alias("_r2"),
     )
     n = F.col("n_nonzero")
     agg = agg.withColumn("w_stat", F.least("w_plus", "w_minus"))
-    exact_ok = (n <= EXACT_WILCOXON_MAX) & (F.col("_maxtie") == 1)
-    total = n * (n + 1) / 2
-    # counts[s] = sign assignments of ranks 1..n whose positive ranks sum to s
-    start = F.transform(F.sequence(F.lit(0), total.cast("int")), lambda s: F.when(s == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    exact_ok = n <= EXACT_WILCOXON_MAX
+    total2 = (n * (n + 1)).cast("int")
+    # counts[s] = sign assignments whose doubled positive ranks sum to s
+    start = F.transform(F.sequence(F.lit(0), total2), lambda s: F.when(s == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
 
     def add_rank(counts, k):
         return F.transform(counts, lambda c, s: c + F.when(s >= k, counts[s - k]).otherwise(F.lit(0.0)))
 
-    counts = F.aggregate(F.sequence(F.lit(1), n.cast("int")), start, add_rank)
-    w_int = F.floor(F.col("w_stat")).cast("int")
-    below = F.aggregate(F.slice(counts, 1, w_int + 1), F.lit(0.0), lambda acc, c: acc + c)
+    counts = F.aggregate(F.when(exact_ok, F.col("_r2")).otherwise(F.array().cast("array<int>")), start, add_rank)
+    w2 = F.round(2 * F.col("w_stat")).cast("int")
+    below = F.aggregate(F.slice(counts, 1, w2 + 1), F.lit(0.0), lambda acc, c: acc + c)
     exact_p = F.least(F.lit(1.0), 2.0 * below / F.pow(F.lit(2.0), n))
     mean = n * (n + 1) / 4.0
     var = n * (n + 1) * (2 * n + 1) / 24.0 - F.col("_tie_sum3") / 48.0

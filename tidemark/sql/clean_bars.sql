@@ -9,7 +9,13 @@ WITH ranked AS (
                     CASE WHEN close IS NULL OR isnan(close) THEN 0 ELSE 1 END DESC,
                     CASE WHEN close IS NULL OR isnan(close) THEN 0 ELSE close END DESC,
                     CASE WHEN volume IS NULL THEN 0 ELSE 1 END DESC,
-                    coalesce(volume, 0) DESC) AS rn
+                    coalesce(volume, 0) DESC,
+                    CASE WHEN open IS NULL OR isnan(open) THEN 0 ELSE 1 END DESC,
+                    CASE WHEN open IS NULL OR isnan(open) THEN 0 ELSE open END DESC,
+                    CASE WHEN high IS NULL OR isnan(high) THEN 0 ELSE 1 END DESC,
+                    CASE WHEN high IS NULL OR isnan(high) THEN 0 ELSE high END DESC,
+                    CASE WHEN low IS NULL OR isnan(low) THEN 0 ELSE 1 END DESC,
+                    CASE WHEN low IS NULL OR isnan(low) THEN 0 ELSE low END DESC) AS rn
   FROM daily_bars
   WHERE symbol IS NOT NULL AND trade_date IS NOT NULL
 )
