@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tidemark.operators import articles as art
 from tidemark.operators import models as mdl
@@ -88,3 +89,40 @@ def test_run_experiment_isolates_failures(spark, sf0001, scratch):
             assert r.accuracy is None
         else:
             assert 0.0 <= r.accuracy <= 1.0 and r.best_epoch >= 1
+
+
+def test_row_scaling_equals_window_scaling(spark, sf0001):
+    from tidemark.operators import dataset as ds
+    m = pipe.merged(spark, sf0001)
+    general = ds.scale_samples(ds.training_samples(m), ds.fit_scaler(m)).toPandas()
+    fast = ds.scaled_training_samples(m).toPandas()
+    key = ["variant", "symbol", "date"]
+    general, fast = general.sort_values(key).reset_index(drop=True), fast.sort_values(key).reset_index(drop=True)
+    assert len(general) == len(fast) > 0
+    assert (general["split"] == fast["split"]).all() and (general["target"] == fast["target"]).all()
+    for xa, xb in zip(general["x"], fast["x"]):
+        assert np.allclose(np.vstack(xa), np.vstack(xb), rtol=1e-9, atol=1e-9)
+
+
+def test_scaler_weights_stacked_windows(spark):
+    """Three training samples of length 3 weigh the underlying rows 1, 2, 3, 2, 1."""
+    import datetime as dt
+    from tidemark.operators import dataset as ds
+    from tidemark.operators.indicators import PRICE_FEATURE_COLUMNS
+    from tidemark.operators.sentiment import NEWS_FEATURES
+    cols = PRICE_FEATURE_COLUMNS + NEWS_FEATURES
+    rows = []
+    for i in range(8):
+        r = {c: 0.0 for c in cols}
+        r.update(symbol="AAA", trade_date=dt.date(2023, 1, 2) + dt.timedelta(days=i), target=1, news_article_count=0,
+                 volume=0, open=float(i))
+        rows.append(tuple(r[c] for c in cols))
+    schema = ", ".join(f"{c} {'string' if c == 'symbol' else 'date' if c == 'trade_date' else 'int' if c == 'target' else 'bigint' if c in ('volume', 'news_article_count') else 'double'}" for c in cols)
+    m = spark.createDataFrame(rows, schema)
+    # 8 rows, length 3: samples labelled by rows 3..7 (m = 5), the first floor(0.8 * 5) = 4 train;
+    # rows 0..5 appear in 1, 2, 3, 3, 2, 1 training windows
+    st = ds.fit_scaler(m, length=3).filter("variant = 'baseline' and feature = 'open'").first()
+    vals, wts = np.arange(6.0), np.array([1, 2, 3, 3, 2, 1.0])
+    mean = np.average(vals, weights=wts)
+    assert st["mean"] == pytest.approx(mean)
+    assert st["std"] == pytest.approx(np.sqrt(np.average((vals - mean) ** 2, weights=wts)))

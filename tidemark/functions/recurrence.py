@@ -7,14 +7,14 @@ series is cut into blocks of B consecutive rows:
 * inside a block, with ``u = a x`` (``u = x`` on the very first row) and ``j`` the position in the
   block, the block-local average is ``local[j] = q^j * running_sum(u * q^-j)``; B is chosen from
   ``q`` so that ``q^-j`` never overflows;
-* the average at the end of block k is ``E[k] = q^B E[k-1] + local_k[last]``. The carry into a
-  block folds the preceding block ends; ``q^B`` is tiny, so only the last few block ends (M of
-  them, chosen so that ``q^(B M)`` underflows to zero) can change a double result;
+* the average at the end of block k is ``E[k] = q^B E[k-1] + local_k[last]``; since ``q^B`` is tiny,
+  the carry into block k is ``E[k-1]`` unrolled over the last M block ends (M chosen so that
+  ``q^(B M)`` is below 1e-34, far under double precision), each level one ``last(...)`` window;
 * ``e[j] = local[j] + q^(j+1) * E[k-1]``.
 
-Block-local windows partition by ``(key, block)``, which an upstream hash partitioning on ``key``
-already satisfies, and the carry table has one row per block (rows / B), so a long series costs
-one extra small aggregate and join rather than a quadratic fold.
+Every window partitions by ``key`` (or ``key`` and block, which the same hash partitioning
+satisfies) and orders by block and position, so the whole computation is a few running windows
+over one sort: no join, no quadratic fold, and the cost stays linear however long a series is.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 MAX_BLOCK = 2048
 _EXP_LIMIT = 640.0     # q^-j stays below e^640 (about 1e278)
-_UNDERFLOW = 745.0     # e^-745 is below the smallest positive double
+_NEGLIGIBLE = 80.0     # carries older than q^(B M) < e^-80 cannot change a double
+_MAX_LEVELS = 64
 
 
 def smoothing(span: int) -> tuple[float, float]:
@@ -61,39 +62,30 @@ def ema_columns(df: DataFrame, specs, key: str = "symbol", pos: str = "pos") ->
     if not real:
         return df
     b = block_size(s[1] for s in real)
-    lookback = 1
+    levels = 1
     for _, span, _ in real:
         _, q = smoothing(span)
-        lookback = max(lookback, int(math.ceil(_UNDERFLOW / (b * -math.log(q)))) + 1)
+        levels = max(levels, int(math.ceil(_NEGLIGIBLE / (b * -math.log(q)))))
+    levels = min(levels, _MAX_LEVELS)
 
     blk, j = "_ema_blk", "_ema_j"
     df = df.withColumn(blk, F.floor(F.col(pos) / b)).withColumn(j, F.col(pos) - F.col(blk) * b)
-    within = Window.partitionBy(key, blk).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy(key, blk).orderBy(blk, pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(key).orderBy(blk, pos).rowsBetween(Window.unboundedPreceding, -1)
+    is_end = F.col(j) == b - 1
     for x, span, out in real:
         a, q = smoothing(span)
         u = F.when(F.col(pos) == 0, F.col(x)).otherwise(F.lit(a) * F.col(x)).cast("double")
-        local = F.pow(F.lit(q), F.col(j)) * F.sum(u * F.pow(F.lit(q), -F.col(j))).over(within)
-        df = df.withColumn(f"_loc_{out}", local)
-
-    ends = df.groupBy(key, blk).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.max_by(f"_loc_{out}", j).alias(f"_end_{out}") for _, _, out in real],
-    )
-    before = Window.partitionBy(key).orderBy(blk).rowsBetween(-lookback, -1)
-    carries = []
-    for _, span, out in real:
-        _, q = smoothing(span)
-        prior = F.array_sort(F.collect_list(F.struct(F.col(blk), F.col("_n"), F.col(f"_end_{out}").alias("e"))).over(before))
-        carry = F.aggregate(prior, F.lit(0.0), lambda acc, s: acc * F.pow(F.lit(q), s["_n"]) + s["e"])
-        carries.append(carry.alias(f"_carry_{out}"))
-    carry_df = ends.select(key, blk, *carries)
-
-    df = df.join(carry_df, [key, blk], "left")
-    for _, span, out in real:
+        df = df.withColumn(f"_loc_{out}", F.pow(F.lit(q), F.col(j)) * F.sum(u * F.pow(F.lit(q), -F.col(j))).over(within))
+    for x, span, out in real:
         _, q = smoothing(span)
-        df = df.withColumn(
-            out,
-            F.col(f"_loc_{out}") + F.pow(F.lit(q), F.col(j) + 1) * F.coalesce(F.col(f"_carry_{out}"), F.lit(0.0)),
-        )
-    drop = [blk, j] + [f"_loc_{o}" for _, _, o in real] + [f"_carry_{o}" for _, _, o in real]
-    return df.drop(*drop)
+        big_q = q ** b
+        local = F.col(f"_loc_{out}")
+        carry = F.last(F.when(is_end, local), ignorenulls=True).over(before)
+        for _ in range(levels - 1):
+            df = df.withColumn("_carry", carry)
+            end_value = F.when(is_end, local + F.lit(big_q) * F.coalesce(F.col("_carry"), F.lit(0.0)))
+            carry = F.last(end_value, ignorenulls=True).over(before)
+        df = df.withColumn(out, local + F.pow(F.lit(q), F.col(j) + 1) * F.coalesce(carry, F.lit(0.0)))
+    drop = [blk, j, "_carry"] + [f"_loc_{o}" for _, _, o in real]
+    return df.drop(*[c for c in drop if c in df.columns])

@@ -25,7 +25,7 @@ from tidemark.operators import scoring
 from tidemark.operators import sentiment as sen
 from tidemark.operators import significance as sig
 from tidemark.plans import pipeline as pipe
-from tidemark.session import run_dir
+from tidemark.session import materialize, run_dir
 from tidemark.sources import csv_export, tables
 from tidemark.sources.curated import read_by_symbol, write_by_symbol, write_csv_report, write_table
 
@@ -189,7 +189,7 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_features(spark: SparkSession, folder: str) -> DataFrame:
-    return prof.describe(pipe.merged(spark, folder), MERGED_FEATURES)
+    return prof.describe(materialize(spark, pipe.merged(spark, folder)), MERGED_FEATURES)
 
 
 # ---- forecast evaluation ----------------------------------------------------------------------
@@ -446,7 +446,9 @@ def summary_report(spark: SparkSession, folder: str, out: str | None = None, gen
     """The nested experiment summary, also written as a JSON document."""
     root = _out(spark, out, "summary_report")
     when = generated_at or dt.datetime.now(dt.timezone.utc)
-    doc = rep.summary_report(pipe.results(spark, folder), pipe.comparison(spark, folder), when)
+    results = materialize(spark, pipe.results(spark, folder))
+    comparison = cmp.comparison_report(results, tables.read_listings(spark, folder))
+    doc = rep.summary_report(results, comparison, when)
     write_table(doc, f"{root}/summary")
     back = spark.read.parquet(f"{root}/summary")
     back.select("report_json").coalesce(1).write.mode("overwrite").text(f"{root}/summary_json")
@@ -455,4 +457,6 @@ def summary_report(spark: SparkSession, folder: str, out: str | None = None, gen
 
 def insights(spark: SparkSession, folder: str, generated_at=None) -> DataFrame:
     when = generated_at or dt.datetime.now(dt.timezone.utc)
-    return rep.insights(rep.summary_report(pipe.results(spark, folder), pipe.comparison(spark, folder), when))
+    results = materialize(spark, pipe.results(spark, folder))
+    comparison = cmp.comparison_report(results, tables.read_listings(spark, folder))
+    return rep.insights(rep.summary_report(results, comparison, when))

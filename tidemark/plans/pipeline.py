@@ -83,5 +83,5 @@ def scaler(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaled_samples(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.operators import dataset as ds
-    m = merged(spark, folder)
-    return ds.scale_samples(ds.training_samples(m), ds.fit_scaler(m))
+    from tidemark.session import materialize
+    return ds.scaled_training_samples(materialize(spark, merged(spark, folder)))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -19,6 +19,7 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "tidemark") ->
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
@@ -52,6 +53,16 @@ def work_dir(spark: SparkSession) -> str:
     return _context_checkpoint_dir(spark) or path
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a job reads one intermediate table several times, so the plan that builds it
+    runs once; the checkpoint is reliable storage, so a lost executor does not recompute it.
+    """
+    work_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name`` under the shared work folder."""
     return f"{work_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
