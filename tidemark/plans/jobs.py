@@ -50,7 +50,7 @@ def ingest_daily_bars(spark: SparkSession, folder: str, out: str | None = None)
     ``bars_quarantine/`` (invalid latest deliveries with their reason) and returns ``bars``.
     """
     root = _out(spark, out, "ingest_daily_bars")
-    latest = bar.latest_deliveries(tables.read_daily_bars(spark, folder))
+    latest = materialize(spark, bar.latest_deliveries(tables.read_daily_bars(spark, folder)))
     write_by_symbol(latest.filter(F.col("reason") != "valid").select(*bar.CURATED_COLUMNS, "reason"),
                     f"{root}/bars_quarantine")
     clean = latest.filter(F.col("reason") == "valid").select(*bar.CURATED_COLUMNS)
@@ -63,7 +63,7 @@ def ingest_news_articles(spark: SparkSession, folder: str, out: str | None = Non
     Writes ``articles/`` by symbol and ``articles_quarantine/`` and returns ``articles``.
     """
     root = _out(spark, out, "ingest_news_articles")
-    latest = art.enrich(art.latest_articles(tables.read_news_articles(spark, folder)))
+    latest = materialize(spark, art.enrich(art.latest_articles(tables.read_news_articles(spark, folder))))
     write_by_symbol(latest.filter(F.col("reason") != "valid").select(*art.CLEAN_COLUMNS, "reason"),
                     f"{root}/articles_quarantine")
     clean = latest.filter(F.col("reason") == "valid").select(*art.CLEAN_COLUMNS)

@@ -78,7 +78,8 @@ def training_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaler(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.operators import dataset as ds
-    return ds.fit_scaler(merged(spark, folder))
+    from tidemark.session import materialize
+    return ds.fit_scaler(materialize(spark, merged(spark, folder)))
 
 
 def scaled_samples(spark: SparkSession, folder: str) -> DataFrame:
