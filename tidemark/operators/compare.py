@@ -243,8 +243,15 @@ def diff_histogram(comparison: DataFrame, bins: int = 20) -> DataFrame:
     st = st.filter(F.col("lo").isNotNull()).withColumn("width", (F.col("hi") - F.col("lo")) / bins)
     one = F.lit(1).alias("_one")
     j = vals.select("v", one).join(F.broadcast(st.select("*", one)), "_one")
-    b = F.when(F.col("width") == 0, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / F.col("width")) + 1, F.lit(bins))).cast("int")
+    guess = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / F.col("width")) + 1, F.lit(1)), F.lit(bins))
+    j = j.withColumn("_b", F.when(F.col("width") == 0, F.lit(1)).otherwise(guess).cast("int"))
+    # settle values that rounding put one bin off, by comparing with the bin edges themselves
+    low_edge = F.col("lo") + (F.col("_b") - 1) * F.col("width")
+    high_edge = F.col("lo") + F.col("_b") * F.col("width")
+    b = (F.when(F.col("width") == 0, F.col("_b"))
+         .when((F.col("v") < low_edge) & (F.col("_b") > 1), F.col("_b") - 1)
+         .when((F.col("v") >= high_edge) & (F.col("_b") < bins), F.col("_b") + 1)
+         .otherwise(F.col("_b")))
     counts = j.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = st.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "width", "pooled_mean")
     out = grid.join(counts, "bin", "left")

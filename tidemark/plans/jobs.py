@@ -29,7 +29,7 @@ from tidemark.session import materialize, run_dir
 from tidemark.sources import csv_export, tables
 from tidemark.sources.curated import read_by_symbol, write_by_symbol, write_csv_report, write_table
 
-MERGED_FEATURES = ind.FEATURE_INPUTS + sen.NEWS_FEATURES
+MERGED_NUMERIC = ind.FEATURE_INPUTS + ["target"] + sen.NEWS_FEATURES
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -189,7 +189,7 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_features(spark: SparkSession, folder: str) -> DataFrame:
-    return prof.describe(materialize(spark, pipe.merged(spark, folder)), MERGED_FEATURES)
+    return prof.describe(materialize(spark, pipe.merged(spark, folder)), MERGED_NUMERIC)
 
 
 # ---- forecast evaluation ----------------------------------------------------------------------
@@ -411,8 +411,12 @@ def run_experiment(spark: SparkSession, folder: str, out: str | None = None,
 # ---- exports, scoring and reports -----------------------------------------------------------
 
 def export_news_csv(spark: SparkSession, folder: str, out: str | None = None,
-                    files_per_symbol: int = 1) -> DataFrame:
-    """Copy the raw feed to one CSV folder per symbol; return rows per symbol."""
+                    files_per_symbol: int = 4) -> DataFrame:
+    """Copy the raw feed to one CSV folder per symbol; return rows per symbol.
+
+    A symbol's rows are spread over up to ``files_per_symbol`` files (each with its header), so
+    the symbol that carries a large share of the feed is written by several tasks.
+    """
     root = _out(spark, out, "export_news_csv")
     counts = csv_export.export_by_symbol(tables.read_news_articles(spark, folder), f"{root}/news",
                                          files_per_key=files_per_symbol)
