@@ -24,7 +24,7 @@ from tidemark.functions.recurrence import ema_columns
 from tidemark.session import run_dir
 from tidemark.sources import tables
 from tidemark.sources.curated import read_by_symbol, write_by_symbol
-from tidemark.sources.snapshots import committed_snapshots, is_committed
+from tidemark.sources.snapshots import committed_attempt, committed_snapshots, write_once
 
 UTC = dt.timezone.utc
 DEFAULT_CUTOFF = dt.datetime(2021, 1, 1, tzinfo=UTC)
@@ -42,12 +42,12 @@ def _snapshot(root: str, batch_id: str) -> str:
 def _apply_batch(spark: SparkSession, root: str, batch_id: str, batch: DataFrame, merge) -> str:
     """Merge ``batch`` into the latest committed snapshot before ``batch_id``; returns its path."""
     path = _snapshot(root, batch_id)
-    if is_committed(spark, path):
-        return path
+    done = committed_attempt(spark, path)
+    if done:
+        return done
     earlier = [b for b in committed_snapshots(spark, root) if b < batch_id]
-    base = spark.read.parquet(_snapshot(root, earlier[-1])) if earlier else None
-    merge(base, batch).write.mode("overwrite").parquet(path)
-    return path
+    base = spark.read.parquet(committed_attempt(spark, _snapshot(root, earlier[-1]))) if earlier else None
+    return write_once(spark, path, lambda target: merge(base, batch).write.mode("errorifexists").parquet(target))
 
 
 # ---- bars ---------------------------------------------------------------------------------------
@@ -192,17 +192,19 @@ def price_features_incremental(spark: SparkSession, folder: str, cutoff: dt.date
     root = _root(spark, out, "price_features_incremental")
     clean = bar.clean_bars(tables.read_daily_bars(spark, folder)).select("symbol", "trade_date", *ind.BAR_VALUES)
     before = clean.filter(F.col("trade_date") < F.lit(cutoff))
-    base_path, state_path = f"{root}/stored/features", f"{root}/stored/state"
-    if not is_committed(spark, base_path):
-        ind.price_features(before).write.mode("overwrite").parquet(base_path)
-    if not is_committed(spark, state_path):
-        feature_state(before).write.mode("overwrite").parquet(state_path)
-    final = f"{root}/extended/batch={cutoff:%Y%m%d}"
-    if not is_committed(spark, final):
+    tag = f"{cutoff:%Y%m%d}"
+    base_path = write_once(spark, f"{root}/stored/features/batch={tag}",
+                           lambda t: ind.price_features(before).write.mode("errorifexists").parquet(t))
+    state_path = write_once(spark, f"{root}/stored/state/batch={tag}",
+                            lambda t: feature_state(before).write.mode("errorifexists").parquet(t))
+
+    def extend(target):
         stored = spark.read.parquet(base_path)
         state = spark.read.parquet(state_path)
         after = clean.filter(F.col("trade_date") >= F.lit(cutoff))
-        extend_price_features(stored, state, after).write.mode("overwrite").parquet(final)
+        extend_price_features(stored, state, after).write.mode("errorifexists").parquet(target)
+
+    final = write_once(spark, f"{root}/extended/batch={tag}", extend)
     return spark.read.parquet(final).select(*ind.PRICE_FEATURE_COLUMNS)
 
 
@@ -236,8 +238,7 @@ def daily_refresh(spark: SparkSession, folder: str, run_time=None, out: str | No
 
     def stage(name, build):
         df = build()
-        if not is_committed(spark, paths[name]):
-            write_by_symbol(df, paths[name])
+        paths[name] = write_once(spark, paths[name], lambda t: write_by_symbol(df, t))
         return read_by_symbol(spark, paths[name], df.schema)
 
     bars = stage("bars", lambda: bar.clean_bars(
@@ -251,9 +252,8 @@ def daily_refresh(spark: SparkSession, folder: str, run_time=None, out: str | No
     merged = stage("merged", lambda: sen.merge_price_news(prices.select(*ind.PRICE_FEATURE_COLUMNS), news))
     out_schema = {"bars": bars.schema, "articles": arts.schema, "price_features": prices.schema,
                   "news_features": news.schema, "merged": merged.schema}
-    summary = f"{run}/merge_summary"
-    if not is_committed(spark, summary):
-        prof.merge_summary(bars, merged).write.mode("overwrite").parquet(summary)
+    write_once(spark, f"{run}/merge_summary",
+               lambda t: prof.merge_summary(bars, merged).write.mode("errorifexists").parquet(t))
     counts = [read_by_symbol(spark, paths[s], out_schema[s]).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(s).alias("stage"), "rows") for s in STAGES]
     res = counts[0]

@@ -455,7 +455,7 @@ def summary_report(spark: SparkSession, folder: str, out: str | None = None, gen
     doc = rep.summary_report(results, comparison, when)
     write_table(doc, f"{root}/summary")
     back = spark.read.parquet(f"{root}/summary")
-    back.select("report_json").coalesce(1).write.mode("overwrite").text(f"{root}/summary_json")
+    back.select("report_json").coalesce(1).write.mode("errorifexists").text(f"{root}/summary_json")
     return back
 
 

@@ -43,7 +43,7 @@ def export_by_symbol(df: DataFrame, path: str, key: str = "symbol", files_per_ke
         out = out.repartition(part, salt)
     else:
         out = out.repartition(part)
-    writer = out.write.mode("overwrite").partitionBy(f"_{key}")
+    writer = out.write.mode("errorifexists").partitionBy(f"_{key}")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)

@@ -7,11 +7,12 @@ from pyspark.sql import types as T
 
 
 def write_by_symbol(df: DataFrame, path: str, key: str = "symbol") -> None:
-    """Write ``df`` partitioned by ``key``, replacing only the partitions present in ``df``."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(key)
-       .parquet(path))
+    """Write ``df`` partitioned by ``key`` into a new folder (an existing one is an error).
+
+    Every symbol present gets its own partition folder; jobs write each table into a folder of
+    their own run, so refreshing a curated table never deletes an earlier one.
+    """
+    df.write.mode("errorifexists").partitionBy(key).parquet(path)
 
 
 def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -23,11 +24,12 @@ def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet into a new folder (an existing one is an error)."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
     """A small report as CSV with one header line (one file: reports have one row per symbol)."""
-    (df.coalesce(1).write.mode("overwrite")
+    (df.coalesce(1).write.mode("errorifexists")
        .option("header", True).option("quoteAll", False).option("escape", '"')
        .csv(path))

@@ -1,13 +1,17 @@
 """Committed snapshot folders on any Hadoop file system.
 
-A job that rewrites a curated table writes a complete new snapshot folder named after the
-batch it applies; Spark's output committer drops ``_SUCCESS`` in it only once every task has
-committed. A snapshot without that marker is an interrupted run and is rewritten on restart,
-and a batch whose snapshot is committed is never applied twice.
+A job that updates a curated table writes a complete new snapshot named after the batch it
+applies, into a fresh attempt folder; Spark's output committer drops ``_SUCCESS`` in it only
+once every task has committed. An attempt without that marker is an interrupted run: readers
+ignore it and a restart writes a new attempt beside it, so nothing is ever deleted, and a batch
+whose snapshot is committed is never applied twice.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,14 +36,37 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def committed_snapshots(spark: SparkSession, root: str, prefix: str = "batch=") -> list[str]:
-    """Batch ids of the committed snapshots under ``root``, in ascending order."""
+    """Batch ids under ``root`` that hold a committed attempt, in ascending order."""
     return [
         name[len(prefix):]
         for name in list_children(spark, root)
-        if name.startswith(prefix) and is_committed(spark, f"{root}/{name}")
+        if name.startswith(prefix) and committed_attempt(spark, f"{root}/{name}")
     ]
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first committed ``attempt=`` folder under ``path``, or None."""
+    for name in list_children(spark, path):
+        if name.startswith("attempt=") and is_committed(spark, f"{path}/{name}"):
+            return f"{path}/{name}"
+    return None
+
+
+def write_once(spark: SparkSession, path: str, write) -> str:
+    """Write an output at ``path`` exactly once and return the folder holding it.
+
+    Each try writes into a new ``attempt=<id>`` folder and nothing is ever deleted or
+    overwritten: if a committed attempt exists, it is returned without writing; an attempt
+    interrupted by a failure is left uncommitted and ignored by every reader.
+    """
+    done = committed_attempt(spark, path)
+    if done:
+        return done
+    target = f"{path}/attempt={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    write(target)
+    return target

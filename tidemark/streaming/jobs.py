@@ -7,6 +7,8 @@ from the checkpoint: already processed files are not read again and keys are nev
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def stream_news_ingest(spark: SparkSession, folder: str, out: str | None = None,
     latest = ls.stream_articles(spark, folder, f"{root}/state", files_per_batch)
     latest = art.enrich(latest.withColumn("reason", art.article_reason()))
     (latest.filter(F.col("reason") != "valid").select(*STREAM_ARTICLE_COLUMNS, "deliveries", "reason")
-     .write.mode("overwrite").parquet(f"{root}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{root}/quarantine/run={uuid.uuid4().hex[:12]}"))
     return latest.filter(F.col("reason") == "valid").select(*STREAM_ARTICLE_COLUMNS)
 
 

@@ -2,9 +2,9 @@
 
 A streaming aggregation keyed by ``article_id`` keeps, per key, the latest delivery (and the
 latest score) seen so far; in update mode each micro-batch emits the keys it changed with their
-new state. ``foreachBatch`` writes those rows to a change log folder named after the batch id,
-overwriting it, so a batch replayed after a failure rewrites the same folder and nothing is
-doubled. The checkpoint (offsets and state) lives under the job's folder, so a stopped query
+new state. ``foreachBatch`` writes those rows to a change log folder named after the batch id, once: a
+batch replayed after a failure finds its committed output and writes nothing, so nothing is
+doubled and nothing is deleted. The checkpoint (offsets and state) lives under the job's folder, so a stopped query
 restarts where it stopped. The current table is the last change per key, read from the log.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import articles as art
 from tidemark.sources import tables
-from tidemark.sources.snapshots import is_directory
+from tidemark.sources.snapshots import committed_attempt, committed_snapshots, is_directory, write_once
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,8 +33,9 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 def _write_changes(root: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id:012d}"))
+        rows = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+        write_once(batch.sparkSession, f"{root}/changes/batch={batch_id:012d}",
+                   lambda target: rows.write.mode("errorifexists").parquet(target))
     return sink
 
 
@@ -53,8 +54,11 @@ def run_to_completion(updates: DataFrame, root: str, name: str) -> None:
 
 def current_state(spark: SparkSession, root: str, key: str = "article_id") -> DataFrame:
     """The last change per key across every committed batch of the change log."""
-    log = spark.read.parquet(f"{root}/changes")
-    row = F.struct(*[c for c in log.columns if c not in (key, "_batch", "batch")])
+    batches = committed_snapshots(spark, f"{root}/changes")
+    if not batches:
+        raise RuntimeError(f"no committed micro-batch under {root}/changes")
+    log = spark.read.parquet(*[committed_attempt(spark, f"{root}/changes/batch={b}") for b in batches])
+    row = F.struct(*[c for c in log.columns if c not in (key, "_batch")])
     latest = log.groupBy(key).agg(F.max_by(row, F.col("_batch")).alias("r"))
     return latest.select(key, "r.*")
 
