@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import round12
 from tidemark.functions.quantiles import exact_quantiles
+from tidemark.functions.ranking import global_row_number
 
 METRICS = ["accuracy", "precision", "recall", "f1_score", "loss"]
 SHORT = {"accuracy": "acc", "precision": "precision", "recall": "recall", "f1_score": "f1", "loss": "loss"}
@@ -171,29 +172,30 @@ def convergence_summary(comparison: DataFrame) -> DataFrame:
 
 
 def rank_shift(results: DataFrame) -> DataFrame:
-    """Accuracy rank of each paired symbol under both variants and its move between them.
-
-    The ranking runs over the paired results, one row per symbol.
-    """
-    p = paired(results)
-    wb = Window.orderBy(F.desc(round12("b_accuracy")), F.col("symbol"))
-    ws = Window.orderBy(F.desc(round12("s_accuracy")), F.col("symbol"))
-    df = p.select("symbol", F.row_number().over(wb).alias("baseline_rank"),
-                  F.row_number().over(ws).alias("sentiment_rank"))
+    """Accuracy rank of each paired symbol under both variants and the move between them."""
+    p = paired(results).select("symbol", "b_accuracy", "s_accuracy")
+    p = global_row_number(p, [F.desc(round12("b_accuracy")), F.col("symbol")], "baseline_rank")
+    p = global_row_number(p, [F.desc(round12("s_accuracy")), F.col("symbol")], "sentiment_rank")
     shift = F.col("baseline_rank") - F.col("sentiment_rank")
-    return df.select("symbol", "baseline_rank", "sentiment_rank", shift.alias("shift"),
-                     F.when(shift > 0, "up").when(shift < 0, "down").otherwise("same").alias("direction"))
+    return p.select("symbol", "baseline_rank", "sentiment_rank", shift.alias("shift"),
+                    F.when(shift > 0, "up").when(shift < 0, "down").otherwise("same").alias("direction"))
 
 
 def top_uplift_symbols(comparison: DataFrame, k: int = 5) -> DataFrame:
-    """The k largest and the k smallest accuracy gains (rounded to 12 decimals, ties by symbol)."""
+    """The k largest and the k smallest accuracy gains (rounded to 12 decimals, ties by symbol).
+
+    Each list is a distributed top-k (``orderBy().limit(k)``); positions are numbered over the
+    k rows only.
+    """
     cols = ["symbol", "sector", "baseline_acc", "sentiment_acc", "acc_diff", "sentiment_f1"]
-    d = comparison.filter(F.col("acc_diff").isNotNull())
-    best = d.select(F.lit("best").alias("list"), F.row_number().over(
-        Window.orderBy(F.desc(round12("acc_diff")), F.col("symbol"))).alias("position"), *cols)
-    worst = d.select(F.lit("worst").alias("list"), F.row_number().over(
-        Window.orderBy(round12("acc_diff"), F.col("symbol"))).alias("position"), *cols)
-    return best.filter(F.col("position") <= k).unionByName(worst.filter(F.col("position") <= k))
+    d = comparison.filter(F.col("acc_diff").isNotNull()).select(*cols, round12("acc_diff").alias("_r"))
+    out = None
+    for label, order in (("best", [F.desc("_r"), F.col("symbol")]), ("worst", [F.col("_r"), F.col("symbol")])):
+        top = d.orderBy(*order).limit(k)
+        top = top.select(F.lit(label).alias("list"), F.row_number().over(Window.orderBy(*order)).alias("position"),
+                         *cols)
+        out = top if out is None else out.unionByName(top)
+    return out
 
 
 def metric_box_stats(results: DataFrame) -> DataFrame:

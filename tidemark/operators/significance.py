@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import distributions as dist
+from tidemark.functions.ranking import global_row_number
 
 EXACT_WILCOXON_MAX = 50
 
@@ -68,16 +69,17 @@ def sign_test(d: DataFrame, alpha: float = 0.05) -> DataFrame:
 def wilcoxon_signed_rank(d: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Wilcoxon signed-rank test; exact p for up to 50 non-zero differences.
 
-    Ranks of |d| (average ranks for ties) come from one window over the non-zero differences
-    (one row per symbol). The exact null distribution counts the 2^n sign assignments by their
+    Ranks of |d| (average ranks for ties) come from a distributed global numbering of the
+    non-zero differences, averaged within each group of equal |d|. The exact null distribution counts the 2^n sign assignments by their
     positive-rank sum with a subset-sum recurrence over the doubled ranks (tied average ranks
     are halves), evaluated as an array fold on one row. Above 50 differences the normal
     approximation with the tie-corrected variance is used, without continuity correction.
     """
     nz = d.filter(F.col("d").isNotNull() & (F.col("d") != 0)).withColumn("a", F.abs("d"))
-    ranked = nz.withColumn("_r", F.rank().over(Window.orderBy("a")))
-    ranked = ranked.withColumn("_t", F.count(F.lit(1)).over(Window.partitionBy("a"))).withColumn(
-        "rank", F.col("_r") + (F.col("_t") - 1) / 2.0)
+    ranked = global_row_number(nz, [F.col("a"), F.col("symbol")], "_rn")
+    ties = Window.partitionBy("a")
+    ranked = ranked.withColumn("_t", F.count(F.lit(1)).over(ties)).withColumn(
+        "rank", F.min("_rn").over(ties) + (F.col("_t") - 1) / 2.0)
     agg = ranked.agg(
         F.count(F.lit(1)).alias("n_nonzero"),
         F.sum(F.when(F.col("d") > 0, F.col("rank")).otherwise(0.0)).alias("w_plus"),
