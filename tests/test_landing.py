@@ -9,7 +9,7 @@ import pytest
 
 from pyspark.sql import types as T
 
-from tidemark.sources.landing import read_keyed_csv, read_price_csv
+from tidemark.sources.landing import read_keyed_csv, read_keyed_parquet, read_price_csv
 
 
 def test_price_csv_with_three_header_lines(spark, scratch):
@@ -48,3 +48,12 @@ def test_keyed_news_csv(spark, scratch):
     got = {r.symbol: r for r in read_keyed_csv(spark, f"{scratch}/news", "_news.csv", schema).collect()}
     assert got["AAA"].title == 'Profit "beats", again' and got["AAA"].description == "line one\nline two"
     assert got["BBB"].description is None and got["BBB"].date == dt.datetime(2023, 3, 4, 11)
+
+
+def test_keyed_parquet_takes_ticker_from_path(spark, scratch):
+    schema = T.StructType([T.StructField("ts", T.TimestampNTZType()), T.StructField("close", T.DoubleType())])
+    for sym, px in (("AAA", 1.0), ("BBB.NS", 2.0)):
+        spark.createDataFrame([(dt.datetime(2023, 3, 3, 9, 15), px)], schema).coalesce(1).write.parquet(
+            f"{scratch}/candles/{sym}")
+    got = read_keyed_parquet(spark, f"{scratch}/candles", r"/candles/([^/]+)/part-[^/]*\.parquet$", schema)
+    assert {(r.symbol, r.close) for r in got.collect()} == {("AAA", 1.0), ("BBB", 2.0)}

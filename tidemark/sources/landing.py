@@ -64,3 +64,18 @@ def read_keyed_csv(spark: SparkSession, path: str, suffix: str, schema: T.Struct
         return df
     ticker = F.regexp_extract(_file_name(), f"^(.*){suffix.replace('.', '[.]')}$", 1)
     return df.select(F.regexp_replace(ticker, EXCHANGE_SUFFIX, "").alias("symbol"), *schema.fieldNames())
+
+
+def read_keyed_parquet(spark: SparkSession, path: str, pattern: str, schema: T.StructType) -> DataFrame:
+    """Per-symbol Parquet files under ``path`` whose path matches ``pattern``, read with ``schema``.
+
+    ``pattern`` is a regular expression over the file path with one group, the ticker: for
+    ``news/AAA.parquet.gz`` use ``r"/news/([^/]+)\\.parquet\\.gz$"``, for candles laid out as
+    ``candles/AAA/EQ.parquet.gz`` use ``r"/candles/([^/]+)/EQ\\.parquet\\.gz$"``. Files that do
+    not match are skipped; the scan stays one distributed read.
+    """
+    df = (spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+          .withColumn("_ticker", F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)))
+    df = df.filter(F.col("_ticker") != "")
+    return df.select(F.regexp_replace("_ticker", EXCHANGE_SUFFIX, "").alias("symbol"),
+                     *[c for c in schema.fieldNames() if c != "symbol"])
