@@ -59,7 +59,9 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     Used where a job reads one intermediate table several times, so the plan that builds it
     runs once; the checkpoint is reliable storage, so a lost executor does not recompute it.
     """
-    work_dir(spark)
+    root = work_dir(spark)
+    if _context_checkpoint_dir(spark) is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return df.checkpoint(eager=True)
 
 
