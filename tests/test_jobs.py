@@ -126,3 +126,28 @@ def test_scaler_weights_stacked_windows(spark):
     mean = np.average(vals, weights=wts)
     assert st["mean"] == pytest.approx(mean)
     assert st["std"] == pytest.approx(np.sqrt(np.average((vals - mean) ** 2, weights=wts)))
+
+
+def test_streams_resume_across_arrivals(spark, sf001, scratch):
+    """Deliveries arrive in three files in ingestion order; the job runs after the first file and
+    again after the rest, resuming from its checkpoint; the result equals the batch curation."""
+    from pyspark.sql import functions as F
+    land = f"{scratch}/landing"
+    news = tables.read_news_articles(spark, sf001)
+    scores = tables.read_article_scores(spark, sf001)
+    bounds = news.agg(F.percentile_approx(F.unix_micros("ingested_at"), [0.33, 0.66]).alias("q")).first()["q"]
+    t = F.unix_micros("ingested_at")
+    parts = [news.filter(t <= bounds[0]), news.filter((t > bounds[0]) & (t <= bounds[1])), news.filter(t > bounds[1])]
+    parts[0].write.parquet(f"{land}/news_articles.parquet/part=0")
+    scores.write.parquet(f"{land}/article_scores.parquet/part=0")
+    out = f"{scratch}/stream"
+    first = streams.stream_daily_sentiment(spark, land, out=out, files_per_batch=1)
+    assert first.count() > 0
+    for i, p in enumerate(parts[1:], start=1):
+        p.write.parquet(f"{land}/news_articles.parquet/part={i}")
+    final = streams.stream_daily_sentiment(spark, land, out=out, files_per_batch=1)
+    scored = pipe.scored_news(spark, sf001).filter("polarity is not null")
+    want = scored.groupBy("symbol", "day").agg(F.avg("polarity").alias("p"), F.count(F.lit(1)).alias("n"))
+    got = final.select("symbol", "day", F.col("avg_polarity").alias("p"), F.col("scored_articles").alias("n"))
+    j = got.join(want, ["symbol", "day"], "full_outer")
+    assert j.filter(got.p.isNull() | want.p.isNull() | (F.abs(got.p - want.p) > 1e-12) | (got.n != want.n)).count() == 0
