@@ -71,3 +71,16 @@ def test_merge_keeps_every_trading_day(spark, sf001):
     merged = pipe.merged(spark, sf001)
     assert merged.count() == prices.count()
     assert merged.filter("news_article_count is null or avg_polarity is null").count() == 0
+
+
+def test_sentiment_direction_link(spark):
+    import datetime as dt
+    from tidemark.operators.profile import sentiment_direction_link
+    rows = [("AAA", dt.date(2023, 1, 2) + dt.timedelta(days=i), p, t, n)
+            for i, (p, t, n) in enumerate([(0.5, 1, 2), (-0.4, 0, 1), (0.2, 1, 1), (0.0, 0, 0), (-0.1, None, 3)])]
+    m = spark.createDataFrame(rows, "symbol string, trade_date date, avg_polarity double, target int, "
+                                    "news_article_count bigint")
+    r = sentiment_direction_link(m).first()
+    assert r.days == 3 and r.up_share_after_positive == 1.0 and r.up_share_after_negative == 0.0
+    import numpy as np
+    assert r.r_polarity_target == pytest.approx(np.corrcoef([0.5, -0.4, 0.2], [1.0, 0.0, 1.0])[0, 1])

@@ -176,3 +176,22 @@ def news_days(merged: DataFrame) -> DataFrame:
     """Merged trading days that carry news, for inspection of the join."""
     return merged.filter(F.col("news_article_count") > 0).select(
         "symbol", "trade_date", "close", "news_article_count", "avg_polarity", "momentum_3d")
+
+
+def sentiment_direction_link(merged: DataFrame) -> DataFrame:
+    """Per symbol: how the day's news sentiment lines up with the next day's direction.
+
+    Over merged trading days with news and a known label: days, the up share after positive
+    and after negative average polarity, and the Pearson correlation of polarity with the
+    label (NULL for fewer than 2 days or a constant series). A first look, before any model,
+    at whether sentiment carries signal for the direction label.
+    """
+    df = merged.filter((F.col("news_article_count") > 0) & F.col("target").isNotNull())
+    p, y = F.col("avg_polarity"), F.col("target").cast("double")
+    den = F.stddev_samp(p) * F.stddev_samp(y)
+    return df.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.when(p > 0, y)).alias("up_share_after_positive"),
+        F.avg(F.when(p < 0, y)).alias("up_share_after_negative"),
+        F.when((F.count(F.lit(1)) >= 2) & (den > 0), F.covar_samp(p, y) / den).alias("r_polarity_target"),
+    )

@@ -464,3 +464,7 @@ def insights(spark: SparkSession, folder: str, generated_at=None) -> DataFrame:
     results = materialize(spark, pipe.results(spark, folder))
     comparison = cmp.comparison_report(results, tables.read_listings(spark, folder))
     return rep.insights(rep.summary_report(results, comparison, when))
+
+
+def sentiment_direction_link(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.sentiment_direction_link(pipe.merged(spark, folder))
