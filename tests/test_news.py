@@ -84,3 +84,13 @@ def test_sentiment_direction_link(spark):
     assert r.days == 3 and r.up_share_after_positive == 1.0 and r.up_share_after_negative == 0.0
     import numpy as np
     assert r.r_polarity_target == pytest.approx(np.corrcoef([0.5, -0.4, 0.2], [1.0, 0.0, 1.0])[0, 1])
+
+
+def test_one_pass_daily_news_equals_two_step(spark, sf001):
+    from tidemark.plans import pipeline as pipe
+    from tidemark.sources import tables
+    clean = pipe.clean_articles(spark, sf001)
+    scores = tables.read_article_scores(spark, sf001)
+    two_step = sen.news_features(sen.daily_sentiment(art.scored_news(clean, scores)), clean)
+    one_pass = sen.news_features_from_daily(sen.daily_news(clean, scores))
+    assert two_step.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(two_step).count() == 0

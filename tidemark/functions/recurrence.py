@@ -69,23 +69,29 @@ def ema_columns(df: DataFrame, specs, key: str = "symbol", pos: str = "pos") ->
     levels = min(levels, _MAX_LEVELS)
 
     blk, j = "_ema_blk", "_ema_j"
-    df = df.withColumn(blk, F.floor(F.col(pos) / b)).withColumn(j, F.col(pos) - F.col(blk) * b)
+    block = F.floor(F.col(pos) / b)
+    df = df.withColumns({blk: block, j: F.col(pos) - block * b})
     within = Window.partitionBy(key, blk).orderBy(blk, pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy(key).orderBy(blk, pos).rowsBetween(Window.unboundedPreceding, -1)
     is_end = F.col(j) == b - 1
+    locals_ = {}
     for x, span, out in real:
         a, q = smoothing(span)
         u = F.when(F.col(pos) == 0, F.col(x)).otherwise(F.lit(a) * F.col(x)).cast("double")
-        df = df.withColumn(f"_loc_{out}", F.pow(F.lit(q), F.col(j)) * F.sum(u * F.pow(F.lit(q), -F.col(j))).over(within))
-    for x, span, out in real:
+        locals_[f"_loc_{out}"] = F.pow(F.lit(q), F.col(j)) * F.sum(u * F.pow(F.lit(q), -F.col(j))).over(within)
+    df = df.withColumns(locals_)
+    carries = {out: F.last(F.when(is_end, F.col(f"_loc_{out}")), ignorenulls=True).over(before)
+               for _, _, out in real}
+    for _ in range(levels - 1):
+        df = df.withColumns({f"_carry_{out}": carries[out] for _, _, out in real})
+        for _, span, out in real:
+            _, q = smoothing(span)
+            end_value = F.when(is_end, F.col(f"_loc_{out}") + F.lit(q ** b) * F.coalesce(F.col(f"_carry_{out}"), F.lit(0.0)))
+            carries[out] = F.last(end_value, ignorenulls=True).over(before)
+    outs = {}
+    for _, span, out in real:
         _, q = smoothing(span)
-        big_q = q ** b
-        local = F.col(f"_loc_{out}")
-        carry = F.last(F.when(is_end, local), ignorenulls=True).over(before)
-        for _ in range(levels - 1):
-            df = df.withColumn("_carry", carry)
-            end_value = F.when(is_end, local + F.lit(big_q) * F.coalesce(F.col("_carry"), F.lit(0.0)))
-            carry = F.last(end_value, ignorenulls=True).over(before)
-        df = df.withColumn(out, local + F.pow(F.lit(q), F.col(j) + 1) * F.coalesce(carry, F.lit(0.0)))
-    drop = [blk, j, "_carry"] + [f"_loc_{o}" for _, _, o in real]
+        outs[out] = F.col(f"_loc_{out}") + F.pow(F.lit(q), F.col(j) + 1) * F.coalesce(carries[out], F.lit(0.0))
+    df = df.withColumns(outs)
+    drop = [blk, j] + [f"_loc_{o}" for _, _, o in real] + [f"_carry_{o}" for _, _, o in real]
     return df.drop(*[c for c in drop if c in df.columns])

@@ -2,9 +2,12 @@
 
 Deliveries of a ``(symbol, trade_date)`` repeat (exact copies and later corrections). The latest
 delivery is the one with the greatest ``loaded_at``; ties go to the greater close, then the
-greater volume, NULL and NaN counting lowest. Resolution is one hash aggregate (``max_by`` over
-an ordering struct) with map-side partial aggregation, not a sort-based window, so repeats are
-collapsed before the shuffle and a hot symbol is spread over its many keys.
+greater volume, NULL and NaN counting lowest. Resolution is one aggregate (``max_by`` over an
+ordering struct). Deliveries are shuffled by symbol once: the aggregate by (symbol, trade_date),
+the per-symbol indicator windows and the symbol-partitioned writes downstream all reuse that
+partitioning. A symbol's deliveries are bounded by its trading days times a few redeliveries, so
+no symbol can outgrow a task; repeats are a few percent, so a map-side partial aggregate would
+save little.
 """
 
 from __future__ import annotations
@@ -61,6 +64,7 @@ def latest_deliveries(deliveries: DataFrame, count_col: str = "deliveries") -> D
     row = F.struct(*[F.col(c) for c in BAR_COLUMNS[2:]])
     latest = (
         deliveries.filter(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+        .repartition("symbol")
         .groupBy(*KEY)
         .agg(F.max_by(row, delivery_order()).alias("r"), F.sum(weight).alias(count_col))
         .select(*KEY, "r.*", count_col)

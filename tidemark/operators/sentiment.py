@@ -70,3 +70,48 @@ def merge_price_news(prices: DataFrame, news: DataFrame) -> DataFrame:
     fill = {c: F.coalesce(F.col(c), F.lit(0).cast("long" if c == "news_article_count" else "double"))
             for c in NEWS_FEATURES}
     return joined.withColumns(fill).select(*prices.columns, *NEWS_FEATURES)
+
+
+def daily_news(clean_articles: DataFrame, scores: DataFrame) -> DataFrame:
+    """Daily sentiment and article counts per symbol in one aggregation, on the scored calendar.
+
+    The same values as ``daily_sentiment`` plus ``news_article_count`` as in ``news_features``:
+    every clean article (blank and unscored ones too) is counted by day, and only scored,
+    non-blank ones enter the means. Articles and their latest scores are both aggregated by
+    ``article_id``, so their join needs no further shuffle.
+    """
+    from tidemark.functions.columns import present
+    from tidemark.operators import articles as art
+
+    latest = art.latest_scores(scores).filter(F.col("label").isNotNull() & present("confidence")).select(
+        "article_id", "label", "confidence")
+    a = clean_articles.select("article_id", "symbol", "day", "is_blank").join(latest, "article_id", "left")
+    pol = F.when(~F.col("is_blank"), art.polarity(F.col("label"), F.col("confidence")))
+    a = a.select("symbol", "day", pol.alias("p"), F.when(pol.isNotNull(), F.col("confidence")).alias("c"))
+    per_day = a.groupBy("symbol", "day").agg(
+        F.count(F.lit(1)).alias("news_article_count"),
+        F.count("p").alias("scored_articles"),
+        F.avg("p").alias("avg_polarity"),
+        F.avg("c").alias("avg_confidence"),
+    )
+    spine = calendar(per_day.filter(F.col("scored_articles") > 0))
+    out = spine.join(per_day, ["symbol", "day"], "left")
+    return out.select(
+        "symbol", "day",
+        F.coalesce("avg_polarity", F.lit(0.0)).alias("avg_polarity"),
+        F.coalesce("avg_confidence", F.lit(0.0)).alias("avg_confidence"),
+        F.coalesce("scored_articles", F.lit(0)).cast("long").alias("scored_articles"),
+        F.coalesce("news_article_count", F.lit(0)).cast("long").alias("news_article_count"),
+    )
+
+
+def news_features_from_daily(daily: DataFrame) -> DataFrame:
+    """The six news features from ``daily_news`` rows (change and momentum over calendar days)."""
+    w = Window.partitionBy("symbol").orderBy("day")
+    p = F.col("avg_polarity")
+    return daily.select(
+        "symbol", "day", "avg_polarity", "avg_confidence", "news_article_count",
+        F.coalesce(p - F.lag(p).over(w), F.lit(0.0)).alias("sentiment_change"),
+        _momentum(p, 3, w).alias("momentum_3d"),
+        _momentum(p, 5, w).alias("momentum_5d"),
+    )

@@ -247,8 +247,7 @@ def daily_refresh(spark: SparkSession, folder: str, run_time=None, out: str | No
         tables.read_news_articles(spark, folder).filter(F.col("ingested_at") <= tl)))
     prices = stage("price_features", lambda: ind.price_features(bars.select(*bar.CURATED_COLUMNS)))
     scores = tables.read_article_scores(spark, folder).filter(F.col("scored_at") <= tl)
-    news = stage("news_features", lambda: sen.news_features(
-        sen.daily_sentiment(art.scored_news(arts, scores)), arts))
+    news = stage("news_features", lambda: sen.news_features_from_daily(sen.daily_news(arts, scores)))
     merged = stage("merged", lambda: sen.merge_price_news(prices.select(*ind.PRICE_FEATURE_COLUMNS), news))
     out_schema = {"bars": bars.schema, "articles": arts.schema, "price_features": prices.schema,
                   "news_features": news.schema, "merged": merged.schema}

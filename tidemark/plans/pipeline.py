@@ -37,9 +37,8 @@ def daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_features(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_articles(spark, folder)
-    scored = art.scored_news(clean, tables.read_article_scores(spark, folder))
-    return sen.news_features(sen.daily_sentiment(scored), clean)
+    daily = sen.daily_news(clean_articles(spark, folder), tables.read_article_scores(spark, folder))
+    return sen.news_features_from_daily(daily)
 
 
 def merged(spark: SparkSession, folder: str) -> DataFrame:
