@@ -92,6 +92,20 @@ def test_features_match_pandas(spark, sf001):
         assert np.isnan(tgt[-1]) and np.array_equal(tgt[:-1], (nxt[:-1] > 0).astype(float).to_numpy())
 
 
+def test_rsi_in_range_and_past_rows_unchanged_by_future(spark, sf001):
+    from pyspark.sql import functions as F
+    clean = pipe.clean_bars(spark, sf001)
+    feats = ind.all_price_features(clean)
+    assert feats.filter((F.col("rsi_14") < 0) | (F.col("rsi_14") > 100)).count() == 0
+    cut = clean.filter(F.col("trade_date") < F.lit(dt.date(2022, 1, 1)))
+    early = ind.all_price_features(cut).drop("target")
+    full = feats.filter(F.col("trade_date") < F.lit(dt.date(2022, 1, 1))).drop("target")
+    a, b = early.toPandas().sort_values(["symbol", "trade_date"]), full.toPandas().sort_values(["symbol", "trade_date"])
+    num = [c for c in a.columns if c not in ("symbol", "trade_date")]
+    assert len(a) == len(b)
+    assert np.allclose(a[num].to_numpy(float), b[num].to_numpy(float), rtol=1e-12, atol=1e-12, equal_nan=True)
+
+
 def test_independent_of_order_and_partitions(spark, sf001):
     from tidemark.sources import tables
     raw = tables.read_daily_bars(spark, sf001)

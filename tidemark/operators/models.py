@@ -188,3 +188,8 @@ def predict_direction(scaled: DataFrame, ckpt: DataFrame, threshold: float = 0.5
     prob = 1.0 / (1.0 + F.exp(-z))
     return df.select("variant", "symbol", "date", "target", prob.alias("prob"),
                      (prob > threshold).cast("int").alias("pred"))
+
+
+def load_checkpoints(spark, path: str) -> DataFrame:
+    """Stored checkpoints ``(variant, symbol, best_epoch, weights, bias, ...)`` written by a training job."""
+    return spark.read.parquet(path)
