@@ -3,8 +3,10 @@
 An article's latest delivery has the greatest ``ingested_at``; ties go to the smallest title,
 then the smallest description (NULL first, binary order). A score's latest row has the greatest
 ``scored_at``; ties go to the greatest confidence (NULL lowest), then the smallest label and model.
-Both resolutions are single ``min_by`` aggregates keyed by ``article_id``: partial aggregation
-collapses repeats before the shuffle, and the key spreads a hot symbol over its many articles.
+Both resolutions are single ``min_by`` aggregates keyed by ``article_id`` after one shuffle by
+that key (repeats are a few percent, so a map-side partial aggregate would only add a sort); the
+key spreads a hot symbol over its many articles, and articles and scores come out partitioned
+alike, so joining them needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -68,6 +70,7 @@ def latest_articles(raw: DataFrame, count_col: str = "deliveries") -> DataFrame:
     row = F.struct(*[F.col(c) for c in RAW_COLUMNS[1:]])
     latest = (
         raw.filter(F.col("article_id").isNotNull())
+        .repartition("article_id")
         .groupBy("article_id")
         .agg(F.min_by(row, article_order()).alias("r"), F.sum(weight).alias(count_col))
         .select("article_id", "r.*", count_col)
@@ -115,6 +118,7 @@ def latest_scores(scores: DataFrame, count_col: str = "scores") -> DataFrame:
     row = F.struct(F.col("model"), F.col("label"), F.col("confidence"), F.col("scored_at"))
     return (
         scores.filter(F.col("article_id").isNotNull())
+        .repartition("article_id")
         .groupBy("article_id")
         .agg(F.min_by(row, score_order()).alias("r"), F.sum(weight).alias(count_col))
         .select("article_id", "r.*", count_col)
