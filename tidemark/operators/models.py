@@ -59,7 +59,8 @@ class TrainConfig:
 
 
 # Settings of the two sequence-model variants this study compares (a two-layer LSTM over ten
-# daily steps with a dense head); a learner that implements them can be passed to the job.
+# daily steps with a dense head). The patience values drive early stopping here too; the
+# network itself needs torch and is not part of the default learner.
 LSTM_PRESETS = {
     "baseline": {"inputs": 40, "hidden": 64, "layers": 2, "dropout": 0.2, "patience": 10},
     "sentiment": {"inputs": 46, "hidden": 350, "layers": 2, "dropout": 0.1, "patience": 20},
