@@ -151,3 +151,26 @@ def test_streams_resume_across_arrivals(spark, sf001, scratch):
     got = final.select("symbol", "day", F.col("avg_polarity").alias("p"), F.col("scored_articles").alias("n"))
     j = got.join(want, ["symbol", "day"], "full_outer")
     assert j.filter(got.p.isNull() | want.p.isNull() | (F.abs(got.p - want.p) > 1e-12) | (got.n != want.n)).count() == 0
+
+
+def test_pluggable_learner_and_failure_isolation(spark):
+    """A custom learner runs per group; a group whose learner raises is reported, not fatal."""
+    import datetime as dt
+    rows = []
+    for sym in ("AAA", "BAD"):
+        for i in range(30):
+            rows.append(("baseline", sym, dt.date(2023, 1, 1) + dt.timedelta(days=i),
+                         [[float(i % 3), 1.0]] * 2, i % 2, "train"))
+    scaled = spark.createDataFrame(rows, "variant string, symbol string, date date, x array<array<double>>, "
+                                         "target int, split string")
+
+    def learner(x_tr, y_tr, x_va, y_va, cfg, patience, seed):
+        if x_tr[0, 1] == 1.0 and len(y_tr) and seed == mdl.group_seed(cfg.seed, "baseline", "BAD"):
+            raise ValueError("made-up failure for the test")
+        w = np.zeros(x_tr.shape[1])
+        return [(1, 0.69, 0.5, 0.69, 0.5)], (1, w, 0.0)
+
+    out = mdl.train_direction_models(scaled, mdl.TrainConfig(learner=learner)).collect()
+    by = {r.symbol: r for r in out}
+    assert by["AAA"].status == "ok" and by["AAA"].is_best and by["AAA"].epoch == 1
+    assert by["BAD"].status == "failed" and "made-up failure" in by["BAD"].error

@@ -6,15 +6,20 @@ trading days), the learner runs there with a seed derived from the group key, an
 the per-epoch history plus the best checkpoint. A failure in one group becomes a ``failed`` row
 with its error message and does not stop the other groups.
 
-The default learner is a logistic model on the flattened window, trained with mini-batch Adam
-and binary cross-entropy, written with numpy; it is deterministic for a given seed. Scoring a
-stored checkpoint needs no Python: the logit is a dot product of two arrays in Spark SQL.
+The learner is pluggable (``TrainConfig.learner``): a function of the fitted and validation
+arrays, the configuration, the patience and the group seed that returns the per-epoch history
+``(epoch, train_loss, train_acc, val_loss, val_acc)`` and the best checkpoint
+``(epoch, weights, bias)`` of a linear scorer over the flattened window. The default is a
+logistic model trained with mini-batch Adam and binary cross-entropy in numpy, deterministic
+for a given seed. Scoring a stored checkpoint needs no Python: the logit is a dot product of two
+arrays in Spark SQL.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,6 +56,10 @@ class TrainConfig:
     weight_decay: float = 1e-5
     validation_share: float = 0.2
     seed: int = 42
+    learner: Callable | None = None       # default: fit_logistic
+
+    def fit(self, *args):
+        return (self.learner or fit_logistic)(*args)
 
     def patience_for(self, variant: str) -> int:
         if self.patience and variant in self.patience:
@@ -154,7 +163,7 @@ def train_group(pdf: pd.DataFrame, cfg: TrainConfig) -> pd.DataFrame:
         if not np.all(np.isfinite(x)):
             raise ValueError("non-finite feature values in scaled windows")
         y = pdf["target"].to_numpy(dtype=int)
-        history, (best_epoch, w, b) = fit_logistic(
+        history, (best_epoch, w, b) = cfg.fit(
             x[:n_fit], y[:n_fit], x[n_fit:], y[n_fit:], cfg, cfg.patience_for(variant),
             group_seed(cfg.seed, variant, symbol))
         rows = []
