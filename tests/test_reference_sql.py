@@ -36,6 +36,13 @@ CASES = {
     "rank_shift": "accuracy_ranks",
     "metric_matrix": "metric_differences",
     "distinct_sectors": "sector_counts",
+    "classification_report": "class_report",
+    "metric_extremes": "metric_extremes",
+    "uplift_summary": "uplift_means",
+    "convergence_summary": "convergence",
+    "top_uplift_symbols": "top_gains",
+    "early_stop_point": "patience_stops",
+    "uplift_correlation": "gain_correlation",
 }
 
 

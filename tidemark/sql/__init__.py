@@ -37,6 +37,13 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "accuracy_ranks": ("accuracy_ranks.sql", ["results"]),
     "metric_differences": ("metric_differences.sql", ["comparison"]),
     "sector_counts": ("sector_counts.sql", ["comparison"]),
+    "class_report": ("class_report.sql", ["usable_forecasts"]),
+    "metric_extremes": ("metric_extremes.sql", ["results"]),
+    "uplift_means": ("uplift_means.sql", ["paired_metrics"]),
+    "convergence": ("convergence.sql", ["comparison"]),
+    "top_gains": ("top_gains.sql", ["comparison"]),
+    "patience_stops": ("patience_stops.sql", ["latest_epochs"]),
+    "gain_correlation": ("gain_correlation.sql", ["results"]),
 }
 
 
