@@ -43,6 +43,10 @@ CASES = {
     "top_uplift_symbols": "top_gains",
     "early_stop_point": "patience_stops",
     "uplift_correlation": "gain_correlation",
+    "cohens_d": "gain_effect",
+    "uplift_trend_line": "gain_trend",
+    "metric_box_stats": "metric_boxes",
+    "diff_histogram": "diff_bins",
 }
 
 

@@ -44,6 +44,10 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "top_gains": ("top_gains.sql", ["comparison"]),
     "patience_stops": ("patience_stops.sql", ["latest_epochs"]),
     "gain_correlation": ("gain_correlation.sql", ["results"]),
+    "gain_effect": ("gain_effect.sql", ["paired_metrics"]),
+    "gain_trend": ("gain_trend.sql", ["paired_metrics"]),
+    "metric_boxes": ("metric_boxes.sql", ["results"]),
+    "diff_bins": ("diff_bins.sql", ["comparison"]),
 }
 
 
