@@ -47,6 +47,8 @@ CASES = {
     "uplift_trend_line": "gain_trend",
     "metric_box_stats": "metric_boxes",
     "diff_histogram": "diff_bins",
+    "metric_density": "metric_kde",
+    "sign_test": "sign_counts",
 }
 
 

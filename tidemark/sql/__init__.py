@@ -48,6 +48,8 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "gain_trend": ("gain_trend.sql", ["paired_metrics"]),
     "metric_boxes": ("metric_boxes.sql", ["results"]),
     "diff_bins": ("diff_bins.sql", ["comparison"]),
+    "metric_kde": ("metric_kde.sql", ["results"]),
+    "sign_counts": ("sign_counts.sql", ["paired_metrics"]),
 }
 
 
