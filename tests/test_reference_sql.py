@@ -49,6 +49,7 @@ CASES = {
     "diff_histogram": "diff_bins",
     "metric_density": "metric_kde",
     "sign_test": "sign_counts",
+    "paired_t_test": "gain_t_test",
 }
 
 

@@ -50,6 +50,7 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "diff_bins": ("diff_bins.sql", ["comparison"]),
     "metric_kde": ("metric_kde.sql", ["results"]),
     "sign_counts": ("sign_counts.sql", ["paired_metrics"]),
+    "gain_t_test": ("gain_t_test.sql", ["paired_metrics"]),
 }
 
 
