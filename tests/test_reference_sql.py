@@ -50,6 +50,7 @@ CASES = {
     "metric_density": "metric_kde",
     "sign_test": "sign_counts",
     "paired_t_test": "gain_t_test",
+    "wilcoxon_signed_rank": "gain_wilcoxon",
 }
 
 
@@ -73,3 +74,28 @@ def test_job_matches_reference_sql(spark, job, dataset):
     idx = [names.index(c) for c in df.columns]
     expected = rows([tuple(r[i] for i in idx) for r in res.fetchall()])
     assert spark_rows(df) == expected
+
+
+@pytest.mark.parametrize("n", [12, 60])
+def test_wilcoxon_both_branches_match_sql(spark, n):
+    """Exact (up to 50 pairs) and normal-approximation branches agree with the SQL statement."""
+    import numpy as np
+
+    from tidemark.operators import significance as sig
+    from tidemark.sql import relation_sql
+
+    rng = np.random.default_rng(n)
+    base = rng.integers(130, 170, n) / 291
+    new = base + rng.integers(-6, 12, n) / 291          # integer steps: ties and zeros occur
+    con = duckdb.connect()
+    con.execute("CREATE TABLE paired_metrics (symbol VARCHAR, metric VARCHAR, base DOUBLE, new DOUBLE)")
+    for i in range(n):
+        con.execute("INSERT INTO paired_metrics VALUES (?, 'accuracy', ?, ?)", [f"S{i:03d}", float(base[i]), float(new[i])])
+    res = con.execute(relation_sql("gain_wilcoxon"))
+    names = [c[0] for c in res.description]
+    want = dict(zip(names, res.fetchall()[0]))
+    d = spark.createDataFrame([(f"S{i:03d}", float(round(new[i] - base[i], 12))) for i in range(n)], "symbol string, d double")
+    got = sig.wilcoxon_signed_rank(d).first().asDict()
+    for k in ("n_nonzero", "w_plus", "w_minus", "w_stat", "significant"):
+        assert got[k] == want[k], k
+    assert got["p_value"] == pytest.approx(want["p_value"], rel=1e-9, abs=1e-12)

@@ -51,10 +51,12 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "metric_kde": ("metric_kde.sql", ["results"]),
     "sign_counts": ("sign_counts.sql", ["paired_metrics"]),
     "gain_t_test": ("gain_t_test.sql", ["paired_metrics"]),
+    "gain_wilcoxon": ("gain_wilcoxon.sql", ["paired_metrics"]),
 }
 
 
-def _text(name: str) -> str:
+def relation_sql(name: str) -> str:
+    """The statement of relation ``name`` alone, reading the relations it depends on by name."""
     body = resources.files(__package__).joinpath(RELATIONS[name][0]).read_text(encoding="utf-8")
     lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
     return "\n".join(lines).strip().rstrip(";")
@@ -72,6 +74,6 @@ def reference_sql(name: str) -> str:
     deps: list[str] = []
     _order(name, deps)
     if not deps:
-        return _text(name)
-    ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
-    return f"WITH {ctes}\nSELECT * FROM (\n{_text(name)}\n)"
+        return relation_sql(name)
+    ctes = ",\n".join(f"{d} AS (\n{relation_sql(d)}\n)" for d in deps)
+    return f"WITH {ctes}\nSELECT * FROM (\n{relation_sql(name)}\n)"
