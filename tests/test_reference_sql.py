@@ -51,6 +51,13 @@ CASES = {
     "sign_test": "sign_counts",
     "paired_t_test": "gain_t_test",
     "wilcoxon_signed_rank": "gain_wilcoxon",
+    "returns_features": "return_features",
+}
+
+# equal up to the last bits of transcendental functions (logarithms, long recurrences)
+CLOSE_CASES = {
+    "volume_features": "volume_stats",
+    "ema_series": "close_ema",
 }
 
 
@@ -76,6 +83,30 @@ def test_job_matches_reference_sql(spark, job, dataset):
     assert spark_rows(df) == expected
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", sorted(CLOSE_CASES))
+def test_job_close_to_reference_sql(spark, job, dataset):
+    import numpy as np
+    import pandas as pd
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), dataset)
+    got = getattr(jobs, job)(spark, folder).toPandas()
+    con = _duck(folder)
+    want = con.execute(reference_sql(CLOSE_CASES[job])).df()[list(got.columns)]
+    key = ["symbol", "trade_date"]
+    got["trade_date"] = pd.to_datetime(got["trade_date"])
+    want["trade_date"] = pd.to_datetime(want["trade_date"])
+    m = got.merge(want, on=key, suffixes=("", "_sql"), how="outer", indicator=True)
+    assert (m["_merge"] == "both").all()
+    for c in got.columns:
+        if c in key:
+            continue
+        a, b = m[c].to_numpy(float), m[c + "_sql"].to_numpy(float)
+        assert np.array_equal(np.isnan(a), np.isnan(b)), c
+        ok = ~np.isnan(a)
+        assert np.allclose(a[ok], b[ok], rtol=1e-10, atol=1e-12), c
+
+
 @pytest.mark.parametrize("n", [12, 60])
 def test_wilcoxon_both_branches_match_sql(spark, n):
     """Exact (up to 50 pairs) and normal-approximation branches agree with the SQL statement."""

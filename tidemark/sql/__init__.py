@@ -52,6 +52,9 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "sign_counts": ("sign_counts.sql", ["paired_metrics"]),
     "gain_t_test": ("gain_t_test.sql", ["paired_metrics"]),
     "gain_wilcoxon": ("gain_wilcoxon.sql", ["paired_metrics"]),
+    "return_features": ("return_features.sql", ["clean_bars"]),
+    "volume_stats": ("volume_stats.sql", ["clean_bars"]),
+    "close_ema": ("close_ema.sql", ["clean_bars"]),
 }
 
 
