@@ -52,12 +52,15 @@ CASES = {
     "paired_t_test": "gain_t_test",
     "wilcoxon_signed_rank": "gain_wilcoxon",
     "returns_features": "return_features",
+    "label_balance": "label_shares",
+    "cleaning_audit": "cleaning_counts",
 }
 
 # equal up to the last bits of transcendental functions (logarithms, long recurrences)
 CLOSE_CASES = {
     "volume_features": "volume_stats",
     "ema_series": "close_ema",
+    "trend_features": "band_stats",        # the columns without exponential averages
 }
 
 
@@ -92,7 +95,9 @@ def test_job_close_to_reference_sql(spark, job, dataset):
     folder = os.path.join(data_root(), dataset)
     got = getattr(jobs, job)(spark, folder).toPandas()
     con = _duck(folder)
-    want = con.execute(reference_sql(CLOSE_CASES[job])).df()[list(got.columns)]
+    want = con.execute(reference_sql(CLOSE_CASES[job])).df()
+    got = got[[c for c in got.columns if c in want.columns]]
+    want = want[list(got.columns)]
     key = ["symbol", "trade_date"]
     got["trade_date"] = pd.to_datetime(got["trade_date"])
     want["trade_date"] = pd.to_datetime(want["trade_date"])

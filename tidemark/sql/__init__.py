@@ -55,6 +55,10 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "return_features": ("return_features.sql", ["clean_bars"]),
     "volume_stats": ("volume_stats.sql", ["clean_bars"]),
     "close_ema": ("close_ema.sql", ["clean_bars"]),
+    "band_stats": ("band_stats.sql", ["clean_bars"]),
+    "feature_rows": ("feature_rows.sql", ["clean_bars", "return_features", "volume_stats", "band_stats"]),
+    "label_shares": ("label_shares.sql", ["feature_rows"]),
+    "cleaning_counts": ("cleaning_counts.sql", ["clean_bars", "feature_rows"]),
 }
 
 
