@@ -54,6 +54,8 @@ CASES = {
     "returns_features": "return_features",
     "label_balance": "label_shares",
     "cleaning_audit": "cleaning_counts",
+    "merge_summary": "merged_summary",
+    "news_days": "news_day_rows",
 }
 
 # equal up to the last bits of transcendental functions (logarithms, long recurrences)

@@ -59,6 +59,9 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "feature_rows": ("feature_rows.sql", ["clean_bars", "return_features", "volume_stats", "band_stats"]),
     "label_shares": ("label_shares.sql", ["feature_rows"]),
     "cleaning_counts": ("cleaning_counts.sql", ["clean_bars", "feature_rows"]),
+    "merged_rows": ("merged_rows.sql", ["clean_bars", "feature_rows", "news_features"]),
+    "merged_summary": ("merged_summary.sql", ["clean_bars", "merged_rows"]),
+    "news_day_rows": ("news_day_rows.sql", ["merged_rows"]),
 }
 
 
