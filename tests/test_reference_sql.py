@@ -56,6 +56,7 @@ CASES = {
     "cleaning_audit": "cleaning_counts",
     "merge_summary": "merged_summary",
     "news_days": "news_day_rows",
+    "mean_diff_interval": "gain_interval",
 }
 
 # equal up to the last bits of transcendental functions (logarithms, long recurrences)

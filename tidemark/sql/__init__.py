@@ -62,6 +62,7 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "merged_rows": ("merged_rows.sql", ["clean_bars", "feature_rows", "news_features"]),
     "merged_summary": ("merged_summary.sql", ["clean_bars", "merged_rows"]),
     "news_day_rows": ("news_day_rows.sql", ["merged_rows"]),
+    "gain_interval": ("gain_interval.sql", ["paired_metrics"]),
 }
 
 
