@@ -70,5 +70,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and return the table read back.
+
+    Like a checkpoint it cuts the lineage and survives lost executors; being columnar and
+    compressed, later steps read only the columns they need.
+    """
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
