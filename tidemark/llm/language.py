@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from tidemark.llm.rows import free_name
 
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 200_000
+_TOGETHER = 1000  # texts whose distinct words are scored at once
 
 
 def words(text: str | None) -> list[str]:
@@ -53,50 +54,48 @@ class Profiles:
                         row[column[lang]] += n
         self.index, self.scores = [], []
         for table in tables:
-            rows = np.array(list(table.values())).reshape(-1, len(column))
+            rows = np.array(list(table.values())).reshape(len(table), len(column))
             self.index.append({k: i for i, k in enumerate(table)})
             self.scores.append((np.log(rows + 0.5) - np.log(rows.sum(axis=0) + 0.5 * (len(rows) + 1))).astype(np.float32))
-        self._forget()
 
-    def _forget(self) -> None:
-        self._row: dict[str, int] = {}
-        self._table = np.empty((1024, len(self.languages)), np.float32)
-
-    def word_score(self, word: str) -> np.ndarray:
-        known = self.index[0].get(word)
-        if known is not None:
-            return self.scores[0][known]
+    def word_scores(self, found: list[str]) -> np.ndarray:
+        """Score of each word in each language; zeros for words without any known n-gram."""
+        index = np.fromiter((self.index[0].get(w, -1) for w in found), np.int64, len(found))
+        out = np.zeros((len(found), len(self.languages)), np.float32)
+        out[index >= 0] = self.scores[0][index[index >= 0]]
+        unseen = np.flatnonzero(index < 0)
         for n in range(self.longest, 0, -1):
-            found = [i for g in _grams(word, n) if (i := self.index[n].get(g)) is not None]
-            if found:
-                return self.scores[n][found].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def _rows_of(self, text_words: list[str]) -> np.ndarray:
-        for w in set(text_words) - self._row.keys():
-            if len(self._row) == len(self._table):
-                self._table = np.concatenate([self._table, np.empty_like(self._table)])
-            self._table[len(self._row)] = self.word_score(w)
-            self._row[w] = len(self._row)
-        return np.fromiter(map(self._row.__getitem__, text_words), np.int64, len(text_words))
-
-    def predict(self, text: str | None) -> tuple[str | None, float]:
-        """Language and score (0 to 1); ``und`` without letters, null if no language was learned."""
-        found = words(text)
-        if not found:
-            return UNDETERMINED, 0.0
-        if not self.languages:
-            return None, 0.0
-        if len(self._row) > _CACHED_WORDS:
-            self._forget()
-        mean = self._table_mean(self._rows_of(found))
-        best = int(mean.argmax())
-        return self.languages[best], float(1 / np.exp(mean - mean[best]).sum())
-
-    def _table_mean(self, rows: np.ndarray) -> np.ndarray:
-        times = np.bincount(rows)
-        return times @ self._table[:len(times)].astype(np.float64) / len(rows) if len(rows) > len(times) else \
-            self._table[rows].mean(axis=0, dtype=np.float64)
+            get = self.index[n].get
+            padded = [f" {found[i]} " for i in unseen]
+            sizes = np.array([max(0, len(p) - n + 1) for p in padded], np.int64)
+            grams = np.array([get(p[i:i + n], -1) for p in padded for i in range(len(p) - n + 1)], np.int64)
+            word = np.repeat(np.arange(len(unseen)), sizes)[grams >= 0]
+            grams = grams[grams >= 0]
+            times = np.bincount(word, minlength=len(unseen))
+            for lang in range(len(self.languages)):
+                total = np.bincount(word, self.scores[n][grams, lang], len(unseen))
+                out[unseen, lang] = np.divide(total, times, out=np.zeros(len(unseen)), where=times > 0)
+            unseen = unseen[times == 0]
+        return out
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str | None, float]]:
+        """Language and score (0 to 1) of each text; ``und`` without letters, null if no language was learned."""
+        out: list[tuple[str | None, float]] = []
+        for first in range(0, len(texts), _TOGETHER):
+            found = [words(t) for t in texts[first:first + _TOGETHER]]
+            row = {w: i for i, w in enumerate(set(chain.from_iterable(found)))}
+            table = self.word_scores(list(row)).astype(np.float64) if self.languages else None
+            for text_words in found:
+                if not text_words:
+                    out.append((UNDETERMINED, 0.0))
+                elif table is None:
+                    out.append((None, 0.0))
+                else:
+                    rows = np.fromiter(map(row.__getitem__, text_words), np.int64, len(text_words))
+                    mean = table[rows].mean(axis=0)
+                    best = int(mean.argmax())
+                    out.append((self.languages[best], float(1 / np.exp(mean - mean[best]).sum())))
+        return out
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -117,9 +116,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for lang, texts in b.groupby("lang")["text"]:
-                seen = Counter(w for t in texts for w in words(t))
-                yield pd.DataFrame({"lang": lang, "word": list(seen), "n": list(seen.values())})
+            seen = Counter((lang, w) for lang, t in zip(b["lang"], b["text"]) for w in words(t))
+            yield pd.DataFrame([(lang, w, n) for (lang, w), n in seen.items()], columns=["lang", "word", "n"])
 
     sample = rows.where(F.col("draw") < shares[F.col("lang")]).select("lang", "text")
     seen = (sample.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word")
@@ -137,7 +135,7 @@ def identify(docs: DataFrame, model: Profiles, text_col: str = "text", lang: str
     """
     @F.pandas_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())]))
     def guess(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame(model.predict(list(texts)), columns=["lang", "score"])
 
     found = free_name(docs, "_found")
     return docs.withColumn(found, guess(F.col(text_col).cast("string"))).withColumns(
