@@ -1,8 +1,9 @@
 """Global row numbers without moving a table into one partition.
 
 ``row_number()`` over a window without ``partitionBy`` sends every row to one task. Here the
-table is range-partitioned by a global sort (Spark samples the keys to balance the ranges),
-rows are numbered inside each range, and each range's offset is the count of the ranges before
+table is range-partitioned by a global sort (Spark samples the keys to balance the ranges) and
+stored once with the number of each row's range, since a second sort could draw other borders.
+Rows are numbered inside each range, and each range's offset is the count of the ranges before
 it: a table with one row per range partition, so its size is bounded by the partition count.
 """
 
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import store
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """Add ``name``: the 1-based position of each row in the total order ``order``.
@@ -19,7 +22,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     deterministic.
     """
     keys = list(order)
-    ranged = df.orderBy(*keys).withColumn("_pid", F.spark_partition_id())
+    ranged = store(df.sparkSession, df.orderBy(*keys).withColumn("_pid", F.spark_partition_id()), "ranges")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(

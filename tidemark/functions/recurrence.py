@@ -9,7 +9,8 @@ series is cut into blocks of B consecutive rows:
   ``q`` so that ``q^-j`` never overflows;
 * the average at the end of block k is ``E[k] = q^B E[k-1] + local_k[last]``; since ``q^B`` is tiny,
   the carry into block k is ``E[k-1]`` unrolled over the last M block ends (M chosen so that
-  ``q^(B M)`` is below 1e-34, far under double precision), each level one ``last(...)`` window;
+  ``q^(B M)`` is below 1e-34, far under double precision), each level one ``last(...)`` window.
+  Spans that differ much get blocks of their own, so one or two levels always suffice;
 * ``e[j] = local[j] + q^(j+1) * E[k-1]``.
 
 Every window partitions by ``key`` (or ``key`` and block, which the same hash partitioning
@@ -24,10 +25,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BLOCK = 2048
 _EXP_LIMIT = 640.0     # q^-j stays below e^640 (about 1e278)
 _NEGLIGIBLE = 80.0     # carries older than q^(B M) < e^-80 cannot change a double
-_MAX_LEVELS = 64
+_SHARED_BLOCKS = 8        # spans up to so many times the smallest share its blocks
 
 
 def smoothing(span: int) -> tuple[float, float]:
@@ -40,12 +40,7 @@ def smoothing(span: int) -> tuple[float, float]:
 
 def block_size(spans) -> int:
     """Rows per block so that no ``q^-j`` inside a block overflows, for every span given."""
-    b = MAX_BLOCK
-    for s in spans:
-        if s > 1:
-            _, q = smoothing(s)
-            b = min(b, max(1, int(_EXP_LIMIT / -math.log(q))))
-    return b
+    return min(max(1, int(_EXP_LIMIT / -math.log(smoothing(s)[1]))) for s in spans)
 
 
 def ema_columns(df: DataFrame, specs, key: str = "symbol", pos: str = "pos") -> DataFrame:
@@ -61,12 +56,16 @@ def ema_columns(df: DataFrame, specs, key: str = "symbol", pos: str = "pos") ->
     real = [s for s in specs if s[1] > 1]
     if not real:
         return df
+    least = min(span for _, span, _ in real)
+    longer = [s for s in real if s[1] > _SHARED_BLOCKS * least]
+    if longer:
+        df = ema_columns(df, longer, key, pos)
+        real = [s for s in real if s not in longer]
     b = block_size(s[1] for s in real)
     levels = 1
     for _, span, _ in real:
         _, q = smoothing(span)
         levels = max(levels, int(math.ceil(_NEGLIGIBLE / (b * -math.log(q)))))
-    levels = min(levels, _MAX_LEVELS)
 
     blk, j = "_ema_blk", "_ema_j"
     block = F.floor(F.col(pos) / b)

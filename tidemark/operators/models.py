@@ -84,7 +84,8 @@ def group_seed(base: int, variant: str, symbol: str) -> int:
 
 
 def _sigmoid(z):
-    return 1.0 / (1.0 + np.exp(-np.clip(z, -60.0, 60.0)))
+    e = np.exp(-np.abs(z))  # never overflows
+    return np.where(z >= 0, 1.0, e) / (1.0 + e)
 
 
 def _bce(p, y):
@@ -131,6 +132,8 @@ def fit_logistic(x_train, y_train, x_val, y_val, cfg: TrainConfig, patience: int
         p_tr, p_va = _sigmoid(x_train @ w + b), _sigmoid(x_val @ w + b)
         val_acc = _acc(p_va, y_val)
         history.append((epoch, _bce(p_tr, y_train), _acc(p_tr, y_train), _bce(p_va, y_val), val_acc))
+        if best[0] is None:
+            best = (epoch, w.copy(), b)
         if val_acc > best_acc:
             best_acc, wait = val_acc, 0
             best = (epoch, w.copy(), b)
@@ -138,8 +141,6 @@ def fit_logistic(x_train, y_train, x_val, y_val, cfg: TrainConfig, patience: int
             wait += 1
         if wait >= patience:
             break
-    if best[0] is None:
-        best = (1, w.copy(), b) if history else best
     return history, best
 
 
@@ -204,8 +205,9 @@ def predict_direction(scaled: DataFrame, ckpt: DataFrame, threshold: float = 0.5
     df = test.join(ckpt.select("variant", "symbol", "weights", "bias"), ["variant", "symbol"])
     dot = F.aggregate(F.zip_with(F.flatten("x"), F.col("weights"), lambda a, w: a * w), F.lit(0.0),
                       lambda acc, v: acc + v)
-    z = F.least(F.greatest(dot + F.col("bias"), F.lit(-60.0)), F.lit(60.0))
-    prob = 1.0 / (1.0 + F.exp(-z))
+    z = dot + F.col("bias")
+    e = F.exp(-F.abs(z))
+    prob = F.when(z >= 0, 1.0).otherwise(e) / (1.0 + e)
     return df.select("variant", "symbol", "date", "target", prob.alias("prob"),
                      (prob > threshold).cast("int").alias("pred"))
 

@@ -14,6 +14,7 @@ interface as a transformer classifier (for example a FinBERT pipeline wrapped to
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -46,7 +47,6 @@ class LexiconScorer:
     """Counts positive and negative finance words; confidence grows with their difference."""
 
     name = "lexicon-1"
-    max_chars = 4000
 
     def __init__(self):
         self._pos = frozenset(POSITIVE_WORDS)
@@ -70,19 +70,24 @@ def lexicon_scorer() -> LexiconScorer:
 _WORKER_CACHE: dict = {}
 
 
-def _scorer_for(factory: Callable):
-    key = (getattr(factory, "__module__", ""), getattr(factory, "__qualname__", repr(factory)))
-    if key not in _WORKER_CACHE:
-        _WORKER_CACHE[key] = factory()
-    return _WORKER_CACHE[key]
+def _scorer_for(factory: Callable, call: str):
+    """The scorer of one call, built once per Python worker; a worker keeps the latest only."""
+    if call not in _WORKER_CACHE:
+        _WORKER_CACHE.clear()
+        _WORKER_CACHE[call] = factory()
+    return _WORKER_CACHE[call]
 
 
 def score_texts(df: DataFrame, factory: Callable = lexicon_scorer, text_col: str = "full_text",
                 batch_rows: int = 32) -> DataFrame:
-    """Score ``(article_id, text)`` rows in Arrow batches with the scorer built by ``factory``."""
+    """Score ``(article_id, text)`` rows in Arrow batches with the scorer built by ``factory``.
+
+    A scorer with an input limit names it as ``max_chars``; others get the whole text.
+    """
+    call = uuid.uuid4().hex
 
     def run(batches):
-        scorer = _scorer_for(factory)
+        scorer = _scorer_for(factory, call)
         limit = int(getattr(scorer, "max_chars", 0) or 0)
         name = str(getattr(scorer, "name", "custom"))
         for pdf in batches:

@@ -85,7 +85,8 @@ def wilcoxon_signed_rank(d: DataFrame, alpha: float = 0.05) -> DataFrame:
         F.sum(F.when(F.col("d") > 0, F.col("rank")).otherwise(0.0)).alias("w_plus"),
         F.sum(F.when(F.col("d") < 0, F.col("rank")).otherwise(0.0)).alias("w_minus"),
         F.sum(F.pow(F.col("_t").cast("double"), 3) - F.col("_t")).alias("_tie_sum3"),
-        F.collect_list(F.round(2 * F.col("rank")).cast("int")).alias("_r2"),
+        # more ranks than the exact test uses are never gathered
+        F.collect_list(F.when(F.col("_rn") <= EXACT_WILCOXON_MAX, F.round(2 * F.col("rank")).cast("int"))).alias("_r2"),
     )
     n = F.col("n_nonzero")
     agg = agg.withColumn("w_stat", F.least("w_plus", "w_minus"))

@@ -41,13 +41,16 @@ def _snapshot(root: str, batch_id: str) -> str:
 
 
 def _apply_batch(spark: SparkSession, root: str, batch_id: str, batch: DataFrame, merge) -> str:
-    """Merge ``batch`` into the latest committed snapshot before ``batch_id``; returns its path."""
+    """Merge ``batch`` into the snapshot applied last, whatever its id; returns the newest snapshot.
+
+    A batch that a snapshot already holds is not merged again.
+    """
     path = _snapshot(root, batch_id)
-    done = committed_attempt(spark, path)
-    if done:
-        return done
-    earlier = [b for b in committed_snapshots(spark, root) if b < batch_id]
-    base = spark.read.parquet(committed_attempt(spark, _snapshot(root, earlier[-1]))) if earlier else None
+    applied = {b: committed_attempt(spark, _snapshot(root, b)) for b in committed_snapshots(spark, root)}
+    last = max(applied.values(), key=lambda p: p.rpartition("/")[2], default=None)
+    if batch_id in applied:
+        return last
+    base = spark.read.parquet(last) if last else None
     return write_once(spark, path, lambda target: merge(base, batch).write.mode("errorifexists").parquet(target))
 
 
@@ -71,11 +74,11 @@ def upsert_daily_bars(spark: SparkSession, folder: str, cutoff: dt.datetime = DE
 
     Returns the curated bars after the merge; quarantined keys stay in the state with a reason.
     """
-    root = _root(spark, out, "upsert_daily_bars")
+    root = f"{_root(spark, out, 'upsert_daily_bars')}/cutoff={cutoff:%Y%m%dT%H%M%S}"
     raw = tables.read_daily_bars(spark, folder)
     c = F.lit(cutoff)
     apply_bar_batch(spark, root, "0000-initial", raw.filter(F.col("loaded_at") < c))
-    state = apply_bar_batch(spark, root, f"0001-{cutoff:%Y%m%dT%H%M%S}", raw.filter(F.col("loaded_at") >= c))
+    state = apply_bar_batch(spark, root, "0001-later", raw.filter(F.col("loaded_at") >= c))
     return state.filter(F.col("reason") == "valid").select(*bar.CURATED_COLUMNS)
 
 
@@ -92,11 +95,11 @@ def _merge_scores(base: DataFrame | None, batch: DataFrame) -> DataFrame:
 def upsert_article_scores(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                           out: str | None = None) -> DataFrame:
     """Curated per-article scores: outputs before ``cutoff`` first, then the later batch merged."""
-    root = _root(spark, out, "upsert_article_scores")
+    root = f"{_root(spark, out, 'upsert_article_scores')}/cutoff={cutoff:%Y%m%dT%H%M%S}"
     raw = tables.read_article_scores(spark, folder)
     c = F.lit(cutoff)
     _apply_batch(spark, root, "0000-initial", raw.filter(F.col("scored_at") < c), _merge_scores)
-    path = _apply_batch(spark, root, f"0001-{cutoff:%Y%m%dT%H%M%S}", raw.filter(F.col("scored_at") >= c),
+    path = _apply_batch(spark, root, "0001-later", raw.filter(F.col("scored_at") >= c),
                         _merge_scores)
     return spark.read.parquet(path).select(*art.SCORE_COLUMNS)
 

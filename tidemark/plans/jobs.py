@@ -27,7 +27,7 @@ from tidemark.operators import significance as sig
 from tidemark.plans import pipeline as pipe
 from tidemark.session import materialize, run_dir
 from tidemark.sources import csv_export, tables
-from tidemark.sources.curated import read_by_symbol, write_by_symbol, write_csv_report, write_table
+from tidemark.sources.curated import refresh_by_symbol, write_csv_report, write_table
 
 MERGED_NUMERIC = ind.FEATURE_INPUTS + ["target"] + sen.NEWS_FEATURES
 
@@ -37,8 +37,7 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def _persist_by_symbol(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    write_by_symbol(df, path)
-    return read_by_symbol(spark, path, df.schema)
+    return refresh_by_symbol(spark, df, path)
 
 
 # ---- curation -------------------------------------------------------------------------------
@@ -51,8 +50,8 @@ def ingest_daily_bars(spark: SparkSession, folder: str, out: str | None = None)
     """
     root = _out(spark, out, "ingest_daily_bars")
     latest = materialize(spark, bar.latest_deliveries(tables.read_daily_bars(spark, folder)))
-    write_by_symbol(latest.filter(F.col("reason") != "valid").select(*bar.CURATED_COLUMNS, "reason"),
-                    f"{root}/bars_quarantine")
+    refresh_by_symbol(spark, latest.filter(F.col("reason") != "valid").select(*bar.CURATED_COLUMNS, "reason"),
+                      f"{root}/bars_quarantine")
     clean = latest.filter(F.col("reason") == "valid").select(*bar.CURATED_COLUMNS)
     return _persist_by_symbol(spark, clean, f"{root}/bars")
 
@@ -64,8 +63,8 @@ def ingest_news_articles(spark: SparkSession, folder: str, out: str | None = Non
     """
     root = _out(spark, out, "ingest_news_articles")
     latest = materialize(spark, art.enrich(art.latest_articles(tables.read_news_articles(spark, folder))))
-    write_by_symbol(latest.filter(F.col("reason") != "valid").select(*art.CLEAN_COLUMNS, "reason"),
-                    f"{root}/articles_quarantine")
+    refresh_by_symbol(spark, latest.filter(F.col("reason") != "valid").select(*art.CLEAN_COLUMNS, "reason"),
+                      f"{root}/articles_quarantine")
     clean = latest.filter(F.col("reason") == "valid").select(*art.CLEAN_COLUMNS)
     return _persist_by_symbol(spark, clean, f"{root}/articles")
 
@@ -336,11 +335,11 @@ def scale_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.class_balance(pipe.training_samples(spark, folder))
+    return ds.class_balance(ds.sample_labels(pipe.merged(spark, folder)))
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return ds.class_weights(pipe.training_samples(spark, folder))
+    return ds.class_weights(ds.sample_labels(pipe.merged(spark, folder)))
 
 
 def _train(spark: SparkSession, folder: str, root: str, cfg: mdl.TrainConfig) -> tuple[DataFrame, DataFrame]:

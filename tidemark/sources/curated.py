@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.snapshots import committed_attempts, new_attempt
+
 
 def write_by_symbol(df: DataFrame, path: str, key: str = "symbol") -> None:
     """Write ``df`` partitioned by ``key`` into a new folder (an existing one is an error).
 
     Every symbol present gets its own partition folder; jobs write each table into a folder of
-    their own run, so refreshing a curated table never deletes an earlier one.
+    their own run, so refreshing a curated table never deletes an earlier one. Rows are dealt by
+    ``key`` first, so a symbol has few files: as many as its size asks for.
     """
-    df.write.mode("errorifexists").partitionBy(key).parquet(path)
+    df.hint("rebalance", key).write.mode("errorifexists").partitionBy(key).parquet(path)
 
 
 def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -23,6 +29,21 @@ def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def refresh_by_symbol(spark: SparkSession, df: DataFrame, path: str, key: str = "symbol") -> DataFrame:
+    """Replace the symbols present in ``df`` in the table at ``path`` and return the whole table.
+
+    Each refresh is written beside the earlier ones, and every symbol is read from the latest
+    refresh that has it. An interrupted refresh is never read, and nothing is deleted.
+    """
+    write_by_symbol(df, new_attempt(path), key)
+    loads = [read_by_symbol(spark, p, df.schema) for p in committed_attempts(spark, path)]
+    if len(loads) == 1:
+        return loads[0]
+    every = reduce(DataFrame.unionByName, [d.withColumn("_load", F.lit(i)) for i, d in enumerate(loads)])
+    latest = every.groupBy(key).agg(F.max("_load").alias("_load"))
+    return every.join(latest, [key, "_load"]).select(*df.columns)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet into a new folder (an existing one is an error)."""
     df.write.mode("errorifexists").parquet(path)

@@ -49,12 +49,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def new_attempt(path: str) -> str:
+    """A new folder under ``path``; later ones sort after earlier ones."""
+    return f"{path}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def committed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """All committed ``attempt=`` folders under ``path``, oldest first."""
+    return [f"{path}/{name}" for name in list_children(spark, path)
+            if name.startswith("attempt=") and is_committed(spark, f"{path}/{name}")]
+
+
 def committed_attempt(spark: SparkSession, path: str) -> str | None:
     """The first committed ``attempt=`` folder under ``path``, or None."""
-    for name in list_children(spark, path):
-        if name.startswith("attempt=") and is_committed(spark, f"{path}/{name}"):
-            return f"{path}/{name}"
-    return None
+    return next(iter(committed_attempts(spark, path)), None)
 
 
 def write_once(spark: SparkSession, path: str, write) -> str:
@@ -67,6 +75,6 @@ def write_once(spark: SparkSession, path: str, write) -> str:
     done = committed_attempt(spark, path)
     if done:
         return done
-    target = f"{path}/attempt={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    target = new_attempt(path)
     write(target)
     return target
