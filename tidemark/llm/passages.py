@@ -10,7 +10,7 @@ There, prefix polynomial hashes give the hash of the passage at each start by on
 passages are sorted by it, equal ones become neighbours, and each is checked byte by byte against
 the one from the smallest document before it counts.
 
-Anchors and surroundings travel as packed arrays. What repeats within one batch is settled there
+Anchors and surroundings travel as packed, compressed arrays. What repeats within one batch is settled there
 and sent on once, so a passage or text that a third of the corpus shares reaches a task once per
 batch instead of once per document.
 """
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +30,12 @@ from pyspark.sql import types as T
 LENGTH, GRAM = 50, 20
 STARTS = LENGTH - GRAM + 1  # passages that hold a given gram
 AROUND = LENGTH + STARTS - 1  # bytes from the start of the first to the end of the last of them
+_KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # enough to narrow the search, and a quarter less to send
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ANCHOR = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("known", "?")])
-_PLACE = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("first", "u1"), ("end", "u1"),
+_PLACE = np.dtype([("doc", "<i8"), ("at", "<i4"), ("first", "u1"), ("end", "u1"),
                    ("text", f"V{AROUND}")])
+_SPAN = np.dtype([("start", "<i4"), ("stop", "<i4")])
 _STRETCH = 1 << 21
 _NO_ID = np.iinfo(np.int64).max
 
@@ -93,6 +96,30 @@ def _bytes(texts: pd.Series) -> list[bytes]:
     return [(t or "").encode("utf-8", "surrogatepass") for t in texts]
 
 
+def _pack(rows: np.ndarray) -> bytes:
+    """Compressed rows, numbers byte by byte in columns, which compresses better, and texts as they are."""
+    data = rows.view(np.uint8).reshape(len(rows), -1)
+    numbers = rows.dtype.itemsize - (AROUND if rows.dtype == _PLACE else 0)
+    return zstandard.compress(data[:, :numbers].T.tobytes() + data[:, numbers:].tobytes(), 1)
+
+
+def _unpack(packed: bytes, kind: np.dtype) -> np.ndarray:
+    data = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    numbers, n = kind.itemsize - (AROUND if kind == _PLACE else 0), len(data) // kind.itemsize
+    rows = np.empty((n, kind.itemsize), np.uint8)
+    rows[:, :numbers] = data[:n * numbers].reshape(numbers, n).T
+    rows[:, numbers:] = data[n * numbers:].reshape(n, -1)
+    return rows.view(kind).ravel()
+
+
+def _by_document(doc: np.ndarray, values: np.ndarray) -> pd.DataFrame:
+    """``values`` packed into one binary value for each document."""
+    order = np.argsort(doc, kind="stable")
+    doc, values = doc[order], values[order]
+    cuts = np.append(np.flatnonzero(np.diff(_runs(doc), prepend=-1)), len(doc)) if len(doc) else np.zeros(1, int)
+    return pd.DataFrame({"id": doc[cuts[:-1]], "found": [values[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]})
+
+
 def _dealt(rows: np.ndarray, by: np.ndarray, parts: int) -> pd.DataFrame:
     """``rows`` packed into one binary value for each part."""
     part = (by % np.uint64(parts)).astype(np.int64)
@@ -100,7 +127,7 @@ def _dealt(rows: np.ndarray, by: np.ndarray, parts: int) -> pd.DataFrame:
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
     full = np.flatnonzero(np.diff(cuts))
     return pd.DataFrame({"part": full.astype(np.int32),
-                         "data": [rows[order[cuts[i]:cuts[i + 1]]].tobytes() for i in full]})
+                         "data": [_pack(rows[order[cuts[i]:cuts[i + 1]]]) for i in full]})
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -120,7 +147,7 @@ def _find_anchors(parts: int):
                 doc = np.searchsorted(ends, at, "right")
                 inside = at + GRAM <= ends[doc]
                 rows = np.zeros(int(inside.sum()), _ANCHOR)
-                rows["hash"], rows["doc"] = hashes[inside], ids[first:last][doc[inside]]
+                rows["hash"], rows["doc"] = hashes[inside] & _KEPT_BITS, ids[first:last][doc[inside]]
                 rows["at"] = (at - np.concatenate([[0], ends])[doc])[inside]
                 found.append(rows)
             rows = np.concatenate(found) if found else np.zeros(0, _ANCHOR)
@@ -133,22 +160,19 @@ def _find_anchors(parts: int):
             # one row of a gram known to repeat goes where other batches send theirs, the rest anywhere
             alone = np.zeros(len(rows), bool)
             alone[start] = True
-            yield _dealt(rows, np.where(alone | ~rows["known"], rows["hash"] >> np.uint64(8), rows["doc"].astype(np.uint64)), parts)
+            yield _dealt(rows, np.where(alone | ~rows["known"], rows["hash"] >> np.uint64(16), rows["doc"].astype(np.uint64)), parts)
     return run
 
 
 def _repeated_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = np.concatenate([np.frombuffer(d, _ANCHOR) for b in batches for d in b["data"]] or [np.zeros(0, _ANCHOR)])
+    rows = np.concatenate([_unpack(d, _ANCHOR) for b in batches for d in b["data"]] or [np.zeros(0, _ANCHOR)])
     rows = rows[np.lexsort((rows["doc"], rows["hash"]))]
     if len(rows):
         group = _runs(rows["hash"])
         start = np.flatnonzero(np.diff(group, prepend=-1))
         end = np.append(start[1:], len(rows)) - 1
         rows = rows[rows["known"] | (rows["doc"][start] != rows["doc"][end])[group]]
-        rows = rows[np.argsort(rows["doc"], kind="stable")]
-    cuts = np.flatnonzero(np.diff(rows["doc"], prepend=-1, append=-1)) if len(rows) else np.zeros(1, int)
-    yield pd.DataFrame({"id": rows["doc"][cuts[:-1]], "places": [
-        rows["at"][i:j].tobytes() for i, j in zip(cuts, cuts[1:])]})
+    yield _by_document(rows["doc"], rows["at"])
 
 
 def _surroundings(parts: int):
@@ -158,7 +182,7 @@ def _surroundings(parts: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for doc, text, places in zip(b["id"].to_numpy(np.int64), _bytes(b["text"]), b["places"]):
+            for doc, text, places in zip(b["id"].to_numpy(np.int64), _bytes(b["text"]), b["found"]):
                 at = np.unique(np.frombuffer(b"".join(places), "<i4"))
                 padded = np.frombuffer(edge + text + edge, np.uint8)
                 at = at[at + GRAM <= len(text)]
@@ -168,33 +192,43 @@ def _surroundings(parts: int):
                 rows["doc"], rows["at"] = doc, at
                 rows["first"] = np.maximum(0, STARTS - 1 - at)
                 rows["end"] = np.minimum(AROUND, len(text) - at + STARTS - 1)
-                rows["hash"] = _prefix_hashes(around[:, STARTS - 1:STARTS - 1 + GRAM])[:, -1]
                 out.append(rows)
             rows = np.concatenate(out) if out else np.zeros(0, _PLACE)
-            yield _dealt(rows, (rows["hash"] * _BASE) >> np.uint64(20), parts)
+            anchor = _anchor_hashes(rows)
+            order = np.argsort(anchor)  # equal surroundings side by side compress to almost nothing
+            yield _dealt(rows[order], (anchor[order] * _BASE) >> np.uint64(20), parts)
     return run
 
 
-def _prefix_hashes(rows: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(rows), rows.shape[1] + 1), np.uint64)
-    for i in range(rows.shape[1]):
-        out[:, i + 1] = out[:, i] * _BASE + rows[:, i] + np.uint64(1)
+def _prefix_hashes(columns: np.ndarray) -> np.ndarray:
+    """Hash of the first 0, 1, 2, ... bytes of each text; texts stand in columns."""
+    out = np.zeros((len(columns) + 1, columns.shape[1]), np.uint64)
+    for i, column in enumerate(columns):
+        out[i + 1] = out[i] * _BASE + column + np.uint64(1)
     return out
 
 
+def _texts(rows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(rows["text"]).view(np.uint8).reshape(len(rows), AROUND)
+
+
+def _anchor_hashes(rows: np.ndarray) -> np.ndarray:
+    return _prefix_hashes(np.ascontiguousarray(_texts(rows)[:, STARTS - 1:STARTS - 1 + GRAM].T))[-1]
+
+
 def _covered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Removed spans (doc, start, end) among surroundings sorted by anchor."""
-    text = rows["text"].copy().view(np.uint8).reshape(len(rows), AROUND)
-    prefix, group = _prefix_hashes(text), _runs(rows["hash"])
+    """Removed spans (doc, start, end) among surroundings sorted by document."""
+    text = _texts(rows)
+    prefix = _prefix_hashes(np.ascontiguousarray(text.T))
     hit = np.zeros((len(rows), STARTS + 1), bool)
     for s in range(STARTS):
         inside = np.flatnonzero((rows["first"] <= s) & (rows["end"] >= s + LENGTH))
         if not len(inside):
             continue
-        whole = prefix[inside, s + LENGTH] - prefix[inside, s] * _power(LENGTH)
-        by = np.lexsort((rows["doc"][inside], whole, group[inside]))
-        order, whole = inside[by], whole[by]
-        same = _runs(group[order], whole)
+        whole = (prefix[s + LENGTH] - prefix[s] * _power(LENGTH))[inside]
+        by = np.argsort(whole, kind="stable")  # the smallest document of equal passages stays first
+        order = inside[by]
+        same = _runs(whole[by])
         first = order[np.flatnonzero(np.diff(same, prepend=-1))][same]
         later = rows["doc"][order] > rows["doc"][first]
         mine, source = order[later], first[later]
@@ -208,14 +242,17 @@ def _covered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = np.concatenate([np.frombuffer(d, _PLACE) for b in batches for d in b["data"]] or [np.zeros(0, _PLACE)])
-    rows = rows[np.argsort(rows["hash"], kind="stable")]
-    group = _runs(rows["hash"]) if len(rows) else np.zeros(0, int)
-    at = 0
+    rows = np.concatenate([_unpack(d, _PLACE) for b in batches for d in b["data"]] or [np.zeros(0, _PLACE)])
+    anchor = _anchor_hashes(rows)
+    order = np.argsort(anchor)
+    rows, group, at = rows[order], _runs(anchor[order]), 0
     while at < len(rows):  # whole anchors, about 20,000 surroundings at a time
         end = int(np.searchsorted(group, group[min(at + 20_000, len(rows)) - 1], "right"))
-        doc, start, stop = _covered(rows[at:end])
-        yield pd.DataFrame({"id": doc, "start": start, "stop": stop})
+        part = rows[at:end]
+        doc, start, stop = _covered(part[np.argsort(part["doc"], kind="stable")])
+        spans = np.zeros(len(doc), _SPAN)
+        spans["start"], spans["stop"] = start, stop
+        yield _by_document(doc, spans)
         at = end
 
 
@@ -240,11 +277,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     packed = "part int, data binary"
     found = texts.mapInPandas(_find_anchors(parts), packed).repartitionById(parts, "part")
-    places = found.mapInPandas(_repeated_anchors, "id long, places binary").groupBy("id").agg(
-        F.collect_list("places").alias("places"))
+    places = found.mapInPandas(_repeated_anchors, "id long, found binary").groupBy("id").agg(
+        F.collect_list("found").alias("found"))
     around = texts.join(places, "id").mapInPandas(_surroundings(parts), packed).repartitionById(parts, "part")
-    spans = around.mapInPandas(_repeated_spans, "id long, start long, stop long").groupBy("id").agg(
-        F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = around.mapInPandas(_repeated_spans, "id long, found binary").groupBy("id").agg(
+        F.collect_list("found").alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -252,8 +289,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
             for doc, text, spans in zip(b["id"].to_numpy(np.int64), _bytes(b["text"]), b["spans"]):
                 removed, kept, last = [], [], 0
                 if spans is not None and len(spans):
-                    at = np.array([(s["start"], s["stop"]) for s in spans])
-                    removed = spans_of(at[:, 0], at[:, 1], len(text))
+                    at = np.frombuffer(b"".join(spans), _SPAN)
+                    removed = spans_of(at["start"], at["stop"], len(text))
                 for start, stop in removed:
                     kept.append(text[last:start])
                     last = stop
