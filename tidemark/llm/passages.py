@@ -35,7 +35,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ANCHOR = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("known", "?")])
 _PLACE = np.dtype([("doc", "<i8"), ("at", "<i4"), ("first", "u1"), ("end", "u1"),
                    ("text", f"V{AROUND}")])
-_SPAN = np.dtype([("start", "<i4"), ("stop", "<i4")])
+_POINT = np.dtype([("doc", "<i8"), ("at", "<i4")])
+_SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 _STRETCH = 1 << 21
 _NO_ID = np.iinfo(np.int64).max
 
@@ -112,12 +113,19 @@ def _unpack(packed: bytes, kind: np.dtype) -> np.ndarray:
     return rows.view(kind).ravel()
 
 
-def _by_document(doc: np.ndarray, values: np.ndarray) -> pd.DataFrame:
-    """``values`` packed into one binary value for each document."""
-    order = np.argsort(doc, kind="stable")
-    doc, values = doc[order], values[order]
-    cuts = np.append(np.flatnonzero(np.diff(_runs(doc), prepend=-1)), len(doc)) if len(doc) else np.zeros(1, int)
-    return pd.DataFrame({"id": doc[cuts[:-1]], "found": [values[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]})
+def _to_documents(rows: np.ndarray, parts: int) -> pd.DataFrame:
+    """``rows`` dealt so that those of one document meet in one part."""
+    return _dealt(rows[np.argsort(rows["doc"], kind="stable")], (np.sort(rows["doc"]).astype(np.uint64) * _BASE) >> np.uint64(20), parts)
+
+
+def _by_document(kind: np.dtype):
+    """One row for each document, with all its values packed together."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = np.concatenate([_unpack(d, kind) for b in batches for d in b["data"]] or [np.zeros(0, kind)])
+        rows = rows[np.argsort(rows["doc"], kind="stable")]
+        cuts = np.append(np.flatnonzero(np.diff(_runs(rows["doc"]), prepend=-1)), len(rows)) if len(rows) else np.zeros(1, int)
+        yield pd.DataFrame({"id": rows["doc"][cuts[:-1]], "found": [rows[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]})
+    return run
 
 
 def _dealt(rows: np.ndarray, by: np.ndarray, parts: int) -> pd.DataFrame:
@@ -164,15 +172,20 @@ def _find_anchors(parts: int):
     return run
 
 
-def _repeated_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = np.concatenate([_unpack(d, _ANCHOR) for b in batches for d in b["data"]] or [np.zeros(0, _ANCHOR)])
-    rows = rows[np.lexsort((rows["doc"], rows["hash"]))]
-    if len(rows):
-        group = _runs(rows["hash"])
-        start = np.flatnonzero(np.diff(group, prepend=-1))
-        end = np.append(start[1:], len(rows)) - 1
-        rows = rows[rows["known"] | (rows["doc"][start] != rows["doc"][end])[group]]
-    yield _by_document(rows["doc"], rows["at"])
+def _repeated_anchors(parts: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = np.concatenate([_unpack(d, _ANCHOR) for b in batches for d in b["data"]] or [np.zeros(0, _ANCHOR)])
+        rows = rows[np.lexsort((rows["doc"], rows["hash"]))]
+        points = np.zeros(0, _POINT)
+        if len(rows):
+            group = _runs(rows["hash"])
+            start = np.flatnonzero(np.diff(group, prepend=-1))
+            end = np.append(start[1:], len(rows)) - 1
+            rows = rows[rows["known"] | (rows["doc"][start] != rows["doc"][end])[group]]
+            points = np.zeros(len(rows), _POINT)
+            points["doc"], points["at"] = rows["doc"], rows["at"]
+        yield _to_documents(points, parts)
+    return run
 
 
 def _surroundings(parts: int):
@@ -183,7 +196,7 @@ def _surroundings(parts: int):
         for b in batches:
             out = []
             for doc, text, places in zip(b["id"].to_numpy(np.int64), _bytes(b["text"]), b["found"]):
-                at = np.unique(np.frombuffer(b"".join(places), "<i4"))
+                at = np.unique(np.frombuffer(places, _POINT)["at"])
                 padded = np.frombuffer(edge + text + edge, np.uint8)
                 at = at[at + GRAM <= len(text)]
                 rows = np.zeros(len(at), _PLACE)
@@ -241,19 +254,22 @@ def _covered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows["doc"][row], at + start, at + end - 1 + LENGTH
 
 
-def _repeated_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = np.concatenate([_unpack(d, _PLACE) for b in batches for d in b["data"]] or [np.zeros(0, _PLACE)])
-    anchor = _anchor_hashes(rows)
-    order = np.argsort(anchor)
-    rows, group, at = rows[order], _runs(anchor[order]), 0
-    while at < len(rows):  # whole anchors, about 20,000 surroundings at a time
-        end = int(np.searchsorted(group, group[min(at + 20_000, len(rows)) - 1], "right"))
-        part = rows[at:end]
-        doc, start, stop = _covered(part[np.argsort(part["doc"], kind="stable")])
-        spans = np.zeros(len(doc), _SPAN)
-        spans["start"], spans["stop"] = start, stop
-        yield _by_document(doc, spans)
-        at = end
+def _repeated_spans(parts: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = np.concatenate([_unpack(d, _PLACE) for b in batches for d in b["data"]] or [np.zeros(0, _PLACE)])
+        anchor = _anchor_hashes(rows)
+        order = np.argsort(anchor)
+        rows, group, at, found = rows[order], _runs(anchor[order]), 0, [np.zeros(0, _SPAN)]
+        while at < len(rows):  # whole anchors, about 20,000 surroundings at a time
+            end = int(np.searchsorted(group, group[min(at + 20_000, len(rows)) - 1], "right"))
+            part = rows[at:end]
+            doc, start, stop = _covered(part[np.argsort(part["doc"], kind="stable")])
+            spans = np.zeros(len(doc), _SPAN)
+            spans["doc"], spans["start"], spans["stop"] = doc, start, stop
+            found.append(spans)
+            at = end
+        yield _to_documents(np.concatenate(found), parts)
+    return run
 
 
 def spans_of(starts: np.ndarray, stops: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -277,19 +293,20 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     packed = "part int, data binary"
     found = texts.mapInPandas(_find_anchors(parts), packed).repartitionById(parts, "part")
-    places = found.mapInPandas(_repeated_anchors, "id long, found binary").groupBy("id").agg(
-        F.collect_list("found").alias("found"))
+    one_row = "id long, found binary"
+    places = found.mapInPandas(_repeated_anchors(parts), packed).repartitionById(parts, "part").mapInPandas(
+        _by_document(_POINT), one_row)
     around = texts.join(places, "id").mapInPandas(_surroundings(parts), packed).repartitionById(parts, "part")
-    spans = around.mapInPandas(_repeated_spans, "id long, found binary").groupBy("id").agg(
-        F.collect_list("found").alias("spans"))
+    spans = around.mapInPandas(_repeated_spans(parts), packed).repartitionById(parts, "part").mapInPandas(
+        _by_document(_SPAN), one_row)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for doc, text, spans in zip(b["id"].to_numpy(np.int64), _bytes(b["text"]), b["spans"]):
+            for doc, text, spans in zip(b["id"].to_numpy(np.int64), _bytes(b["text"]), b["found"]):
                 removed, kept, last = [], [], 0
-                if spans is not None and len(spans):
-                    at = np.frombuffer(b"".join(spans), _SPAN)
+                if spans is not None:
+                    at = np.frombuffer(spans, _SPAN)
                     removed = spans_of(at["start"], at["stop"], len(text))
                 for start, stop in removed:
                     kept.append(text[last:start])
