@@ -89,3 +89,15 @@ def test_refresh_replaces_only_the_symbols_present(spark, scratch):
     refresh_by_symbol(spark, table([("A", 1), ("A", 2), ("B", 3)]), f"{scratch}/t")
     got = refresh_by_symbol(spark, table([("A", 9), ("C", 4)]), f"{scratch}/t")
     assert sorted(map(tuple, got.collect())) == [("A", 9), ("B", 3), ("C", 4)]
+
+
+def test_uplift_by_outcome_by_hand(spark):
+    from tidemark.operators.compare import uplift_by_outcome
+
+    uplift = spark.createDataFrame([("A", 0.5, 0.1), ("B", 0.7, 0.3), ("C", 0.6, 1e-14), ("D", 0.4, None)],
+                                   "symbol string, baseline_accuracy double, improvement double")
+    returns = spark.createDataFrame([("A", None), ("A", 1.0), ("A", 3.0), ("B", None)], "symbol string, log_return double")
+    news = spark.createDataFrame([("A",), ("A",), ("A",)], "symbol string")
+    got = {r.outcome: tuple(round(v, 9) if v is not None else None for v in r[1:])
+           for r in uplift_by_outcome(uplift, returns, news).collect()}
+    assert got == {"improved": (2, 0.2, 0.6, round(2**0.5, 9), 0.5), "unchanged": (1, 0.0, 0.6, None, None)}

@@ -275,3 +275,20 @@ def metric_matrix(comparison: DataFrame) -> DataFrame:
 def distinct_sectors(comparison: DataFrame) -> DataFrame:
     return comparison.filter(F.col("sector").isNotNull()).groupBy("sector").agg(
         F.count(F.lit(1)).alias("symbols"))
+
+
+def uplift_by_outcome(uplift: DataFrame, returns: DataFrame, articles: DataFrame) -> DataFrame:
+    """Mean accuracy, volatility and news coverage of symbols that gained, lost or did not change.
+
+    ``returns`` has one row per clean bar with its ``log_return``, ``articles`` one row per clean
+    article. Each symbol counts once; one without a value is left out of that mean only.
+    """
+    bars = returns.groupBy("symbol").agg(F.count(F.lit(1)).alias("_bars"), F.stddev_samp("log_return").alias("_volatility"))
+    news = articles.groupBy("symbol").agg(F.count(F.lit(1)).alias("_articles"))
+    change = round12("improvement")
+    outcome = F.when(change > 0, "improved").when(change < 0, "degraded").otherwise("unchanged")
+    rows = uplift.filter(F.col("improvement").isNotNull()).join(bars, "symbol", "left").join(news, "symbol", "left")
+    return rows.groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("symbols"), F.avg("improvement").alias("mean_improvement"),
+        F.avg("baseline_accuracy").alias("mean_baseline_accuracy"), F.avg("_volatility").alias("mean_volatility"),
+        F.avg(F.coalesce("_articles", F.lit(0)) / F.col("_bars")).alias("mean_articles_per_bar"))

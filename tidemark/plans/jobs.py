@@ -236,6 +236,12 @@ def sentiment_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return cmp.sentiment_uplift(pipe.results(spark, folder))
 
 
+def uplift_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kinds of symbols gain from sentiment: those improved, degraded and unchanged, side by side."""
+    return cmp.uplift_by_outcome(sentiment_uplift(spark, folder), returns_features(spark, folder),
+                                 pipe.clean_articles(spark, folder))
+
+
 def uplift_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cmp.uplift_summary(pipe.results(spark, folder))
 
@@ -424,11 +430,10 @@ def export_news_csv(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def export_candles_csv(spark: SparkSession, folder: str, out: str | None = None,
-                       table: str = "daily_bars") -> DataFrame:
-    """Copy a columnar per-symbol candle feed to CSV per symbol and report rows per symbol.
+                       table: str = "candles") -> DataFrame:
+    """Copy the intraday candle feed to CSV per symbol and report rows per symbol.
 
-    The candle feed available here is the daily bar table; any table with a ``symbol`` column
-    in the folder can be named instead.
+    Any other table with a ``symbol`` column in the folder can be named instead.
     """
     root = _out(spark, out, "export_candles_csv")
     counts = csv_export.export_by_symbol(tables.read_table(spark, folder, table), f"{root}/candles")

@@ -33,6 +33,17 @@ NEWS_ARTICLES = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+CANDLES = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("candle_start", T.TimestampNTZType()),
+    T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.LongType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
 ARTICLE_SCORES = T.StructType([
     T.StructField("article_id", T.LongType()),
     T.StructField("model", T.StringType()),
@@ -76,6 +87,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "daily_bars": DAILY_BARS,
     "news_articles": NEWS_ARTICLES,
     "article_scores": ARTICLE_SCORES,
+    "candles": CANDLES,
     "listings": LISTINGS,
     "forecasts": FORECASTS,
     "training_log": TRAINING_LOG,
