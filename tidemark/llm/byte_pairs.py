@@ -33,6 +33,7 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern)
         self.token = dict(zip(ranks.values(), ranks))
+        self.decimal = {i: str(i) for i in self.token}
         self.rank = {t.decode("latin-1"): r for t, r in ranks.items()}
         self.longest = ahocorasick.Automaton()
         for text in self.rank:
@@ -52,33 +53,35 @@ class BytePairs:
         return b"".join(map(self.token.__getitem__, ids))
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        text = piece.encode("utf-8", "surrogatepass").decode("latin-1")
+        text = piece if piece.isascii() else piece.encode("utf-8", "surrogatepass").decode("latin-1")
         if text in self.rank:
             return (self.rank[text],)
         found = [t for _, t in self.longest.iter_long(text)]
-        if not all(map(self.fits.__getitem__, zip(found, found[1:]))):
-            found = self._backtrack(text)
-        return tuple(map(self.rank.__getitem__, found))
-
-    def _backtrack(self, text: str) -> list[str]:
-        shorter, fits, longest = self.shorter, self.fits, self.longest
-        found, dead = [""], set()  # the empty token stands for the start of the text
-        at, end = 0, len(text)
-        token = next(longest.iter_long(text))[1]
+        for i, pair in enumerate(zip(found, found[1:]), 1):
+            if not self.fits[pair]:
+                found = self._backtrack(text, found[:i], found[i])
+                break
+        return tuple([self.rank[t] for t in found])
+
+    def _backtrack(self, text: str, found: list[str], token: str) -> list[str]:
+        """Tokens of ``text``, of which ``found`` are compatible and ``token`` is the next to try."""
+        shorter, fits, longest = self.shorter, self.fits, self.longest.iter_long
+        found, dead = ["", *found], set()  # the empty token stands for the start of the text
+        last, at, end = found[-1], sum(map(len, found)), len(text)
         while True:
-            while token and (at + len(token) in dead or not fits[found[-1], token]):
+            while token and (not fits[last, token] or at + len(token) in dead):
                 token = shorter[token]
             if token:
                 found.append(token)
-                at += len(token)
+                last, at = token, at + len(token)
                 if at == end:
                     return found[1:]
-                token = next(longest.iter_long(text, at))[1]
+                token = next(longest(text, at))[1]
             else:
                 dead.add(at)
-                token = found.pop()
-                at -= len(token)
-                token = shorter[token]
+                at -= len(last)
+                token = shorter[found.pop()]
+                last = found[-1]
 
     def _longest_prefix(self, text: str) -> str:
         while text and text not in self.rank:
@@ -152,7 +155,7 @@ def round_trips(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: s
             out = []
             for text in b["text"]:
                 ids = coder.encode(text)
-                out.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                out.append((len(ids), hashlib.sha256(",".join(map(coder.decimal.__getitem__, ids)).encode()).hexdigest(),
                             hashlib.sha256(coder.decode(ids)).hexdigest()))
             yield pd.concat([b[["doc_id"]].reset_index(drop=True), pd.DataFrame(
                 out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])], axis=1)
