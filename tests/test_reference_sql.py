@@ -11,7 +11,7 @@ from tests.helpers import rows, spark_rows
 from tidemark.plans import jobs
 from tidemark.sql import reference_sql
 
-RAW = ["daily_bars", "news_articles", "article_scores", "listings", "forecasts", "training_log"]
+RAW = ["daily_bars", "news_articles", "article_scores", "listings", "forecasts", "training_log", "candles"]
 
 CASES = {
     "ingest_daily_bars": "clean_bars",
@@ -57,10 +57,13 @@ CASES = {
     "merge_summary": "merged_summary",
     "news_days": "news_day_rows",
     "mean_diff_interval": "gain_interval",
+    "candle_bar_reconciliation": "candle_checks",
+    "news_price_reaction": "price_reactions",
 }
 
-# equal up to the last bits of transcendental functions (logarithms, long recurrences)
+# equal up to the last bits of transcendental functions (logarithms, long recurrences and products)
 CLOSE_CASES = {
+    "backtest_forecasts": "forecast_portfolio",
     "volume_features": "volume_stats",
     "ema_series": "close_ema",
     "trend_features": "band_stats",        # the columns without exponential averages
@@ -101,9 +104,9 @@ def test_job_close_to_reference_sql(spark, job, dataset):
     want = con.execute(reference_sql(CLOSE_CASES[job])).df()
     got = got[[c for c in got.columns if c in want.columns]]
     want = want[list(got.columns)]
-    key = ["symbol", "trade_date"]
-    got["trade_date"] = pd.to_datetime(got["trade_date"])
-    want["trade_date"] = pd.to_datetime(want["trade_date"])
+    key = list(got.columns[:2])
+    got[key[1]] = pd.to_datetime(got[key[1]])
+    want[key[1]] = pd.to_datetime(want[key[1]])
     m = got.merge(want, on=key, suffixes=("", "_sql"), how="outer", indicator=True)
     assert (m["_merge"] == "both").all()
     for c in got.columns:

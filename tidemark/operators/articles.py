@@ -135,15 +135,15 @@ def polarity(label: Column, confidence: Column) -> Column:
     )
 
 
-def scored_news(clean: DataFrame, scores: DataFrame) -> DataFrame:
-    """Non-blank clean articles with their latest score and signed polarity.
+def scored_news(clean: DataFrame, scores: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Non-blank clean articles with their latest score, signed polarity and the ``extra`` columns.
 
     A failed latest score (NULL label or confidence) leaves the article unscored; an older
     score does not stand in.
     """
     latest = latest_scores(scores).select("article_id", "label", "confidence")
     ok = latest.filter(F.col("label").isNotNull() & present("confidence"))
-    arts = clean.filter(~F.col("is_blank")).select("article_id", "symbol", "day", "full_text")
+    arts = clean.filter(~F.col("is_blank")).select("article_id", "symbol", "day", "full_text", *extra)
     joined = arts.join(ok, "article_id", "left")
     return joined.withColumn("polarity", polarity(F.col("label"), F.col("confidence"))).select(
-        "article_id", "symbol", "day", "full_text", "label", "confidence", "polarity")
+        "article_id", "symbol", "day", "full_text", "label", "confidence", "polarity", *extra)

@@ -199,11 +199,14 @@ def top_uplift_symbols(comparison: DataFrame, k: int = 5) -> DataFrame:
 
 
 def metric_box_stats(results: DataFrame) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers, outlier count and mean per variant and metric."""
+    """Quartiles, 1.5 IQR whiskers, outlier count and mean per variant and metric.
+
+    ``results`` is read several times. What is broadcast has one row per variant and metric.
+    """
     long = long_metrics(results).filter(F.col("value").isNotNull() & ~F.isnan("value"))
     q = exact_quantiles(long, ["variant", "metric"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = long.join(q, ["variant", "metric"])
+    j = long.join(F.broadcast(q), ["variant", "metric"])
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     g = j.groupBy("variant", "metric", "n", "q1", "median", "q3", "iqr").agg(
@@ -211,7 +214,7 @@ def metric_box_stats(results: DataFrame) -> DataFrame:
         F.max(F.when(F.col("value") <= hi_fence, F.col("value"))).alias("whisker_high"),
         F.avg("value").alias("mean"),
     )
-    j2 = long.join(g.select("variant", "metric", "whisker_low", "whisker_high"), ["variant", "metric"])
+    j2 = long.join(F.broadcast(g.select("variant", "metric", "whisker_low", "whisker_high")), ["variant", "metric"])
     out = j2.groupBy("variant", "metric").agg(
         F.count_if((F.col("value") < F.col("whisker_low")) | (F.col("value") > F.col("whisker_high"))).alias("outliers"))
     return g.join(out, ["variant", "metric"]).select(
@@ -220,7 +223,10 @@ def metric_box_stats(results: DataFrame) -> DataFrame:
 
 
 def metric_density(results: DataFrame, points: int = 100) -> DataFrame:
-    """Gaussian kernel density per variant and metric on an even grid (Scott's bandwidth)."""
+    """Gaussian kernel density per variant and metric on an even grid (Scott's bandwidth).
+
+    The broadcast grid has ``points`` rows per variant and metric.
+    """
     long = long_metrics(results).filter(F.col("value").isNotNull() & ~F.isnan("value"))
     st = long.groupBy("variant", "metric").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
@@ -230,7 +236,7 @@ def metric_density(results: DataFrame, points: int = 100) -> DataFrame:
     grid = st.select("variant", "metric", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
                      "lo", "hi")
     grid = grid.withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1))
-    j = long.join(grid, ["variant", "metric"])
+    j = long.join(F.broadcast(grid), ["variant", "metric"])
     z = (F.col("x") - F.col("value")) / F.col("h")
     kern = F.exp(-z * z / 2) / (F.col("h") * math.sqrt(2 * math.pi))
     return j.groupBy("variant", "metric", "point", "x").agg((F.sum(kern) / F.first("n")).alias("density")).select(

@@ -149,12 +149,16 @@ def quarantine_summary(raw_bars: DataFrame, raw_articles: DataFrame) -> DataFram
             .unionByName(a.select(F.lit("news_articles").alias("table_name"), "reason", "keys")))
 
 
-def approx_daily_article_counts(raw_articles: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per symbol and publication day: exact delivered rows and an HLL++ distinct-article estimate."""
+def approx_daily_article_counts(raw_articles: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """Per symbol and publication day: exact delivered rows and a sketched count of distinct articles.
+
+    The sketch lists its values while they are few, so small groups stay small; beyond that its
+    standard error is about ``1 / 2 ** (log_buckets / 2)``.
+    """
     df = raw_articles.filter(F.col("published_at").isNotNull()).withColumn("day", F.to_date("published_at"))
     return df.groupBy("symbol", "day").agg(
         F.count(F.lit(1)).alias("exact_rows"),
-        F.approx_count_distinct("article_id", rsd).alias("articles_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("article_id", log_buckets)).alias("articles_approx"),
     )
 
 

@@ -18,6 +18,7 @@ from tidemark.operators import compare as cmp
 from tidemark.operators import dataset as ds
 from tidemark.operators import evaluation as ev
 from tidemark.operators import indicators as ind
+from tidemark.operators import market
 from tidemark.operators import models as mdl
 from tidemark.operators import profile as prof
 from tidemark.operators import report as rep
@@ -25,7 +26,7 @@ from tidemark.operators import scoring
 from tidemark.operators import sentiment as sen
 from tidemark.operators import significance as sig
 from tidemark.plans import pipeline as pipe
-from tidemark.session import materialize, run_dir
+from tidemark.session import materialize, run_dir, store
 from tidemark.sources import csv_export, tables
 from tidemark.sources.curated import refresh_by_symbol, write_csv_report, write_table
 
@@ -277,11 +278,11 @@ def top_uplift_symbols(spark: SparkSession, folder: str, k: int = 5) -> DataFram
 
 
 def metric_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return cmp.metric_box_stats(pipe.results(spark, folder))
+    return cmp.metric_box_stats(store(spark, pipe.results(spark, folder), "results"))
 
 
 def metric_density(spark: SparkSession, folder: str) -> DataFrame:
-    return cmp.metric_density(pipe.results(spark, folder))
+    return cmp.metric_density(store(spark, pipe.results(spark, folder), "results"))
 
 
 def diff_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,3 +473,23 @@ def insights(spark: SparkSession, folder: str, generated_at=None) -> DataFrame:
 
 def sentiment_direction_link(spark: SparkSession, folder: str) -> DataFrame:
     return prof.sentiment_direction_link(pipe.merged(spark, folder))
+
+
+# ---- intraday prices and trading --------------------------------------------------------------
+
+def candle_bar_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the daily bars and the intraday candles of a symbol disagree, or one of them is missing."""
+    return market.candle_bar_reconciliation(market.clean_candles(tables.read_table(spark, folder, "candles")),
+                                            pipe.clean_bars(spark, folder))
+
+
+def news_price_reaction(spark: SparkSession, folder: str, horizon: int = 60) -> DataFrame:
+    """Price change in the ``horizon`` minutes after each scored article, to test the labels by the market."""
+    scored = art.scored_news(pipe.clean_articles(spark, folder), tables.read_article_scores(spark, folder),
+                             ("published_at",))
+    return market.news_price_reaction(scored, tables.read_table(spark, folder, "candles"), horizon)
+
+
+def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """What trading each variant's forecasts would have earned, against holding every forecast symbol."""
+    return market.backtest_forecasts(tables.read_forecasts(spark, folder), pipe.clean_bars(spark, folder))

@@ -63,6 +63,9 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "merged_summary": ("merged_summary.sql", ["clean_bars", "merged_rows"]),
     "news_day_rows": ("news_day_rows.sql", ["merged_rows"]),
     "gain_interval": ("gain_interval.sql", ["paired_metrics"]),
+    "candle_checks": ("candle_checks.sql", ["clean_bars"]),
+    "price_reactions": ("price_reactions.sql", ["clean_articles", "scored_news"]),
+    "forecast_portfolio": ("forecast_portfolio.sql", ["clean_bars"]),
 }
 
 
