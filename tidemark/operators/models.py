@@ -212,6 +212,18 @@ def predict_direction(scaled: DataFrame, ckpt: DataFrame, threshold: float = 0.5
                      (prob > threshold).cast("int").alias("pred"))
 
 
+def next_day_forecasts(samples: DataFrame, trained: DataFrame, ckpt: DataFrame) -> DataFrame:
+    """The forecast from each group's latest window, or the error that left it without a model."""
+    run = ["variant", "symbol"]
+    groups = samples.groupBy(*run).agg(F.max(F.when(F.col("split") == "test", F.col("date"))).alias("as_of"),
+                                       F.count_if(F.col("split") == "train").alias("train_windows"))
+    errors = trained.groupBy(*run).agg(F.max("error").alias("error"))
+    scores = predict_direction(samples, ckpt).select(*run, F.col("prob").alias("prob_up"), "pred")
+    df = groups.filter(F.col("as_of").isNotNull()).join(errors, run, "left").join(scores, run, "left")
+    missing = F.when(F.col("prob_up").isNull(), F.coalesce("error", F.lit("no labelled window to train on")))
+    return df.select(*run, "as_of", "train_windows", "prob_up", "pred", missing.alias("error"))
+
+
 def load_checkpoints(spark, path: str) -> DataFrame:
     """Stored checkpoints ``(variant, symbol, best_epoch, weights, bias, ...)`` written by a training job."""
     return spark.read.parquet(path)

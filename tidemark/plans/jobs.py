@@ -414,6 +414,24 @@ def run_experiment(spark: SparkSession, folder: str, out: str | None = None,
     return spark.read.schema(res.schema).parquet(f"{root}/results")
 
 
+def next_day_forecast(spark: SparkSession, folder: str, out: str | None = None,
+                      cfg: mdl.TrainConfig = mdl.TrainConfig()) -> DataFrame:
+    """Train on all history and forecast the trading day after each symbol's latest features.
+
+    Writes ``samples/``, ``training/``, ``checkpoints/`` and ``forecasts/``.
+    """
+    root = _out(spark, out, "next_day_forecast")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    samples = stored(ds.next_day_samples(materialize(spark, pipe.merged(spark, folder))), "samples")
+    trained = stored(mdl.train_direction_models(samples, cfg), "training")
+    models = stored(mdl.checkpoints(trained), "checkpoints")
+    return stored(mdl.next_day_forecasts(samples, trained, models), "forecasts")
+
+
 # ---- exports, scoring and reports -----------------------------------------------------------
 
 def export_news_csv(spark: SparkSession, folder: str, out: str | None = None,
