@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import articles as art
 from tidemark.operators import models as mdl
@@ -30,17 +33,33 @@ def test_upsert_scores_equals_full_resolution(spark, sf001, scratch):
     assert _same(got, want)
 
 
-def test_incremental_features_equal_rebuild(spark, sf001, scratch):
-    got = inc.price_features_incremental(spark, sf001, out=f"{scratch}/p").toPandas()
-    want = pipe.price_features(spark, sf001).toPandas()
+def _assert_features_equal_rebuild(spark, folder, extended):
+    got, want = extended.toPandas(), pipe.price_features(spark, folder).toPandas()
     got = got.sort_values(["symbol", "trade_date"]).reset_index(drop=True)
     want = want.sort_values(["symbol", "trade_date"]).reset_index(drop=True)
     assert len(got) == len(want)
     num = [c for c in want.columns if c not in ("symbol", "trade_date", "target")]
     assert np.allclose(got[num].to_numpy(float), want[num].to_numpy(float), rtol=1e-9, atol=1e-9)
+    assert got["symbol"].tolist() == want["symbol"].tolist() and got["trade_date"].tolist() == want["trade_date"].tolist()
     assert got["target"].fillna(-1).tolist() == want["target"].fillna(-1).tolist()
 
 
+def test_incremental_features_equal_rebuild(spark, sf001, scratch):
+    _assert_features_equal_rebuild(spark, sf001, inc.price_features_incremental(spark, sf001, out=f"{scratch}/p"))
+    again = inc.price_features_incremental(spark, sf001, dt.date(2022, 6, 1), out=f"{scratch}/p")
+    _assert_features_equal_rebuild(spark, sf001, again)
+
+
+def test_later_extensions_resume_without_old_bars(spark, sf001, scratch):
+    bars = tables.read_daily_bars(spark, sf001)
+    first, second = dt.date(2022, 1, 3), dt.date(2023, 3, 1)
+    bars.filter(F.col("trade_date") < second).write.parquet(f"{scratch}/early/daily_bars.parquet")
+    bars.filter(F.col("trade_date") >= second).write.parquet(f"{scratch}/late/daily_bars.parquet")
+    inc.price_features_incremental(spark, f"{scratch}/early", first, out=f"{scratch}/p")
+    got = inc.price_features_incremental(spark, f"{scratch}/late", second, out=f"{scratch}/p")
+    _assert_features_equal_rebuild(spark, sf001, got)
+
+
 def test_daily_refresh_is_repeatable(spark, sf0001, scratch):
     a = {r.stage: r.rows for r in inc.daily_refresh(spark, sf0001, out=f"{scratch}/r").collect()}
     b = {r.stage: r.rows for r in inc.daily_refresh(spark, sf0001, out=f"{scratch}/r").collect()}

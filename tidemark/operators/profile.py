@@ -176,9 +176,15 @@ def merge_summary(clean: DataFrame, merged: DataFrame, feature_count: int = 48)
     )
 
 
-def news_days(merged: DataFrame) -> DataFrame:
-    """Merged trading days that carry news, for inspection of the join."""
-    return merged.filter(F.col("news_article_count") > 0).select(
+def news_days(merged: DataFrame, outcome: int | None = None) -> DataFrame:
+    """Merged trading days that carry news, for inspection of the join.
+
+    ``outcome`` keeps the days followed by a rise (1) or by none (0).
+    """
+    days = merged.filter(F.col("news_article_count") > 0)
+    if outcome is not None:
+        days = days.filter(F.col("target") == outcome)
+    return days.select(
         "symbol", "trade_date", "close", "news_article_count", "avg_polarity", "momentum_3d")
 
 

@@ -44,6 +44,7 @@ def summary_report(results: DataFrame, comparison: DataFrame, generated_at) -> D
         _one(sig.sign_test(d), "sign_test"),
         _one(sig.uplift_correlation(d), "correlation"),
         _many(cmp.sector_summary(comparison), "sectors", ["sector"]),
+        _many(cmp.top_uplift_symbols(comparison, 1), "leaders", ["list", "position"]),
     ]
     doc = parts[0]
     for p in parts[1:]:
@@ -60,6 +61,11 @@ def insights(summary: DataFrame, alpha: float = 0.05) -> DataFrame:
     wlt = F.filter("win_loss_tie", lambda u: u["metric"] == "accuracy")[0]
     t = F.col("t_test")
     gain = acc["mean_diff"]
+    # sectors arrive in order of name, so the first of equal gains wins
+    best_gain = F.array_max(F.transform("sectors", lambda s: s["avg_improvement"]))
+    sector = F.get(F.filter("sectors", lambda s: s["avg_improvement"] == best_gain), F.lit(0))
+    best = F.get(F.filter("leaders", lambda s: (s["list"] == "best") & (s["acc_diff"] > 0)), F.lit(0))
+    worst = F.get(F.filter("leaders", lambda s: (s["list"] == "worst") & (s["acc_diff"] < 0)), F.lit(0))
     significant = (t["p_value"] < alpha) & (gain > 0)
     conclusion = (F.when(significant, F.lit("significant gain"))
                   .when(gain > 0, F.lit("unproven gain")).otherwise(F.lit("no gain")))
@@ -78,6 +84,11 @@ def insights(summary: DataFrame, alpha: float = 0.05) -> DataFrame:
             "Effect size d = %.4f (%s).", F.col("effect_size.d_value"), F.col("effect_size.effect"))),
         F.when(F.col("correlation.band").isNotNull(), F.format_string(
             "Gain versus baseline accuracy: r = %.4f, %s.", F.col("correlation.r_accuracy"), F.col("correlation.band"))),
+        F.when(sector.isNotNull(), F.format_string(
+            "Best sector: %s with a mean gain of %+.4f over %d symbols.", sector["sector"], sector["avg_improvement"],
+            sector["stock_count"])),
+        F.when(best.isNotNull(), F.format_string("Largest gain: %s with %+.4f.", best["symbol"], best["acc_diff"])),
+        F.when(worst.isNotNull(), F.format_string("Largest loss: %s with %+.4f.", worst["symbol"], worst["acc_diff"])),
         F.format_string("Conclusion: %s.", conclusion),
     )
     rows = summary.select(F.posexplode(F.array_compact(findings)).alias("pos", "text"),

@@ -25,7 +25,7 @@ from tidemark.functions.recurrence import ema_columns
 from tidemark.session import run_dir
 from tidemark.sources import tables
 from tidemark.sources.curated import read_by_symbol, write_by_symbol
-from tidemark.sources.snapshots import committed_attempt, committed_snapshots, write_once
+from tidemark.sources.snapshots import committed_attempt, committed_snapshots, list_children, write_once
 
 UTC = dt.timezone.utc
 DEFAULT_CUTOFF = dt.datetime(2021, 1, 1, tzinfo=UTC)
@@ -126,13 +126,49 @@ def feature_state(clean: DataFrame) -> DataFrame:
                      "_ema_26", "macd_signal")
 
 
+AVERAGES = ["ema_10", "ema_20", "_ema_12", "_ema_26", "macd_signal"]
+
+
+def resumed_averages(state: DataFrame, new_bars: DataFrame) -> DataFrame:
+    """Exponential averages of ``new_bars``, each resumed from its stored value.
+
+    The stored value is entered as a seed row in front of the new bars (``e[0] = seed`` continues
+    the recurrence exactly).
+    """
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    last = state.filter(F.col("pos") == F.col("_n") - 1)
+    seeds = last.select("symbol", F.lit(None).cast("date").alias("trade_date"), F.lit(0).alias("pos"),
+                        F.col("ema_10").alias("x10"), F.col("ema_20").alias("x20"), F.col("_ema_12").alias("x12"),
+                        F.col("_ema_26").alias("x26"), F.col("macd_signal").alias("_sig_seed"))
+    newp = new_bars.join(last.select("symbol", F.lit(1).alias("_off")), "symbol", "left")
+    newp = newp.withColumn("pos", F.row_number().over(w) - 1 + F.coalesce(F.col("_off"), F.lit(0)))
+    newp = newp.select("symbol", "trade_date", "pos", *[F.col("close").alias(x) for x in ("x10", "x20", "x12", "x26")],
+                       F.lit(None).cast("double").alias("_sig_seed"))
+    e = seeds.unionByName(newp)
+    e = ema_columns(e, [("x10", 10, "ema_10"), ("x20", 20, "ema_20"), ("x12", 12, "_ema_12"), ("x26", 26, "_ema_26")],
+                    "symbol", "pos")
+    e = e.withColumn("macd", F.coalesce(F.col("_sig_seed"), F.col("_ema_12") - F.col("_ema_26")))
+    e = ema_columns(e, [("macd", 9, "macd_signal")], "symbol", "pos")
+    return e.filter(F.col("trade_date").isNotNull()).select("symbol", "trade_date", *AVERAGES)
+
+
+def extend_state(state: DataFrame, new_bars: DataFrame) -> DataFrame:
+    """The state after ``new_bars``, made from the state before them."""
+    bars = ["symbol", "trade_date", *ind.BAR_VALUES]
+    new = new_bars.select(*bars).join(resumed_averages(state, new_bars), ["symbol", "trade_date"])
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    rows = state.select(*bars, *AVERAGES).unionByName(new).withColumn("_age", F.row_number().over(newest_first))
+    n = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
+    rows = rows.filter(F.col("_age") <= CONTEXT_ROWS).withColumn("_n", n)
+    return rows.select(*bars, (F.col("_n") - F.col("_age")).alias("pos"), "_n", *AVERAGES)
+
+
 def extend_price_features(stored: DataFrame, state: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """The feature table after appending ``new_bars`` (all after the stored history).
+    """The ``stored`` feature rows followed by those of ``new_bars`` (all after the stored history).
 
-    Rolling windows run over the stored context bars plus the new bars; each exponential
-    average resumes from its stored value, entered as a seed row in front of the new bars
-    (``e[0] = seed`` continues the recurrence exactly). The last stored row of each symbol gets
-    its label from the first new bar.
+    Rolling windows run over the stored context bars plus the new bars; exponential averages
+    resume from their stored values. The last stored row of each symbol gets its label from the
+    first new bar.
     """
     ctx = state.select("symbol", "trade_date", *ind.BAR_VALUES, F.lit(True).alias("_old"))
     new = new_bars.select("symbol", "trade_date", *ind.BAR_VALUES, F.lit(False).alias("_old"))
@@ -149,22 +185,8 @@ def extend_price_features(stored: DataFrame, state: DataFrame, new_bars: DataFra
         "sma_5": roll(F.avg, c, 5, w), "sma_10": roll(F.avg, c, 10, w), "sma_20": mid,
         "rsi_14": 100 * div(g, g + lo), "_sd20": sd,
     })
-    # exponential averages: seed row (stored last values) followed by the new bars
+    e = resumed_averages(state, new_bars).withColumn("macd", F.col("_ema_12") - F.col("_ema_26"))
     last = state.filter(F.col("pos") == F.col("_n") - 1)
-    seeds = last.select("symbol", F.lit(None).cast("date").alias("trade_date"), F.lit(0).alias("pos"),
-                        F.col("ema_10").alias("x10"), F.col("ema_20").alias("x20"), F.col("_ema_12").alias("x12"),
-                        F.col("_ema_26").alias("x26"), F.col("macd_signal").alias("_sig_seed"))
-    newp = new.join(last.select("symbol", F.lit(1).alias("_off")), "symbol", "left")
-    newp = newp.withColumn("pos", F.row_number().over(w) - 1 + F.coalesce(F.col("_off"), F.lit(0)))
-    newp = newp.select("symbol", "trade_date", "pos", *[F.col("close").alias(x) for x in ("x10", "x20", "x12", "x26")],
-                       F.lit(None).cast("double").alias("_sig_seed"))
-    e = seeds.unionByName(newp)
-    e = ema_columns(e, [("x10", 10, "ema_10"), ("x20", 20, "ema_20"), ("x12", 12, "_ema_12"), ("x26", 26, "_ema_26")],
-                    "symbol", "pos")
-    e = e.withColumn("macd", F.coalesce(F.col("_sig_seed"), F.col("_ema_12") - F.col("_ema_26")))
-    e = ema_columns(e, [("macd", 9, "macd_signal")], "symbol", "pos")
-    e = e.filter(F.col("trade_date").isNotNull()).select(
-        "symbol", "trade_date", "ema_10", "ema_20", (F.col("_ema_12") - F.col("_ema_26")).alias("macd"), "macd_signal")
     df = df.join(e, ["symbol", "trade_date"], "left")
     df = df.withColumns({
         "price_to_sma_5": div(c, F.col("sma_5")) - 1,
@@ -188,28 +210,58 @@ def extend_price_features(stored: DataFrame, state: DataFrame, new_bars: DataFra
 
 def price_features_incremental(spark: SparkSession, folder: str, cutoff: dt.date = DEFAULT_FEATURE_CUTOFF,
                                out: str | None = None) -> DataFrame:
-    """Store features and recurrence state for bars before ``cutoff``, then extend with the rest.
+    """Price features of all delivered days, extended from what ``out`` already holds.
 
-    Each step writes a committed snapshot, so repeating the run for the same cut-off, or
-    restarting a stopped one, reuses finished steps and yields the same table.
+    A step appends the days since the step before it and stores the state to resume from. The first
+    one covers the days before ``cutoff``; later runs continue from the last step that ends by
+    their own cut-off and read only newer bars. Rows whose label is still unknown are kept apart
+    (``pending=1``) and pass to the next step, so no file is rewritten. Repeating or restarting a run
+    reuses finished steps. Corrections to days already stored need a new ``out`` folder.
     """
     root = _root(spark, out, "price_features_incremental")
-    clean = bar.clean_bars(tables.read_daily_bars(spark, folder)).select("symbol", "trade_date", *ind.BAR_VALUES)
-    before = clean.filter(F.col("trade_date") < F.lit(cutoff))
-    tag = f"{cutoff:%Y%m%d}"
-    base_path = write_once(spark, f"{root}/stored/features/batch={tag}",
-                           lambda t: ind.price_features(before).write.mode("errorifexists").parquet(t))
-    state_path = write_once(spark, f"{root}/stored/state/batch={tag}",
-                            lambda t: feature_state(before).write.mode("errorifexists").parquet(t))
-
-    def extend(target):
-        stored = spark.read.parquet(base_path)
-        state = spark.read.parquet(state_path)
-        after = clean.filter(F.col("trade_date") >= F.lit(cutoff))
-        extend_price_features(stored, state, after).write.mode("errorifexists").parquet(target)
-
-    final = write_once(spark, f"{root}/extended/batch={tag}", extend)
-    return spark.read.parquet(final).select(*ind.PRICE_FEATURE_COLUMNS)
+    raw = tables.read_daily_bars(spark, folder)
+
+    def bars(start: dt.date | None, end: dt.date) -> DataFrame:
+        days = raw.filter(F.col("trade_date") < F.lit(end))
+        if start:
+            days = days.filter(F.col("trade_date") >= F.lit(start))
+        return bar.clean_bars(days).select("symbol", "trade_date", *ind.BAR_VALUES)
+
+    def step(start: dt.date | None, end: dt.date, features: DataFrame, state: DataFrame) -> None:
+        rows = features.withColumn("pending", F.col("target").isNull().cast("int"))
+        for kind, df, by in (("features", rows, ["pending"]), ("state", state, [])):
+            write_once(spark, f"{root}/{kind}/batch={end}_{start}",
+                       lambda t: df.write.mode("errorifexists").partitionBy(*by).parquet(t))
+        starts[end] = start
+
+    def stored(kind: str, end: dt.date) -> str:
+        return committed_attempt(spark, f"{root}/{kind}/batch={end}_{starts[end]}")
+
+    def feature_rows(paths: list[str]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def parts(end: dt.date, flag: str) -> list[str]:
+        path = stored("features", end)
+        return [f"{path}/{flag}"] if flag in list_children(spark, path) else []
+
+    schema = ind.price_features(bars(None, cutoff)).select(*ind.PRICE_FEATURE_COLUMNS).schema
+    steps = [b.split("_") for b in committed_snapshots(spark, f"{root}/state")]
+    starts = {dt.date.fromisoformat(e): None if s == "None" else dt.date.fromisoformat(s) for e, s in steps}
+    newest = raw.agg(F.max("trade_date")).first()[0]
+    end = max(cutoff, newest + dt.timedelta(1)) if newest else cutoff
+    if end not in starts:
+        base = max((e for e in starts if e <= cutoff), default=None)
+        if base is None:
+            base, before = cutoff, bars(None, cutoff)
+            step(None, base, ind.price_features(before).select(*ind.PRICE_FEATURE_COLUMNS), feature_state(before))
+        if base < end:
+            state, new = spark.read.parquet(stored("state", base)), bars(base, end)
+            step(base, end, extend_price_features(feature_rows(parts(base, "pending=1")), state, new), extend_state(state, new))
+    paths = parts(end, "pending=1")
+    while end in starts:
+        paths += parts(end, "pending=0")
+        end = starts[end]
+    return feature_rows(paths)
 
 
 # ---- daily refresh ------------------------------------------------------------------------------
