@@ -109,14 +109,6 @@ def win_loss_tie(results: DataFrame) -> DataFrame:
                     (F.col("equal") / pairs).alias("equal_share"))
 
 
-COMPARISON_COLUMNS = (
-    ["symbol", "sector", "train_samples", "test_samples"]
-    + [f"baseline_{SHORT[m] if m != 'precision' else m}" for m in METRICS] + ["baseline_epochs"]
-    + [f"sentiment_{SHORT[m] if m != 'precision' else m}" for m in METRICS] + ["sentiment_epochs"]
-    + [f"{SHORT[m]}_diff" for m in METRICS]
-)
-
-
 def comparison_report(results: DataFrame, listings: DataFrame) -> DataFrame:
     """Both variants side by side per symbol, with sector, sizes, metrics, epochs and differences."""
     p = paired(results)

@@ -67,17 +67,6 @@ class TrainConfig:
         return 10 if variant == "baseline" else 20
 
 
-# Settings of the two sequence-model variants this study compares (a two-layer LSTM over ten
-# daily steps with a dense head). The patience values drive early stopping here too; the
-# network itself needs torch and is not part of the default learner.
-LSTM_PRESETS = {
-    "baseline": {"inputs": 40, "hidden": 64, "layers": 2, "dropout": 0.2, "patience": 10},
-    "sentiment": {"inputs": 46, "hidden": 350, "layers": 2, "dropout": 0.1, "patience": 20},
-    "common": {"steps": 10, "batch_size": 32, "max_epochs": 50, "learning_rate": 0.001,
-               "weight_decay": 1e-5, "grad_clip_norm": 1.0, "seed": 42},
-}
-
-
 def group_seed(base: int, variant: str, symbol: str) -> int:
     """A repeatable per-group seed (independent of group order and of the Python hash seed)."""
     return (base * 1_000_003 + zlib.crc32(f"{variant}\x00{symbol}".encode("utf-8"))) % (2 ** 32)
