@@ -212,11 +212,12 @@ def test_language_of_odd_texts(spark):
 def test_pseudonyms_keep_format_and_links(spark):
     rows = ["card 4465758382889437", "card 4465-7583-8288-9437", "ring +1 (743) 555-0124 or (743) 555-0124",
             "mail ann.lee7@example.com!", "host 10.20.30.40, not 300.1.1.1", "born 1984-02-29 or 31/12/1999, not 1984-13-40",
-            'token = "f00dfacef00dfacef00dface"', "4465758382889438 has a wrong check digit", "clean text 2.0", "", None]
+            'token = "f00dfacef00dfacef00dface"', "4465758382889438 has a wrong check digit", "clean text 2.0", "", None,
+            'TOKEN = "F00DFACEF00DFACEF00DFACE"', "API_KEY=F00DFACEF00DFACEF00DFACE Password: f00dfacef00dfacef00dface"]
     got = [r.p for r in spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, text string").repartition(1).sort(
         "i").select(pseudonyms.pseudonymise(F.col("text"), "secret").alias("p")).collect()]
-    assert [p.replaced for p in got] == [1, 1, 2, 1, 1, 2, 1, 0, 0, 0, 0]
-    shape = lambda t: re.sub("[a-z]", "a", re.sub("[0-9]", "9", t or ""))
+    assert [p.replaced for p in got] == [1, 1, 2, 1, 1, 2, 1, 0, 0, 0, 0, 1, 2]
+    shape = lambda t: re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", t or "")))
     for old, new in zip(rows, got):
         assert new.text == old if not new.replaced else new.text != old
         assert "host" in (old or "") or shape(new.text) == shape(old)

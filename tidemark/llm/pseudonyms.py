@@ -20,7 +20,7 @@ _EDGE, _END = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{16})"
-              r"(?<=(?:token|secret|password|passwd|api[_-]?key)[\"']? {0,3}[:=] {0,3}[\"']?)[A-Za-z0-9_-]++",
+              r"(?<=(?i:token|secret|password|passwd|api[_-]?key)[\"']? {0,3}[:=] {0,3}[\"']?)[A-Za-z0-9_-]++",
     "address": _EDGE + r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)" + _END,
     "date": _EDGE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})" + _END,
     "social": _EDGE + r"\d{3}-\d{2}-\d{4}(?!-?\d)" + _END,
