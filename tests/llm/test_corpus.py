@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -124,6 +125,29 @@ def test_repeated_passages(spark, docs):
     assert {i: bytes(k) for i, k in got.items()} == passages.removed_by_definition(texts)
 
 
+def test_passages_repeated_within_and_across_documents(spark):
+    rng = random.Random(8)
+    shared = prose(rng, 40) + " "
+    texts = {i: shared * (1 + i % 3) + prose(rng, 12) for i in range(60)} | {i: shared for i in range(60, 90)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = by_id(passages.remove_repeats(spark, df), "kept")
+    assert {i: bytes(k) for i, k in got.items()} == passages.removed_by_definition(texts)
+
+
+def test_copies_in_one_batch_are_sent_on_once():
+    text = prose(random.Random(9), 200)
+    at, _ = passages.anchors(np.frombuffer(text.encode(), np.uint8))
+    points = np.zeros(len(at), passages._POINT)
+    points["at"] = at
+    batch = pd.DataFrame({"id": range(50), "text": text, "found": points.tobytes()})
+    sent = {False: [], True: []}
+    for frame in passages._surroundings(4)(iter([batch])):
+        for data, settled in zip(frame["data"], frame.get("settled", [False] * len(frame))):
+            sent[settled].extend(passages._unpack(data, passages._SPAN if settled else passages._PLACE).tolist())
+    assert sorted(row[:2] for row in sent[False]) == [(0, a) for a in at]
+    assert sorted(sent[True]) == [(i, 0, len(text)) for i in range(1, 50)]
+
+
 def test_neighbours_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     data = rng.standard_normal((400, 24))

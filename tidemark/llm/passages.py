@@ -10,9 +10,10 @@ There, prefix polynomial hashes give the hash of the passage at each start by on
 passages are sorted by it, equal ones become neighbours, and each is checked byte by byte against
 the one from the smallest document before it counts.
 
-Anchors and surroundings travel as packed, compressed arrays. What repeats within one batch is settled there
-and sent on once, so a passage or text that a third of the corpus shares reaches a task once per
-batch instead of once per document.
+Anchors and surroundings travel as packed, compressed arrays. What repeats within one batch is settled there:
+of equal surroundings only those of the smallest document are sent on, and the others are removed at
+once. So a text that a third of the corpus shares reaches a task once per batch instead of once per
+document.
 """
 
 from __future__ import annotations
@@ -188,8 +189,48 @@ def _repeated_anchors(parts: int):
     return run
 
 
+def _settled(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Surroundings to compare with other batches, and removed spans of those that a smaller document here has too.
+
+    All places of the smallest document stay, as each of them may repeat a document of another batch.
+    """
+    key = rows["first"].astype(np.uint64) << np.uint64(8) | rows["end"]
+    for word in np.ascontiguousarray(rows["text"]).view("<u8").reshape(len(rows), AROUND // 8).T:
+        key = (key ^ (key >> np.uint64(32))) * _BASE + word
+    order = np.lexsort((rows["doc"], key))
+    same = _runs(key[order])
+    least = order[np.flatnonzero(np.diff(same, prepend=-1))][same]
+    later = rows["doc"][order] > rows["doc"][least]
+    mine, source = order[later], least[later]
+    equal = (rows["text"][mine] == rows["text"][source]) & (rows["first"][mine] == rows["first"][source]) & (
+        rows["end"][mine] == rows["end"][source])
+    gone = np.zeros(len(rows), bool)
+    gone[mine[equal]] = True
+    out = rows[gone & (rows["end"] >= rows["first"] + LENGTH)]
+    spans = np.zeros(len(out), _SPAN)
+    spans["doc"] = out["doc"]
+    spans["start"] = out["at"] - (STARTS - 1) + out["first"]
+    spans["stop"] = out["at"] - (STARTS - 1) + out["end"]
+    return rows[~gone], _merged(spans)
+
+
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """The same bytes in fewer spans: neighbours of one document that touch become one."""
+    if not len(spans):
+        return spans
+    spans = spans[np.lexsort((spans["start"], spans["doc"]))]
+    apart = (spans["doc"][1:] != spans["doc"][:-1]) | (spans["start"][1:] > spans["stop"][:-1])
+    cuts = np.append(0, np.flatnonzero(apart) + 1)
+    out = spans[cuts]
+    out["stop"] = np.maximum.reduceat(spans["stop"], cuts)
+    return out
+
+
 def _surroundings(parts: int):
-    """Bytes around each repeated anchor, padded beyond the text; ``first`` and ``end`` bound its own bytes."""
+    """Bytes around each repeated anchor, padded beyond the text; ``first`` and ``end`` bound its own bytes.
+
+    Rows marked ``settled`` hold removed spans instead.
+    """
     edge = bytes(STARTS - 1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,10 +247,11 @@ def _surroundings(parts: int):
                 rows["first"] = np.maximum(0, STARTS - 1 - at)
                 rows["end"] = np.minimum(AROUND, len(text) - at + STARTS - 1)
                 out.append(rows)
-            rows = np.concatenate(out) if out else np.zeros(0, _PLACE)
+            rows, spans = _settled(np.concatenate(out) if out else np.zeros(0, _PLACE))
             anchor = _anchor_hashes(rows)
-            order = np.argsort(anchor)  # equal surroundings side by side compress to almost nothing
-            yield _dealt(rows[order], (anchor[order] * _BASE) >> np.uint64(20), parts)
+            order = np.argsort(anchor)  # similar surroundings side by side compress better
+            yield _dealt(rows[order], (anchor[order] * _BASE) >> np.uint64(20), parts).assign(settled=False)
+            yield _to_documents(spans, parts).assign(settled=True)
     return run
 
 
@@ -256,10 +298,14 @@ def _covered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _repeated_spans(parts: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = np.concatenate([_unpack(d, _PLACE) for b in batches for d in b["data"]] or [np.zeros(0, _PLACE)])
+        places, found = [np.zeros(0, _PLACE)], [np.zeros(0, _SPAN)]
+        for b in batches:
+            for data, settled in zip(b["data"], b["settled"]):
+                (found if settled else places).append(_unpack(data, _SPAN if settled else _PLACE))
+        rows = np.concatenate(places)
         anchor = _anchor_hashes(rows)
         order = np.argsort(anchor)
-        rows, group, at, found = rows[order], _runs(anchor[order]), 0, [np.zeros(0, _SPAN)]
+        rows, group, at = rows[order], _runs(anchor[order]), 0
         while at < len(rows):  # whole anchors, about 20,000 surroundings at a time
             end = int(np.searchsorted(group, group[min(at + 20_000, len(rows)) - 1], "right"))
             part = rows[at:end]
@@ -296,7 +342,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     one_row = "id long, found binary"
     places = found.mapInPandas(_repeated_anchors(parts), packed).repartitionById(parts, "part").mapInPandas(
         _by_document(_POINT), one_row)
-    around = texts.join(places, "id").mapInPandas(_surroundings(parts), packed).repartitionById(parts, "part")
+    around = texts.join(places, "id").mapInPandas(
+        _surroundings(parts), f"{packed}, settled boolean").repartitionById(parts, "part")
     spans = around.mapInPandas(_repeated_spans(parts), packed).repartitionById(parts, "part").mapInPandas(
         _by_document(_SPAN), one_row)
 
