@@ -271,6 +271,11 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "plain", "<p>a < b")] == ["", "", "plain", "a < b"]
 
 
+def test_options_without_end_tags_hide_no_text():
+    choice = "<select><option>The one<option>The other</select><article>"
+    assert main_text.main_text(PAGE.replace("<article>", choice)) == main_text.main_text(PAGE)
+
+
 def test_chats_link_order_and_validate(spark):
     turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None), (2, 0, "user", "")],
                                   "conv_id long, turn int, role string, text string")

@@ -84,7 +84,7 @@ class _Blocks(HTMLParser):
         self.links += tag == "a"
         if tag in BLOCKS or tag in SILENT:
             if tag in _LEFT_OPEN and self.open and self.open[-1][0] == tag:
-                self.open.pop()
+                self.silent -= self.open.pop()[0] in SILENT
             _, furniture, content = self.open[-1] if self.open else ("", False, False)
             named = tag not in ("html", "body", "article", "main") and any(
                 FURNITURE_NAMES.search(v) for k, v in attrs if k in ("class", "id", "role") and v)
