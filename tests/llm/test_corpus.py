@@ -276,6 +276,14 @@ def test_options_without_end_tags_hide_no_text():
     assert main_text.main_text(PAGE.replace("<article>", choice)) == main_text.main_text(PAGE)
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "with-sidebar", "no-sidebar wide", "content-with-sidebar"])
+def test_wrappers_named_after_what_they_have_are_no_furniture(name):
+    wrapped = PAGE.replace("<article>", f'<div class="{name}"><article>').replace("</article>", "</article></div>")
+    assert main_text.main_text(wrapped) == main_text.main_text(PAGE)
+    beside = PAGE.replace("<article>", f'<div class="{name} sidebar">The latest of the news</div><article>')
+    assert main_text.main_text(beside) == main_text.main_text(PAGE)
+
+
 def test_chats_link_order_and_validate(spark):
     turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None), (2, 0, "user", "")],
                                   "conv_id long, turn int, role string, text string")

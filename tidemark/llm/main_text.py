@@ -40,6 +40,8 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|"
     r"social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: From here on a name tells what a wrapper has or lacks, as in has-sidebar, and not what it is.
+_TRAITS = re.compile(r"(?:(?<=\s)|^|[_-])(?:has|with|without|no)[_-]\S*", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LEFT_OPEN = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 _CONTENT = frozenset(("article", "main"))
@@ -87,7 +89,7 @@ class _Blocks(HTMLParser):
                 self.silent -= self.open.pop()[0] in SILENT
             _, furniture, content = self.open[-1] if self.open else ("", False, False)
             named = tag not in ("html", "body", "article", "main") and any(
-                FURNITURE_NAMES.search(v) for k, v in attrs if k in ("class", "id", "role") and v)
+                FURNITURE_NAMES.search(_TRAITS.sub("", v)) for k, v in attrs if k in ("class", "id", "role") and v)
             furniture = furniture or tag in FURNITURE or named or (tag == "header" and not content)
             self.open.append((tag, furniture, content or tag in _CONTENT))
             self._cut(tag)
