@@ -171,6 +171,14 @@ def test_neighbours_against_all_pairs(spark):
     assert sorted(r.vec_id for r in few.collect()) == [1, 2]
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(8)] + [(1, [1.0, 0.1])] * 6 + [(7, [1.0, 0.15])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(spark, df, "vec_id = 0", k=4).sort("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in got] == [(1, 1), (2, 7), (3, 2), (4, 3)]
+    assert np.isclose(got[1].score, 1 / np.hypot(1, 0.15))
+
+
 @pytest.fixture(scope="module")
 def folder():
     return os.environ["TOKENIZER_DIR"]

@@ -52,7 +52,7 @@ def _cosines(queries: np.ndarray, found: np.ndarray) -> np.ndarray:
 
 
 def _best(group: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest vectors of one block for each query of one block, except the query itself."""
+    """The ``k`` nearest identifiers of one block for each query of one block, except the query itself."""
     asks = group["asks"].to_numpy(bool)
     ids, vectors = group["id"].to_numpy(), np.stack(group["vector"].to_numpy()).astype(np.float64)
     order = np.argsort(ids[~asks], kind="stable")
@@ -61,13 +61,20 @@ def _best(group: pd.DataFrame, k: int) -> pd.DataFrame:
     if not len(there) or not len(wants):
         return pd.DataFrame({"query_id": wants[:0], "vec_id": there[:0], "score": np.zeros(0)})
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    starts = np.flatnonzero(np.append(True, there[1:] != there[:-1]))
+    sizes = np.diff(np.append(starts, len(there)))
     scores, rows_unit, out = None, unit(rows), []
     for i in range(0, len(wants), 256):
         # rounded, so that equal vectors tie and the smaller identifier, which comes first, wins
         scores = np.round(unit(queries[i:i + 256]) @ rows_unit.T, 12)
         scores[wants[i:i + 256, None] == there[None, :]] = -np.inf
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        q, c = np.repeat(np.arange(len(top)), top.shape[1]), top.ravel()
+        # an identifier with several vectors takes one place, that of its nearest
+        top = np.argsort(-np.maximum.reduceat(scores, starts, axis=1), axis=1, kind="stable")[:, :k]
+        q, own = np.repeat(np.arange(len(top)), top.shape[1]), top.ravel()
+        c = starts[own]
+        for step in range(1, sizes.max()):
+            other = starts[own] + np.minimum(step, sizes[own] - 1)
+            c = np.where(scores[q, other] > scores[q, c], other, c)
         real = np.isfinite(scores[q, c])
         out.append(np.stack([q[real] + i, c[real]]))
     q, c = np.concatenate(out, axis=1)
@@ -93,7 +100,7 @@ def _search(filed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).where(
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(
         F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -105,11 +112,13 @@ def nearest(spark: SparkSession, vectors: DataFrame, is_query: str, k: int = 5,
     theirs, other queries included. Vectors that are null, zero or hold null or non-finite
     components take no part, and only vectors of equal length are compared. Ties go to the smaller
     identifier. Queries for which hashing finds fewer than ``k`` vectors are compared with all.
+    Repeated rows count once, and an identifier with several vectors is as near as its nearest one.
     """
     clean = (F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
              & F.exists("vector", lambda x: x != 0))
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
-                          F.coalesce(F.expr(is_query), F.lit(False)).alias("asks")).where(clean)
+                          F.coalesce(F.expr(is_query), F.lit(False)).alias("asks")).where(clean).groupBy("id", "vector").agg(
+        F.max("asks").alias("asks"))
 
     @F.pandas_udf("array<array<int>>")
     def axes(batch: pd.Series) -> pd.Series:
