@@ -12,7 +12,9 @@ save little.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ordering_key, present
@@ -80,3 +82,39 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 def quarantined_bars(raw: DataFrame) -> DataFrame:
     """Keys whose latest delivery is invalid, with that delivery and the reason."""
     return latest_deliveries(raw).filter(F.col("reason") != "valid").select(*CURATED_COLUMNS, "reason")
+
+
+def load_history(deliveries: DataFrame) -> DataFrame:
+    """What each load did to the curated bars; a load is all rows that landed on one UTC day.
+
+    One row per load: ``deliveries`` (its rows), the keys it ``added``, ``replaced`` (other prices or
+    volume) and ``removed``, and what stands after it: ``bars``, their ``symbols`` and the ``quarantined``
+    keys. All loads are settled in one pass: a key changes only with the loads that deliver it, so its
+    state is compared with the one that the load before left.
+    """
+    utc = F.timestamp_add("microsecond", F.unix_micros("loaded_at"), F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    rows = deliveries.withColumn("load_date", utc.cast("date"))
+    keyed = rows.filter(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+    values = [*PRICES, "volume"]
+    states = keyed.groupBy(*KEY, "load_date").agg(F.max_by(F.struct(*values), delivery_order()).alias("r")).select(
+        *KEY, "load_date", "r.*").withColumn("valid", bar_reason() == "valid")
+    one_key = Window.partitionBy(*KEY).orderBy("load_date")
+    states = states.select("symbol", "load_date", "valid", F.struct(*values).alias("now"), F.lag("valid").over(one_key).alias("was"),
+                           F.lag(F.struct(*values)).over(one_key).alias("before"))
+    now, was = F.col("valid"), F.coalesce("was", F.lit(False))
+    held = F.coalesce(~F.col("was"), F.lit(False))
+    by_symbol = states.groupBy("symbol", "load_date").agg(
+        F.count_if(now & ~was).alias("added"), F.count_if(~now & was).alias("removed"),
+        F.count_if(now & was & (F.col("now") != F.col("before"))).alias("replaced"),
+        (F.count_if(~now & ~held) - F.count_if(now & held)).alias("quarantined"))
+    one_symbol = Window.partitionBy("symbol").orderBy("load_date")
+    bars = F.sum(F.col("added") - F.col("removed")).over(one_symbol)
+    by_symbol = by_symbol.withColumn("there", (bars > 0).cast("int"))
+    by_symbol = by_symbol.withColumn("symbols", F.col("there") - F.coalesce(F.lag("there").over(one_symbol), F.lit(0)))
+    changes = by_symbol.groupBy("load_date").agg(*(F.sum(c).alias(c) for c in (
+        "added", "replaced", "removed", "symbols", "quarantined")))
+    loads = rows.groupBy("load_date").agg(F.count(F.lit(1)).alias("deliveries")).join(changes, "load_date", "left").na.fill(0)
+    so_far = Window.orderBy("load_date")  # one row per day of deliveries
+    return loads.select(
+        "load_date", "deliveries", "added", "replaced", "removed", F.sum(F.col("added") - F.col("removed")).over(so_far).alias("bars"),
+        F.sum("symbols").over(so_far).alias("symbols"), F.sum("quarantined").over(so_far).alias("quarantined"))

@@ -132,6 +132,13 @@ def accuracy_differences(results: DataFrame) -> DataFrame:
                     round12(F.col("s_accuracy") - F.col("b_accuracy")).alias("d"))
 
 
+def monthly_gains(predictions: DataFrame) -> DataFrame:
+    """``(month, symbol, d)``: accuracy gain of each symbol in each month that has forecasts of both variants."""
+    hit = (F.col("pred") == F.col("target")).cast("double")
+    accuracy = lambda variant: F.avg(F.when(F.col("variant") == variant, hit))
+    return predictions.groupBy("month", "symbol").agg(round12(accuracy(NEW) - accuracy(BASE)).alias("d")).filter("d is not null")
+
+
 def sector_summary(comparison: DataFrame) -> DataFrame:
     """Per sector: gain mean and spread, symbol count and both mean accuracies, as reported."""
     g = comparison.filter(F.col("sector").isNotNull()).groupBy("sector").agg(
@@ -168,6 +175,7 @@ def rank_shift(results: DataFrame) -> DataFrame:
     p = paired(results).select("symbol", "b_accuracy", "s_accuracy")
     p = global_row_number(p, [F.desc(round12("b_accuracy")), F.col("symbol")], "baseline_rank")
     p = global_row_number(p, [F.desc(round12("s_accuracy")), F.col("symbol")], "sentiment_rank")
+    p = p.withColumns({c: F.col(c).cast("int") for c in ("baseline_rank", "sentiment_rank")})
     shift = F.col("baseline_rank") - F.col("sentiment_rank")
     return p.select("symbol", "baseline_rank", "sentiment_rank", shift.alias("shift"),
                     F.when(shift > 0, "up").when(shift < 0, "down").otherwise("same").alias("direction"))

@@ -37,8 +37,9 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else run_dir(spark, name)
 
 
-def _persist_by_symbol(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    return refresh_by_symbol(spark, df, path)
+def _persist_by_symbol(spark: SparkSession, df: DataFrame, path: str, raw: DataFrame) -> DataFrame:
+    """Refresh all symbols of the deliveries ``raw`` that ``df`` was made from, also those it has no rows of."""
+    return refresh_by_symbol(spark, df, path, covered=raw.select("symbol"))
 
 
 # ---- curation -------------------------------------------------------------------------------
@@ -46,15 +47,27 @@ def _persist_by_symbol(spark: SparkSession, df: DataFrame, path: str) -> DataFra
 def ingest_daily_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Curate delivered bars: latest delivery per (symbol, trade_date), valid ones kept.
 
-    Writes ``bars/`` (partitioned by symbol, replacing only the symbols present) and
-    ``bars_quarantine/`` (invalid latest deliveries with their reason) and returns ``bars``.
+    Writes ``bars/`` (partitioned by symbol, replacing only the symbols delivered) and
+    ``bars_quarantine/`` (invalid latest deliveries with their reason) and returns ``bars``. A second
+    run into the same ``out`` moves each bar to the table that its latest delivery belongs to.
     """
     root = _out(spark, out, "ingest_daily_bars")
-    latest = materialize(spark, bar.latest_deliveries(tables.read_daily_bars(spark, folder)))
-    refresh_by_symbol(spark, latest.filter(F.col("reason") != "valid").select(*bar.CURATED_COLUMNS, "reason"),
-                      f"{root}/bars_quarantine")
+    raw = tables.read_daily_bars(spark, folder)
+    latest = materialize(spark, bar.latest_deliveries(raw))
+    _persist_by_symbol(spark, latest.filter(F.col("reason") != "valid").select(*bar.CURATED_COLUMNS, "reason"),
+                       f"{root}/bars_quarantine", raw)
     clean = latest.filter(F.col("reason") == "valid").select(*bar.CURATED_COLUMNS)
-    return _persist_by_symbol(spark, clean, f"{root}/bars")
+    return _persist_by_symbol(spark, clean, f"{root}/bars", raw)
+
+
+def bar_load_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What each day's load of bar deliveries did to the curated table, to show how the vendor revises history.
+
+    Also brings the curated table and the quarantine up to the last load, as ``ingest_daily_bars`` does.
+    """
+    root = _out(spark, out, "bar_load_history")
+    ingest_daily_bars(spark, folder, root)
+    return bar.load_history(tables.read_daily_bars(spark, folder))
 
 
 def ingest_news_articles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -63,11 +76,12 @@ def ingest_news_articles(spark: SparkSession, folder: str, out: str | None = Non
     Writes ``articles/`` by symbol and ``articles_quarantine/`` and returns ``articles``.
     """
     root = _out(spark, out, "ingest_news_articles")
-    latest = materialize(spark, art.enrich(art.latest_articles(tables.read_news_articles(spark, folder))))
-    refresh_by_symbol(spark, latest.filter(F.col("reason") != "valid").select(*art.CLEAN_COLUMNS, "reason"),
-                      f"{root}/articles_quarantine")
+    raw = tables.read_news_articles(spark, folder)
+    latest = materialize(spark, art.enrich(art.latest_articles(raw)))
+    _persist_by_symbol(spark, latest.filter(F.col("reason") != "valid").select(*art.CLEAN_COLUMNS, "reason"),
+                       f"{root}/articles_quarantine", raw)
     clean = latest.filter(F.col("reason") == "valid").select(*art.CLEAN_COLUMNS)
-    return _persist_by_symbol(spark, clean, f"{root}/articles")
+    return _persist_by_symbol(spark, clean, f"{root}/articles", raw)
 
 
 def select_universe(spark: SparkSession, folder: str, symbols: list[str] | None = None,
@@ -124,7 +138,8 @@ def price_features(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     root = _out(spark, out, "price_features")
     clean = pipe.clean_bars(spark, folder)
-    feats = _persist_by_symbol(spark, ind.price_features(clean), f"{root}/price_features")
+    feats = _persist_by_symbol(spark, ind.price_features(clean), f"{root}/price_features",
+                               tables.read_daily_bars(spark, folder))
     write_table(prof.cleaning_audit(clean, feats), f"{root}/cleaning_audit")
     return feats
 
@@ -155,7 +170,8 @@ def daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def news_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build the daily news feature table and write it by symbol."""
     root = _out(spark, out, "news_features")
-    return _persist_by_symbol(spark, pipe.news_features(spark, folder), f"{root}/news_features")
+    return _persist_by_symbol(spark, pipe.news_features(spark, folder), f"{root}/news_features",
+                              tables.read_news_articles(spark, folder))
 
 
 def run_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +187,8 @@ def merge_price_news(spark: SparkSession, folder: str, out: str | None = None) -
     Writes ``merged/`` and ``merge_summary/`` and returns the merged table.
     """
     root = _out(spark, out, "merge_price_news")
-    merged = _persist_by_symbol(spark, pipe.merged(spark, folder), f"{root}/merged")
+    merged = _persist_by_symbol(spark, pipe.merged(spark, folder), f"{root}/merged",
+                                tables.read_daily_bars(spark, folder))
     write_table(prof.merge_summary(pipe.clean_bars(spark, folder), merged), f"{root}/merge_summary")
     return merged
 
@@ -319,6 +336,12 @@ def sign_test(spark: SparkSession, folder: str) -> DataFrame:
     return sig.sign_test(pipe.accuracy_differences(spark, folder))
 
 
+def gain_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether sentiment beat the baseline across symbols in each month of forecasts, with all tests."""
+    monthly = pipe.predictions(spark, folder).withColumn("month", F.trunc("target_date", "month"))
+    return sig.gain_tests(store(spark, cmp.monthly_gains(monthly), "monthly-gains"), ["month"])
+
+
 def uplift_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return sig.uplift_correlation(pipe.accuracy_differences(spark, folder))
 

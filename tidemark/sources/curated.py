@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.snapshots import committed_attempts, new_attempt
+from tidemark.sources.snapshots import committed_attempt, committed_attempts, list_children, new_attempt
 
 
 def write_by_symbol(df: DataFrame, path: str, key: str = "symbol") -> None:
@@ -29,19 +27,65 @@ def read_by_symbol(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def refresh_by_symbol(spark: SparkSession, df: DataFrame, path: str, key: str = "symbol") -> DataFrame:
-    """Replace the symbols present in ``df`` in the table at ``path`` and return the whole table.
+def _committed_manifest(spark: SparkSession, path: str) -> str | None:
+    return next(reversed(committed_attempts(spark, f"{path}/manifest")), None)
+
+
+def _live_symbols(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """Which load holds the rows of each symbol, or None for a table that was never refreshed."""
+    manifest = _committed_manifest(spark, path)
+    return spark.read.schema(f"`{key}` string, attempt string").parquet(manifest) if manifest else None
 
-    Each refresh is written beside the earlier ones, and every symbol is read from the latest
-    refresh that has it. An interrupted refresh is never read, and nothing is deleted.
+
+def read_curated(spark: SparkSession, path: str, schema: T.StructType, key: str = "symbol") -> DataFrame:
+    """The current rows of a table kept by ``refresh_by_symbol``.
+
+    Of each symbol only the load named in the manifest is opened; a table without any load is empty.
+    """
+    live = _live_symbols(spark, path, key)
+    if live is None:
+        first = committed_attempt(spark, path)
+        return read_by_symbol(spark, first, schema) if first else spark.createDataFrame([], schema)
+    symbols = {r["attempt"]: r["count"] for r in live.groupBy("attempt").count().collect()}
+    if not symbols:
+        return spark.createDataFrame([], schema)
+    loads = [f"{path}/attempt={load}" for load in sorted(symbols)]
+    if len(loads) == 1 and symbols.popitem()[1] == sum(n.startswith(f"{key}=") for n in list_children(spark, loads[0])):
+        return read_by_symbol(spark, loads[0], schema)
+    every = spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])).option(
+        "basePath", path).parquet(*loads)
+    return every.join(live, [key, "attempt"]).select(*schema.fieldNames())
+
+
+def refresh_by_symbol(spark: SparkSession, df: DataFrame, path: str, key: str = "symbol",
+                      covered: DataFrame | None = None) -> DataFrame:
+    """Replace symbols in the table at ``path`` by their rows in ``df`` and return the whole table.
+
+    All symbols of ``df`` are replaced, and those of ``covered`` too: a symbol that is in ``covered``
+    but not in ``df`` leaves the table. Each refresh writes a new load and then a manifest, a small table
+    that names the load of every symbol. The committed manifest is what makes a refresh count, so an
+    interrupted one is never read. The first load needs no manifest. Nothing is deleted.
     """
-    write_by_symbol(df, new_attempt(path), key)
-    loads = [read_by_symbol(spark, p, df.schema) for p in committed_attempts(spark, path)]
-    if len(loads) == 1:
-        return loads[0]
-    every = reduce(DataFrame.unionByName, [d.withColumn("_load", F.lit(i)) for i, d in enumerate(loads)])
-    latest = every.groupBy(key).agg(F.max("_load").alias("_load"))
-    return every.join(latest, [key, "_load"]).select(*df.columns)
+    load = new_attempt(path)
+    first = committed_attempt(spark, path)
+    write_by_symbol(df, load, key)
+    if first is None:
+        return read_by_symbol(spark, load, df.schema)
+
+    def symbols(folder: str) -> DataFrame:
+        return read_by_symbol(spark, folder, df.schema).select(key).distinct().withColumn(
+            "attempt", F.lit(folder.rsplit("/attempt=", 1)[1]))
+
+    before, now = _live_symbols(spark, path, key), symbols(load)
+    replaced = now.select(key) if covered is None else now.select(key).unionByName(covered.select(key).distinct())
+    kept = (symbols(first) if before is None else before).join(replaced, key, "left_anti")
+    kept.unionByName(now).write.mode("errorifexists").parquet(new_attempt(f"{path}/manifest"))
+    return read_curated(spark, path, df.schema, key)
+
+
+def compact_by_symbol(spark: SparkSession, path: str, schema: T.StructType, key: str = "symbol") -> DataFrame:
+    """Bring all current rows of a table together in one new load, after many small refreshes."""
+    return refresh_by_symbol(spark, read_curated(spark, path, schema, key), path, key)
 
 
 def write_table(df: DataFrame, path: str) -> None:
