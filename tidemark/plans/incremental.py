@@ -22,13 +22,14 @@ from tidemark.operators import profile as prof
 from tidemark.operators import sentiment as sen
 from tidemark.functions.columns import div, roll
 from tidemark.functions.recurrence import ema_columns
-from tidemark.session import run_dir
+from tidemark.session import run_dir, store
 from tidemark.sources import tables
-from tidemark.sources.curated import read_by_symbol, write_by_symbol
+from tidemark.sources.curated import read_by_symbol, refresh_by_symbol, write_by_symbol
 from tidemark.sources.snapshots import committed_attempt, committed_snapshots, list_children, write_once
 
 UTC = dt.timezone.utc
 DEFAULT_CUTOFF = dt.datetime(2021, 1, 1, tzinfo=UTC)
+DEFAULT_REPAIR_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=UTC)
 DEFAULT_FEATURE_CUTOFF = dt.date(2023, 1, 1)
 
 
@@ -264,6 +265,30 @@ def price_features_incremental(spark: SparkSession, folder: str, cutoff: dt.date
     return feature_rows(paths)
 
 
+def repair_price_features(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_REPAIR_CUTOFF,
+                          out: str | None = None) -> DataFrame:
+    """Bring a stored price feature table up to date after late and corrected bars anywhere in its history.
+
+    The stored table covers the deliveries before ``cutoff`` and is built on the first run. The batch is
+    all later deliveries. A changed bar reaches every later average of its symbol, so the history of each
+    symbol in the batch is computed anew and replaces the stored rows; the bars and rows of all other
+    symbols are not touched. A stopped or repeated run gives the same table: the manifest of the
+    curated table makes a refresh count only when it is complete.
+    """
+    path = f"{_root(spark, out, 'repair_price_features')}/price_features"
+    raw = tables.read_daily_bars(spark, folder)
+
+    def features(deliveries: DataFrame) -> DataFrame:
+        return ind.price_features(bar.clean_bars(deliveries)).select(*ind.PRICE_FEATURE_COLUMNS)
+
+    late = F.col("loaded_at") >= F.lit(cutoff)
+    if committed_attempt(spark, path) is None:
+        refresh_by_symbol(spark, features(raw.filter(~late)), path)
+    touched = store(spark, raw.filter(late).select("symbol").distinct(), "touched-symbols")
+    history = raw.join(touched, "symbol", "left_semi")
+    return refresh_by_symbol(spark, features(history), path, covered=touched)
+
+
 # ---- daily refresh ------------------------------------------------------------------------------
 
 STAGES = ["bars", "articles", "price_features", "news_features", "merged"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tidemark.operators import report as rep
 from tidemark.operators import scoring
 from tidemark.operators import sentiment as sen
 from tidemark.operators import significance as sig
+from tidemark.operators import text_classifier as texts
 from tidemark.plans import pipeline as pipe
 from tidemark.session import materialize, run_dir, store
 from tidemark.sources import csv_export, tables
@@ -492,6 +494,30 @@ def score_news_articles(spark: SparkSession, folder: str, out: str | None = None
     return spark.read.schema(scoring.SCORE_SCHEMA).parquet(f"{root}/scores")
 
 
+def train_news_classifier(spark: SparkSession, folder: str, out: str | None = None, share: float = 0.8) -> DataFrame:
+    """Learn a text classifier from the earlier delivered labels and test it on the later articles.
+
+    Stores the classifier under ``model/`` for ``label_news_articles`` and returns delivered and predicted
+    label of each test article. Without any training article there is no model and no row.
+    """
+    root = _out(spark, out, "train_news_classifier")
+    scored = art.scored_news(pipe.clean_articles(spark, folder), tables.read_article_scores(spark, folder), ("published_at",))
+    labelled = scored.filter(F.col("label").isNotNull()).select("article_id", "published_at", "full_text", "label")
+    earlier, later = texts.split_by_time(labelled, share)
+    if earlier.isEmpty():
+        return spark.createDataFrame([], "article_id long, label string, pred string, confidence double")
+    texts.train(earlier).write().save(f"{root}/model")
+    judged = texts.classify(later, PipelineModel.load(f"{root}/model")).select("article_id", "label", "pred", "confidence")
+    write_table(judged, f"{root}/predictions")
+    return spark.read.schema(judged.schema).parquet(f"{root}/predictions")
+
+
+def label_news_articles(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """Label every non-blank clean article with the classifier stored at ``model``, without training again."""
+    articles = pipe.clean_articles(spark, folder).filter(~F.col("is_blank")).select("article_id", "full_text")
+    return texts.classify(articles, PipelineModel.load(model)).select("article_id", F.col("pred").alias("label"), "confidence")
+
+
 def summary_report(spark: SparkSession, folder: str, out: str | None = None, generated_at=None) -> DataFrame:
     """The nested experiment summary, also written as a JSON document."""
     root = _out(spark, out, "summary_report")
