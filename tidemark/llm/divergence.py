@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,17 +30,19 @@ BLOCK = 4096  # words compared in one task
 WORD_BYTES = bytes(c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 
-def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each word per language and source, added up over a batch."""
     for b in batches:
         times, documents = defaultdict(Counter), defaultdict(Counter)
-        for group, text in zip(zip(b["lang"], b["source"]), b["text"]):
+        for lang, source, text in zip(*(b.column(c).to_pylist() for c in ("lang", "source", "text"))):
             seen = Counter(text.translate(WORD_BYTES).split())
-            times[group].update(seen)
-            documents[group].update(seen.keys())
-        rows = [(*group, word.decode("utf-8", "replace"), n, documents[group][word])
-                for group, words in times.items() for word, n in words.items()]
-        yield pd.DataFrame(rows, columns=["lang", "source", "term", "times", "documents"])
+            times[lang, source].update(seen)
+            documents[lang, source].update(seen.keys())
+        for (lang, source), words in times.items():
+            yield pa.record_batch({
+                "lang": pa.repeat(lang, len(words)), "source": pa.repeat(source, len(words)),
+                "term": pa.array(words, pa.binary()), "times": pa.array(words.values(), pa.int64()),
+                "documents": pa.array(map(documents[lang, source].__getitem__, words), pa.int64())})
 
 
 def _share(times: Column, total: Column, kept: Column, smooth: int) -> Column:
@@ -82,9 +85,9 @@ def source_divergence(spark: SparkSession, docs: DataFrame, lang_col: str = "lan
     """
     part = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in (
         (lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
-    found = part.withColumn("text", F.col("text").cast("binary")).mapInPandas(
-        count_words, "lang string, source string, term string, times long, documents long")
-    counts = store(spark, found.groupBy("lang", "source", "term").agg(
+    found = part.withColumn("text", F.col("text").cast("binary")).mapInArrow(
+        count_words, "lang string, source string, term binary, times long, documents long")
+    counts = store(spark, found.groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(
         F.sum("times").alias("times"), F.sum("documents").alias("documents")), "word-counts")
     words = counts.groupBy("lang", "term").agg(F.sum("times").alias("lang_times"), F.sum("documents").alias(
         "documents")).where(F.col("documents") >= least_documents).drop("documents")
