@@ -38,13 +38,16 @@ FURNITURE = frozenset("nav footer aside form menu dialog".split())
 #: Words in class, id or role that mark page furniture, reader comments and adverts.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|"
+    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?(?=$|\s)|popup|promo\w*|related|replies|share|sharing|sidebar|"
     r"social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: The few names that count on an article too: comments are often marked up as articles.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies)(?=$|\s)", re.I)
 #: From here on a name tells what a wrapper has or lacks, as in has-sidebar, and not what it is.
 _TRAITS = re.compile(r"(?:(?<=\s)|^|[_-])(?:has|with|without|no)[_-]\S*", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LEFT_OPEN = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 _CONTENT = frozenset(("article", "main"))
+_IN_HEAD = frozenset("base link meta title style script noscript template".split())  # others end a head
 _WORD = re.compile(r"[^\W\d_]+")
 
 GOOD, BAD, OPEN = 1, -1, 0
@@ -75,7 +78,21 @@ class _Blocks(HTMLParser):
         last = self.blocks[-1]
         last.furniture, last.content, last.heading = furniture, content, tag in ("h1", "h2", "h3", "h4", "h5", "h6")
 
+    def _close(self, at: int) -> None:
+        self.silent -= sum(tag in SILENT for tag, _, _ in self.open[at:])
+        del self.open[at:]
+
+    def _close_implied(self, tag: str) -> None:
+        """Close what HTML closes by itself before ``tag``: a head, a paragraph, or an element of the same kind."""
+        if self.open and self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self._close(-1)
+        if self.open and self.open[-1][0] == "p" and tag in BLOCKS:
+            self._close(-1)
+        if self.open and self.open[-1][0] == tag and tag in _LEFT_OPEN:
+            self._close(-1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._close_implied(tag)
         if tag in _VOID:
             if tag == "hr":
                 self._cut()
@@ -85,11 +102,10 @@ class _Blocks(HTMLParser):
         self.silent += tag in SILENT
         self.links += tag == "a"
         if tag in BLOCKS or tag in SILENT:
-            if tag in _LEFT_OPEN and self.open and self.open[-1][0] == tag:
-                self.silent -= self.open.pop()[0] in SILENT
             _, furniture, content = self.open[-1] if self.open else ("", False, False)
-            named = tag not in ("html", "body", "article", "main") and any(
-                FURNITURE_NAMES.search(_TRAITS.sub("", v)) for k, v in attrs if k in ("class", "id", "role") and v)
+            names = [_TRAITS.sub("", v) for k, v in attrs if k in ("class", "id", "role") and v]
+            marks = COMMENT_NAMES if tag in _CONTENT else FURNITURE_NAMES
+            named = tag not in ("html", "body") and any(map(marks.search, names))
             furniture = furniture or tag in FURNITURE or named or (tag == "header" and not content)
             self.open.append((tag, furniture, content or tag in _CONTENT))
             self._cut(tag)
@@ -102,14 +118,14 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in BLOCKS or tag in SILENT:
-            tags = [t for t, _, _ in self.open]
-            if tag in tags:
-                at = len(tags) - 1 - tags[::-1].index(tag)
-                self.silent -= sum(t in SILENT for t in tags[at:])
-                del self.open[at:]
+            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+            if at is not None:
+                self._close(at)
             self._cut()
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self._close(-1)
         if not self.silent:
             self.blocks[-1].text.append(data)
             if self.links:
@@ -177,7 +193,10 @@ def main_text(html: str | None) -> str:
 
 
 def extract(pages: DataFrame, html_col: str = "html", text: str = "text") -> DataFrame:
-    """``pages`` with the main text of each whole page; null and empty pages have an empty text."""
+    """``pages`` with the main text of each whole page; null and empty pages have an empty text.
+
+    An existing column called ``text`` is replaced. Repeated rows give repeated results.
+    """
     @F.pandas_udf(T.StringType())
     def run(pages_html: pd.Series) -> pd.Series:
         return pages_html.map(main_text, na_action=None)
