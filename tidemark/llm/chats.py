@@ -10,6 +10,8 @@ An argument that uses another call's result names it as the string ``"@<call_id>
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,26 +23,30 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|DECI
          "array": "ARRAY.*", "object": "OBJECT.*"}
 
 
+#: A string value that names a call; keys and quotes inside strings do not count.
+REFERENCE = r'(?<!\\)"@([^"\\]+)"(?!\s*:)'
+
+
 def call_levels(spark: SparkSession, calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``level``: 0 without references, else one above the highest referenced.
 
-    Each round settles the calls whose references are all settled; calls that refer to themselves
-    over any detour, or to a call that does not exist, are absent from the result.
+    Each round strikes out the references to the calls settled last; a call without any left is settled
+    next. Calls that refer to themselves over any detour, or to a call that does not exist, are absent
+    from the result.
     """
-    uses = calls.select(*CALL, F.explode(F.array_distinct(F.regexp_extract_all(
-        "arguments", F.lit('"@([^"]+)"'), F.lit(1)))).alias("used")).distinct()
-    needs = uses.groupBy(*CALL).agg(F.count(F.lit(1)).alias("needed"))
-    waiting = store(spark, uses.join(needs, CALL), "call-references")
-    settled = store(spark, calls.select(*CALL).distinct().join(needs, CALL, "left_anti").withColumn(
-        "level", F.lit(0)), "call-levels")
-    while True:
-        done = settled.select("conv_id", F.col("call_id").alias("used"), "level")
-        ready = waiting.join(done, ["conv_id", "used"]).groupBy(*CALL, "needed").agg(
-            F.count(F.lit(1)).alias("found"), (F.max("level") + 1).alias("level")).where("found = needed")
-        fresh = store(spark, ready.join(settled, CALL, "left_anti").select(*CALL, "level"), "call-levels")
-        if fresh.isEmpty():
+    open_uses = store(spark, calls.select(*CALL, F.explode(F.regexp_extract_all(
+        "arguments", F.lit(REFERENCE), F.lit(1))).alias("used")).distinct(), "call-references")
+    waiting = open_uses.select(*CALL).distinct()
+    last = store(spark, calls.select(*CALL).distinct().join(waiting, CALL, "left_anti").withColumn("level", F.lit(0)), "call-levels")
+    settled = last
+    for level in count(1):
+        done = last.select("conv_id", F.col("call_id").alias("used"))
+        open_uses = store(spark, open_uses.join(done, ["conv_id", "used"], "left_anti"), "call-references")
+        still = open_uses.select(*CALL).distinct()
+        last = store(spark, waiting.join(still, CALL, "left_anti").withColumn("level", F.lit(level)), "call-levels")
+        if last.isEmpty():
             return settled
-        settled = settled.unionByName(fresh)
+        settled, waiting = settled.unionByName(last), still
 
 
 def _argument_problems(arguments: Column, parameters: Column) -> Column:
@@ -74,8 +80,11 @@ def format_chats(spark: SparkSession, turns: DataFrame, calls: DataFrame, result
     ``problems`` names what is wrong with a call or result: unknown tools, invalid arguments, missing
     results or calls, references that cannot be resolved. No message is dropped: null fields are left
     out of the JSON, repeated rows are repeated, and calls with unresolved references have a null
-    step. Arguments that are not a JSON object are written as the string they are.
+    step. Arguments that are not a JSON object are written as the string they are. Further columns of
+    the inputs are not read, whatever their names; empty tables add no messages.
     """
+    turns, results = turns.select("conv_id", "turn", "role", "text"), results.select(*CALL, "content")
+    calls = calls.select(*CALL, "turn", "name", "arguments")
     plain = turns.select("conv_id", "turn", F.lit(0).alias("step"), F.lit(None).cast("string").alias("call_id"), _json(
         content=F.col("text"), role=F.col("role")).alias("message"), F.array().cast("array<string>").alias("problems"))
 
