@@ -10,6 +10,9 @@ digits. Without the key the values cannot be recovered.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ _EDGE, _END = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
 
 #: What counts as a value of each kind. Cards, addresses and dates are validated after the match.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,126}\.[A-Za-z]{2,}",
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{16})"
               r"(?<=(?i:token|secret|password|passwd|api[_-]?key)[\"']? {0,3}[:=] {0,3}[\"']?)[A-Za-z0-9_-]++",
     "address": _EDGE + r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)" + _END,
@@ -28,8 +31,10 @@ PATTERNS = {
     "phone": r"(?<![A-Za-z0-9+])(?:\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}"
              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})" + _END,
 }
-#: Values start where no letter or digit stands before and a cheap look ahead finds what all of them have.
-ANY = (r"(?<![A-Za-z0-9])(?=[A-Za-z0-9._%+-]*[@0-9]|[(+]|[A-Za-z0-9_-]{16})(?:" + "|".join(PATTERNS.values()) + ")")
+#: Values start where no letter or digit stands before. Addresses and secrets are only sought at the start of
+#: a run of their characters, and all others begin with a digit, + or (, so no run is scanned more than once.
+ANY = (r"(?<![A-Za-z0-9])(?:" + PATTERNS["email"] + "|" + PATTERNS["secret"] + "|(?=[0-9+(])(?:"
+       + "|".join(v for k, v in PATTERNS.items() if k not in ("email", "secret")) + "))")
 #: Every value holds a digit or an @, or follows the sign of an assignment.
 _HINT = "[0-9@=:]"
 _DATE_FORMS = {r"\d{4}-.*": "yyyy-MM-dd", r".*/.*": "dd/MM/yyyy", r"\d\d\..*": "dd.MM.yyyy"}
@@ -187,11 +192,23 @@ def pseudonymise(text: Column, key: str) -> Column:
 
 
 def pseudonymise_texts(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with pseudonyms in ``text_col`` and all other columns unchanged."""
+    """``docs`` with pseudonyms in ``text_col`` and all other columns unchanged.
+
+    Whole texts are scanned, however long. Null and empty texts stay as they are, and repeated rows give
+    repeated results.
+    """
     return docs.withColumn(text_col, pseudonymise(F.col(text_col).cast("string"), key)["text"])
 
 
-def private_documents(spark: SparkSession, folder: str, key: str = "tidemark") -> DataFrame:
+def permutation_key() -> str:
+    """The secret in ``TIDEMARK_PSEUDONYM_KEY``, or a random one that nobody knows after the run.
+
+    With a random key equal values are linked within the run only.
+    """
+    return os.environ.get("TIDEMARK_PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
+def private_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """All ``documents`` with personal data replaced: ``doc_id``, ``text`` and ``replaced`` (values changed)."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return docs.select("doc_id", F.inline(F.array(pseudonymise(F.col("text"), key))))
+    return docs.select("doc_id", F.inline(F.array(pseudonymise(F.col("text"), key or permutation_key()))))
