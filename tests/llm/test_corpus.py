@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -236,9 +237,12 @@ def test_language_of_odd_texts(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = by_id(language.identify(df, language.fit(df)), "lang_pred", "score")
     assert got[7][0] == "en" and 0 < got[7][1] <= 1 and got[5] == got[6] == ("und", 0.0)
-    assert sorted(r.doc_id for r in language.drop_undetermined(df).collect()) == [1, 2, 3, 4, 7]
+    assert by_id(language.keep_languages(df), "lang") == {1: "en", 2: "de", 3: "en", 4: "de", 7: "en"}
+    assert by_id(language.keep_languages(df, ["de"]), "lang") == {2: "de", 4: "de"}
     unlabelled = df.withColumn("lang", F.lit(None).cast("string"))
-    assert language.drop_undetermined(unlabelled).count() == 5
+    assert by_id(language.keep_languages(unlabelled), "lang") == dict.fromkeys([1, 2, 3, 4, 7])
+    numerals = spark.createDataFrame([(1, "10\u00b2"), (2, "\u00bd \u2460 \u2167")], "doc_id long, text string")
+    assert by_id(language.identify(numerals, language.fit(df)), "lang_pred") == {1: "und", 2: "und"}
 
 
 def test_pseudonyms_keep_format_and_links(spark):
@@ -259,6 +263,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[2].text.count(got[2].text[-14:]) == 2
 
 
+def test_long_runs_of_signs_take_seconds(spark):
+    texts = ["-" * 1_000_000 + " ann.lee7@example.com", "a.b@" + "x." * 50_000, "+._%-" * 100_000 + "1", "@-" * 200_000]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    start = time.monotonic()
+    got = df.select("i", pseudonyms.pseudonymise(F.col("text"), "secret").alias("p")).sort("i").collect()
+    assert time.monotonic() - start < 30 and [r.p.replaced for r in got] == [1, 0, 0, 0]
+
+
 def test_permutation_is_one_to_one(spark):
     moved = pseudonyms.permute(F.floor(F.col("id") / 487), F.col("id") % 487, F.lit(21), F.lit(487), "k", "date")
     assert spark.range(10227).select(moved.alias("m")).distinct().count() == 10227
@@ -292,6 +304,33 @@ def test_wrappers_named_after_what_they_have_are_no_furniture(name):
     assert main_text.main_text(beside) == main_text.main_text(PAGE)
 
 
+def article_between(before, after=""):
+    """The page's article with other markup around it."""
+    return PAGE.replace("<article>", before + "<article>").replace("</article>", "</article>" + after)
+
+
+@pytest.mark.parametrize("page", [
+    PAGE.replace("</head>", ""), PAGE.replace("</head><body>", ""),
+    article_between("<p class=share>Share the text with a friend of the house<div>", "</div>"),
+    article_between('<div class="notice-board">', "</div>"),
+    article_between("", '<article class="comment"><p>It is the comment of a reader who has to say this to all of us.</p></article>')])
+def test_valid_pages_lose_no_text(page):
+    assert main_text.main_text(page) == main_text.main_text(PAGE)
+
+
+def test_chats_with_other_columns_and_reference_like_keys(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "hi", "x")], "conv_id long, turn int, role string, text string, call_id string")
+    calls = spark.createDataFrame([(1, 0, f"c{i}", "t", text, "x") for i, text in enumerate([
+        '{"@type": "a"}', '{"@c9" : "say \\"@c8\\" twice"}', '{"a": "@c0", "b": ["@c1"]}', '{"a": "@c2"}'])],
+        "conv_id long, turn int, call_id string, name string, arguments string, level string")
+    results = spark.createDataFrame([(1, f"c{i}", "ok", 7) for i in range(4)], "conv_id long, call_id string, content string, turn int")
+    tools = spark.createDataFrame([], "name string, parameters array<struct<name string, type string, required boolean>>")
+    rows = chats.format_chats(spark, turns, calls, results, tools).collect()
+    assert {r.call_id: r.step for r in rows if '"name"' in r.message} == {"c0": 1, "c1": 1, "c2": 3, "c3": 5}
+    empty = [t.where("false") for t in (turns, calls, results, tools)]
+    assert chats.format_chats(spark, *empty).count() == 0
+
+
 def test_chats_link_order_and_validate(spark):
     turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None), (2, 0, "user", "")],
                                   "conv_id long, turn int, role string, text string")
@@ -320,7 +359,7 @@ def test_empty_tables(spark, docs, folder):
     for result in (exact_dedup.exact_duplicates(spark, none), exact_dedup.drop_exact_copies(spark, none),
                    simhash.near_duplicates(spark, none), simhash.drop_near_copies(spark, none),
                    passages.remove_repeats(spark, none), packing.pack(spark, none, ranks), byte_pairs.round_trips(none, ranks),
-                   language.drop_undetermined(none.withColumn("lang", F.lit("en"))), pseudonyms.pseudonymise_texts(none, "k"),
+                   language.keep_languages(none.withColumn("lang", F.lit("en"))), pseudonyms.pseudonymise_texts(none, "k"),
                    neighbours.nearest(spark, spark.createDataFrame([], "vec_id long, embedding array<float>"), "true"),
                    main_text.extract(spark.createDataFrame([], "html string"))):
         assert result.count() == 0

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 import xxhash
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.rows import keep_one_per_group, text_key
+from tidemark.llm.rows import keep_winners, text_key
 from tidemark.session import store
 
 SAME_TEXT = ["digest", "n_bytes", "check"]
@@ -82,10 +84,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
                       keep: str = "largest") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
     rows = store(spark, text_digests(docs, id_col, text_col), "text-digests")
-    groups = merge_runs(rows, keep).where("copies > 1").select(*SAME_TEXT)
-    members = rows.join(groups, SAME_TEXT).select("doc_id", "row_key", F.concat_ws(
-        "-", *SAME_TEXT).alias("group"))
-    return keep_one_per_group(spark, docs, members, id_col, text_col, keep == "largest")
+    best = merge_runs(rows, keep).select(*(F.col(c).alias(f"best_{c}") for c in (*SAME_TEXT, "keep_id")))
+    same = reduce(and_, (F.col(c) == F.col(f"best_{c}") for c in SAME_TEXT)) & F.col("doc_id").eqNullSafe(F.col("best_keep_id"))
+    winners = rows.join(best, same, "left_semi").groupBy("doc_id", *SAME_TEXT).agg(F.min("row_key").alias("row_key"))
+    return keep_winners(spark, docs, rows, winners, id_col, text_col)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

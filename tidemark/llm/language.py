@@ -8,13 +8,13 @@ score over all words of the text wins.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidemark.llm.rows import free_name
 
 UNDETERMINED = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 _TOGETHER = 1000  # texts whose distinct words are scored at once
 
 
@@ -131,23 +131,32 @@ def identify(docs: DataFrame, model: Profiles, text_col: str = "text", lang: str
              score: str = "score") -> DataFrame:
     """``docs`` with the predicted language and its score, from the whole text and nothing else.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0. Existing columns named as ``lang``
+    and ``score`` say are replaced.
     """
     @F.pandas_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())]))
     def guess(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(model.predict(list(texts)), columns=["lang", "score"])
 
     found = free_name(docs, "_found")
+    guess = guess.asNondeterministic()  # or a filter on the language would make Spark judge every text again
     return docs.withColumn(found, guess(F.col(text_col).cast("string"))).withColumns(
         {lang: F.col(f"{found}.lang"), score: F.col(f"{found}.score")}).drop(found)
 
 
-def drop_undetermined(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without rows in no language: null texts and texts without a letter."""
-    lang, score = free_name(docs, "_lang"), free_name(docs, "_score")
-    model = fit(docs, id_col, text_col, lang_col)
-    judged = identify(docs, model, text_col, lang, score)
-    return judged.where(~F.col(lang).eqNullSafe(F.lit(UNDETERMINED))).drop(lang, score)
+def keep_languages(docs: DataFrame, languages: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text",
+                   lang_col: str = "lang") -> DataFrame:
+    """``docs`` in the given ``languages`` (default: in any), with the language of each text in ``lang_col``.
+
+    The labels in ``lang_col`` are what the languages are learned from; afterwards it holds the language
+    found in the text itself, also for rows that had no label. Null texts and texts without a letter are in
+    no language and are dropped. Without any label nothing can be learned: ``lang_col`` stays null then, and
+    all texts with letters are kept unless ``languages`` are given. Repeated rows are judged alike.
+    """
+    found, score = free_name(docs, "_lang"), free_name(docs, "_score")
+    judged = identify(docs, fit(docs, id_col, text_col, lang_col), text_col, found, score)
+    wanted = F.col(found).isin(languages) if languages else ~F.col(found).eqNullSafe(F.lit(UNDETERMINED))
+    return judged.where(wanted).withColumn(lang_col, F.col(found)).drop(found, score)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,12 +93,13 @@ class Curve:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = 1024, id_col: str = "doc_id",
-         text_col: str = "text") -> DataFrame:
+         text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Pieces of documents laid out in sequences of at most ``length`` tokens.
 
     One row per piece: ``doc_id``, ``start`` (ids of the document before it), ``length``,
     ``ids_crc32`` (of its ids as unsigned little-endian 32-bit integers), ``doc_tokens``,
-    ``sequence_id`` and ``offset`` in the sequence. A null or empty text is one end-of-text id.
+    ``sequence_id`` and ``offset`` in the sequence, and ``ids``, the tokens themselves, unless
+    ``with_ids`` is off. A null or empty text is one end-of-text id.
     Repeated rows are packed as often as they occur. An empty table gives an empty result.
 
     A sample of 100 documents a partition sets the scale of the curve and the borders of the
@@ -139,20 +140,25 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = 102
     def lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kind, used, sequence = _encoder(tokenizer).kind, 0, TaskContext.get().partitionId() << 32
         for b in batches:
-            out = []
+            out, pieces = [], []
             for doc_id, blob in zip(b["doc_id"], b["ids"]):
                 ids = memoryview(np.frombuffer(blob, kind).astype("<u4")).cast("B")
                 total, start = len(ids) // 4, 0
                 while start < total:
                     n = min(total - start, length - used)
                     out.append((doc_id, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]), total, sequence, used))
+                    if with_ids:
+                        pieces.append(np.frombuffer(ids[4 * start:4 * (start + n)], "<i4"))
                     start, used = start + n, used + n
                     if used == length:
                         used, sequence = 0, sequence + 1
-            yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+            laid = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+            yield laid.assign(ids=pieces) if with_ids else laid
 
     fields = [T.StructField(c, T.LongType()) for c in (
         "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
+    if with_ids:
+        fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
     return (encoded.repartitionById(parts, "part").sortWithinPartitions("place", "doc_id").select("doc_id", "ids")
             .mapInPandas(lay_out, T.StructType([id_field, *fields])))
 
@@ -163,4 +169,4 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     The rank file holds the vocabulary of ``byte_bpe_50k.json`` and gives the same ids faster.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(spark, spark.read.parquet(f"{folder}/documents.parquet"), path)
+    return pack(spark, spark.read.parquet(f"{folder}/documents.parquet"), path, with_ids=False)

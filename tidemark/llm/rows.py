@@ -21,21 +21,26 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def keep_one_per_group(spark: SparkSession, docs: DataFrame, members: DataFrame, id_col: str, text_col: str,
-                       largest: bool) -> DataFrame:
+def group_winners(members: DataFrame, largest: bool) -> DataFrame:
+    """``doc_id`` and ``row_key`` of the row with the largest or smallest identifier of each ``group``."""
+    best = (F.max if largest else F.min)(F.struct("doc_id", "row_key"))
+    return members.groupBy("group").agg(best.alias("winner")).select("winner.*")
+
+
+def keep_winners(spark: SparkSession, docs: DataFrame, members: DataFrame, winners: DataFrame, id_col: str,
+                 text_col: str) -> DataFrame:
     """Rows of ``docs`` without those that lose to another row of their group.
 
-    ``members`` has ``doc_id``, ``row_key`` (``text_key`` of the row) and ``group`` for each row.
-    The row with the largest or smallest ``doc_id`` of a group stays. Only identifiers are
-    compared; ``docs`` is read once and joined with the (id, key) pairs to drop. Rows that repeat
-    both identifier and text count as one, of which one copy stays.
+    ``members`` has ``doc_id`` and ``row_key`` (``text_key`` of the row) of each row, ``winners`` those
+    that stay. Both meet on the row itself and not on its group, so a group that holds a third of all rows
+    is spread like any other rows. Rows that repeat both identifier and text count as one, of which one
+    copy stays.
     """
-    row = F.struct("doc_id", "row_key")
-    best = (F.max if largest else F.min)(row)
-    winners = members.groupBy("group").agg(best.alias("winner"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    judged = members.join(winners, "group").withColumn("stays", row.eqNullSafe(F.col("winner")))
-    marked = store(spark, judged.groupBy("doc_id", "row_key").agg(
-        F.max("stays").alias("stays"), F.count(F.lit(1)).alias("copies")), "group-members")
+    rows = members.groupBy("doc_id", "row_key").agg(F.count(F.lit(1)).alias("copies"))
+    best = winners.select(F.col("doc_id").alias("best_id"), F.col("row_key").alias("best_key"))
+    stays = F.col("best_key").isNotNull()
+    marked = store(spark, rows.join(best, F.col("doc_id").eqNullSafe(F.col("best_id")) & (F.col("row_key") == F.col("best_key")), "left")
+                   .select("doc_id", "row_key", "copies", stays.alias("stays")).where("not stays or copies > 1"), "group-members")
 
     key = free_name(docs, "_row_key")
     keyed = docs.withColumn(key, text_key(F.col(text_col)))

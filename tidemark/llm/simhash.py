@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.components import components
-from tidemark.llm.rows import keep_one_per_group, text_key
+from tidemark.llm.rows import group_winners, keep_winners, text_key
 from tidemark.session import store
 
 SEGMENTS = 4
@@ -177,7 +177,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     """``docs`` with the row of the smallest identifier of each near-duplicate group."""
     found = near_duplicates(spark, docs, id_col, text_col, shingle, max_bits)
     members = found.select("doc_id", "row_key", F.col("component_id").alias("group"))
-    return keep_one_per_group(spark, docs, members, id_col, text_col, largest=False)
+    return keep_winners(spark, docs, members, group_winners(members, largest=False), id_col, text_col)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
