@@ -134,9 +134,11 @@ def identify(docs: DataFrame, model: Profiles, text_col: str = "text", lang: str
     Null texts and texts without a letter are ``und`` with score 0. Existing columns named as ``lang``
     and ``score`` say are replaced.
     """
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample; unpacked once per worker, not per task
+
     @F.pandas_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())]))
     def guess(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(model.predict(list(texts)), columns=["lang", "score"])
+        return pd.DataFrame(sent.value.predict(list(texts)), columns=["lang", "score"])
 
     found = free_name(docs, "_found")
     guess = guess.asNondeterministic()  # or a filter on the language would make Spark judge every text again

@@ -51,6 +51,13 @@ class DocumentEncoder:
         return self.direction[ids].mean(axis=0, dtype=np.float64)
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that only few texts and their ids are held at once."""
+    for b in batches:
+        for first in range(0, len(b), rows):
+            yield b.iloc[first:first + rows]
+
+
 @cache
 def _encoder(path: str) -> DocumentEncoder:
     return DocumentEncoder(path)
@@ -125,7 +132,7 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = 102
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         enc = _encoder(tokenizer)
-        for b in batches:
+        for b in _slices(batches):
             ids = [enc.encode(t) for t in b["text"]]
             xy = np.array([enc.coordinates(i) for i in ids]).reshape(-1, DIMENSIONS)
             place = curve.place(xy, b["hash"].to_numpy(np.int64) & 0x7FFFFFFF)
@@ -139,7 +146,7 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, length: int = 102
 
     def lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kind, used, sequence = _encoder(tokenizer).kind, 0, TaskContext.get().partitionId() << 32
-        for b in batches:
+        for b in _slices(batches):
             out, pieces = [], []
             for doc_id, blob in zip(b["doc_id"], b["ids"]):
                 ids = memoryview(np.frombuffer(blob, kind).astype("<u4")).cast("B")
