@@ -8,6 +8,7 @@ session's shared work folder, or into ``out`` when given, and return the table r
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,12 @@ from tidemark.operators import profile as prof
 from tidemark.operators import report as rep
 from tidemark.operators import scoring
 from tidemark.operators import sentiment as sen
+from tidemark.operators import shared_model as shared
 from tidemark.operators import significance as sig
 from tidemark.operators import text_classifier as texts
 from tidemark.plans import pipeline as pipe
 from tidemark.session import materialize, run_dir, store
-from tidemark.sources import csv_export, tables
+from tidemark.sources import csv_export, landing, tables
 from tidemark.sources.curated import refresh_by_symbol, write_csv_report, write_table
 
 MERGED_NUMERIC = ind.FEATURE_INPUTS + ["target"] + sen.NEWS_FEATURES
@@ -457,6 +459,29 @@ def next_day_forecast(spark: SparkSession, folder: str, out: str | None = None,
     return stored(mdl.next_day_forecasts(samples, trained, models), "forecasts")
 
 
+def walk_forward_evaluation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Train one model over all symbols on the past and test it on the following year, year after year.
+
+    Both variants are tested. Writes the model of each variant and year under ``models/`` and the scored
+    test samples under ``scored/``; a year needs samples on both sides. Memory does not limit the number
+    of symbols or days: only the loop over variants and years runs on the driver.
+    """
+    root = _out(spark, out, "walk_forward_evaluation")
+    windows = store(spark, shared.dated_windows(pipe.training_samples(spark, folder)), "dated-windows")
+    sizes = []
+    for variant, year in sorted(map(tuple, windows.select("variant", F.year("date")).distinct().collect())):
+        past, ahead = shared.split_at(windows.filter(F.col("variant") == variant), year)
+        if known := past.count():
+            model = shared.train(past)
+            model.write().save(f"{root}/models/variant={variant}/year={year}")
+            write_table(shared.score(ahead, model), f"{root}/scored/year={year}/variant={variant}")
+            sizes.append((variant, year, known))
+    counts = spark.createDataFrame(sizes, "variant string, year int, train_samples long")
+    scored = [spark.read.parquet(f"{root}/scored/year={year}/variant={variant}") for variant, year, _ in sizes]
+    none = spark.createDataFrame([], "variant string, symbol string, date date, target int, prob double")
+    return shared.yearly_accuracy(reduce(DataFrame.unionByName, scored, none), counts)
+
+
 # ---- exports, scoring and reports -----------------------------------------------------------
 
 def export_news_csv(spark: SparkSession, folder: str, out: str | None = None,
@@ -473,6 +498,24 @@ def export_news_csv(spark: SparkSession, folder: str, out: str | None = None,
     return spark.read.parquet(f"{root}/row_counts")
 
 
+def land_market_files(spark: SparkSession, prices: str, news: str, out: str | None = None) -> DataFrame:
+    """Read folders of per-symbol price and news CSV files and reconcile every file.
+
+    Writes the accepted rows as typed tables ``prices/`` and ``news/`` and all rows with a missing or
+    unreadable date, with their file and reason, under ``prices_quarantine/`` and ``news_quarantine/``.
+    Returns delivered, accepted and rejected rows per file.
+    """
+    root = _out(spark, out, "land_market_files")
+    counts = []
+    for feed, rows in (("prices", landing.landed_prices(spark, prices)),
+                       ("news", landing.landed_news(spark, news, tables.NEWS_ARTICLES))):
+        rows = store(spark, rows, f"landed-{feed}")
+        write_table(rows.filter(F.col("reason").isNull()).drop("file", "date_text", "reason"), f"{root}/{feed}")
+        write_table(rows.filter(F.col("reason").isNotNull()), f"{root}/{feed}_quarantine")
+        counts.append(landing.reconcile_files(rows, feed))
+    return counts[0].unionByName(counts[1])
+
+
 def export_candles_csv(spark: SparkSession, folder: str, out: str | None = None,
                        table: str = "candles") -> DataFrame:
     """Copy the intraday candle feed to CSV per symbol and report rows per symbol.

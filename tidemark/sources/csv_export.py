@@ -9,7 +9,9 @@ field into NULL, so the reader maps it to a private marker first and then back t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,16 +55,20 @@ def export_by_symbol(df: DataFrame, path: str, key: str = "symbol", files_per_ke
 EMPTY_MARKER = "\u0001<empty>\u0001"
 
 
-def read_symbol_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read exported CSV back with ``schema`` (the export's columns, in order)."""
+def read_symbol_csv(spark: SparkSession, path: str, schema: T.StructType, files: str = "*",
+                    extra: Sequence[Column] = ()) -> DataFrame:
+    """Read exported CSV back with ``schema`` (the export's columns, in order).
+
+    ``files`` picks files by name; ``extra`` are further columns, such as parts of the file's metadata.
+    """
     reader = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST")
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    df = reader.option("emptyValue", EMPTY_MARKER).csv(path)
+    df = reader.option("emptyValue", EMPTY_MARKER).option("pathGlobFilter", files).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
             c = F.when(c == EMPTY_MARKER, F.lit("")).otherwise(c)
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.csv_export import read_symbol_csv
+
 EXCHANGE_SUFFIX = r"\.[A-Z]{1,3}$"   # exchange suffix of a landed ticker, such as ".NS"
 PRICE_FIELDS = {"Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume"}
 
@@ -79,3 +81,61 @@ def read_keyed_parquet(spark: SparkSession, path: str, pattern: str, schema: T.S
     df = df.filter(F.col("_ticker") != "")
     return df.select(F.regexp_replace("_ticker", EXCHANGE_SUFFIX, "").alias("symbol"),
                      *[c for c in schema.fieldNames() if c != "symbol"])
+
+
+def _file_symbol(suffix: str) -> F.Column:
+    """The file's name without ``suffix``, exactly as written."""
+    return F.substring(_file_name(), F.lit(1), F.length(_file_name()) - len(suffix))
+
+
+def _reason(text: F.Column, value: F.Column) -> F.Column:
+    return F.when(F.coalesce(F.trim(text), F.lit("")) == "", "missing date").when(value.isNull(), "unreadable date")
+
+
+def _number(text: F.Column, kind: str) -> F.Column:
+    """A typed number, or NULL where the text is missing, unreadable or NaN."""
+    value = text.try_cast("double") if kind == "double" else text.try_cast(kind)
+    return F.when(~F.isnan(value), value) if kind == "double" else value
+
+
+def landed_prices(spark: SparkSession, path: str, suffix: str = "_daily_data.csv") -> DataFrame:
+    """Every delivered row of the price files under ``path``, with what is wrong with its date.
+
+    Returns ``symbol`` (from the file name), typed values, ``file``, ``date_text`` and ``reason``, which is
+    NULL for rows with a readable date. Only the extra header lines are left out.
+    """
+    raw = (spark.read.option("header", True).option("pathGlobFilter", f"*{suffix}").option("enforceSchema", False).csv(path))
+    text = F.col(raw.columns[0])
+    day = F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date")
+    rows = raw.filter(~F.coalesce(text.isin("Ticker", "Date"), F.lit(False)))
+    return rows.select(
+        _file_symbol(suffix).alias("symbol"), day.alias("trade_date"),
+        *(_number(F.col(k), "bigint" if v == "volume" else "double").alias(v) for k, v in PRICE_FIELDS.items()),
+        _file_name().alias("file"), text.alias("date_text"), _reason(text, day).alias("reason"))
+
+
+def landed_news(spark: SparkSession, path: str, schema: T.StructType, date_col: str = "published_at",
+                suffix: str = "_news.csv") -> DataFrame:
+    """Every delivered row of the news files under ``path``, with what is wrong with its date.
+
+    Text keeps quotes, commas and line breaks, and empty text stays apart from NULL. The columns are those
+    of ``schema``, ``file``, ``date_text`` and ``reason``; ``symbol`` comes from the file name.
+    """
+    texts = T.StructType([T.StructField(c, T.StringType()) for c in schema.fieldNames()])
+    rows = read_symbol_csv(spark, path, texts, f"*{suffix}", [_file_symbol(suffix).alias("_symbol"), _file_name().alias("file")])
+    day = F.col(date_col).try_cast(schema[date_col].dataType)
+
+    def typed(f: T.StructField) -> F.Column:
+        if f.name == "symbol":
+            return F.col("_symbol").alias("symbol")
+        value = F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)
+        return value.alias(f.name)
+
+    return rows.select(*map(typed, schema.fields), "file", F.col(date_col).alias("date_text"), _reason(F.col(date_col), day).alias("reason"))
+
+
+def reconcile_files(rows: DataFrame, feed: str) -> DataFrame:
+    """Delivered, accepted and rejected rows of each file."""
+    bad = F.count_if(F.col("reason").isNotNull())
+    return rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"), bad.alias("rejected")).select(
+        F.lit(feed).alias("feed"), "symbol", "rows", (F.col("rows") - F.col("rejected")).alias("accepted"), "rejected")
