@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
@@ -32,6 +33,19 @@ def signed_rank(d):
     return w, min(1.0, 2 * sum(n for s, n in sums.items() if s <= w) / 2 ** len(d))
 
 
+def test_tied_differences_narrow_the_normal_approximation(spark):
+    rng = random.Random(5)
+    d = [rng.randrange(-6, 12) / 10 for _ in range(90)]
+    sizes = [abs(x) for x in d if x]
+    n = len(sizes)
+    below = lambda x: sum(s < abs(x) for s in sizes) + (sizes.count(abs(x)) + 1) / 2
+    w = min(sum(below(x) for x in d if x > 0), sum(below(x) for x in d if x < 0))
+    variance = n * (n + 1) * (2 * n + 1) / 24 - sum(sizes.count(s) ** 3 - sizes.count(s) for s in set(sizes)) / 48
+    r = significance.wilcoxon_signed_rank(spark.createDataFrame([(f"S{i}", x) for i, x in enumerate(d)], "symbol string, d double")).first()
+    assert (r.n_nonzero, r.w_stat) == (n, w)
+    assert r.p_value == pytest.approx(math.erfc(abs(w - n * (n + 1) / 4) / variance**0.5 / 2**0.5))
+
+
 def test_many_experiments_in_one_job_equal_single_runs(spark):
     rng = random.Random(1)
     data = {g: [round(rng.choice([0, 0.1, -0.1, 0.25, rng.gauss(0.05, 0.2)]), 12) for _ in range(rng.randrange(1, 14))] for g in range(1000)}

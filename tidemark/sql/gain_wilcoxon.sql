@@ -13,7 +13,7 @@ s AS (
   SELECT count(*) AS n,
          coalesce(sum(CASE WHEN d > 0 THEN rnk ELSE 0 END), 0) AS w_plus,
          coalesce(sum(CASE WHEN d < 0 THEN rnk ELSE 0 END), 0) AS w_minus,
-         coalesce(sum(t * t * t - t), 0) / 1.0 AS tie_sum3
+         coalesce(sum(t * t - 1), 0) / 1.0 AS tie_sum3 -- t rows of a tie add up to t^3 - t
   FROM r),
 dp(i, counts) AS (
   SELECT 0, list_transform(range(0, CAST((SELECT n * (n + 1) FROM s) AS BIGINT) + 1), lambda x: CASE WHEN x = 0 THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END)
