@@ -485,11 +485,11 @@ def walk_forward_evaluation(spark: SparkSession, folder: str, out: str | None =
 # ---- exports, scoring and reports -----------------------------------------------------------
 
 def export_news_csv(spark: SparkSession, folder: str, out: str | None = None,
-                    files_per_symbol: int = 4) -> DataFrame:
-    """Copy the raw feed to one CSV folder per symbol; return rows per symbol.
+                    files_per_symbol: int = 1) -> DataFrame:
+    """Copy the raw feed to one CSV file per symbol, with one header line; return rows per symbol.
 
-    A symbol's rows are spread over up to ``files_per_symbol`` files (each with its header), so
-    the symbol that carries a large share of the feed is written by several tasks.
+    Rows are streamed to the file, so a symbol that carries a large share of the feed costs time but no
+    memory. With more ``files_per_symbol`` several tasks share that work, and each file has a header.
     """
     root = _out(spark, out, "export_news_csv")
     counts = csv_export.export_by_symbol(tables.read_news_articles(spark, folder), f"{root}/news",
