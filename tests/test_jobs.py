@@ -71,8 +71,9 @@ def test_streams_equal_batch(spark, sf001, scratch):
     b = pipe.clean_articles(spark, sf001).select(*streams.STREAM_ARTICLE_COLUMNS)
     assert _same(s, b)
     # resuming from the checkpoint reads nothing new and doubles nothing
+    quarantined = spark.read.parquet(f"{scratch}/n/quarantine").count()
     again = streams.stream_news_ingest(spark, sf001, out=f"{scratch}/n")
-    assert _same(again, b)
+    assert _same(again, b) and spark.read.parquet(f"{scratch}/n/quarantine").count() == quarantined > 0
 
 
 def test_news_csv_round_trip(spark, scratch):

@@ -7,13 +7,12 @@ from the checkpoint: already processed files are not read again and keys are nev
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import articles as art
 from tidemark.session import run_dir
+from tidemark.sources.snapshots import committed_snapshots, write_once
 from tidemark.streaming import latest_state as ls
 
 STREAM_ARTICLE_COLUMNS = ["article_id", "symbol", "published_at", "day", "title", "description", "source",
@@ -26,12 +25,17 @@ def _root(spark, out, name):
 
 def stream_news_ingest(spark: SparkSession, folder: str, out: str | None = None,
                        files_per_batch: int = 1) -> DataFrame:
-    """Curated articles from the streaming feed; invalid latest deliveries are quarantined."""
+    """Curated articles from the streaming feed; invalid latest deliveries are quarantined.
+
+    The quarantine is written once for each state of the stream, under ``quarantine/batch=<last batch>``;
+    the latest one counts. A restart without new input finds it there and writes nothing.
+    """
     root = _root(spark, out, "stream_news_ingest")
     latest = ls.stream_articles(spark, folder, f"{root}/state", files_per_batch)
     latest = art.enrich(latest.withColumn("reason", art.article_reason()))
-    (latest.filter(F.col("reason") != "valid").select(*STREAM_ARTICLE_COLUMNS, "deliveries", "reason")
-     .write.mode("errorifexists").parquet(f"{root}/quarantine/run={uuid.uuid4().hex[:12]}"))
+    invalid = latest.filter(F.col("reason") != "valid").select(*STREAM_ARTICLE_COLUMNS, "deliveries", "reason")
+    last = committed_snapshots(spark, f"{root}/state/changes")[-1]
+    write_once(spark, f"{root}/quarantine/batch={last}", lambda t: invalid.write.mode("errorifexists").parquet(t))
     return latest.filter(F.col("reason") == "valid").select(*STREAM_ARTICLE_COLUMNS)
 
 
