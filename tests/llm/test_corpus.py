@@ -172,6 +172,40 @@ def test_neighbours_against_all_pairs(spark):
     assert sorted(r.vec_id for r in few.collect()) == [1, 2]
 
 
+def test_few_comparisons_among_many_clustered_vectors(spark):
+    rng = np.random.default_rng(1)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    data = unit(unit(rng.standard_normal((2000, 64)))[rng.integers(0, 2000, 100_000)] + 0.1 * rng.standard_normal((100_000, 64)))
+    asks = np.arange(0, len(data), 500)
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(data)), "embedding": list(data)})).repartition(8)
+    rows = df.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), F.expr("vec_id % 500 = 0").alias("asks"))
+    buckets, probes = neighbours.fit_probes(rows, 5, 12, 0.95)
+    compared = 0
+    for table in range(12):
+        sizes = np.bincount(neighbours.nearest_buckets(data, table, buckets, 1)[:, 0], minlength=buckets)
+        compared += sizes[neighbours.nearest_buckets(data[asks], table, buckets, probes)].sum()
+    assert compared < 0.1 * len(asks) * len(data)
+    found = {}
+    for r in neighbours.nearest(spark, df, "vec_id % 500 = 0").collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = data[asks] @ data.T
+    scores[np.arange(len(asks)), asks] = -2
+    true = np.argpartition(-scores, 5, axis=1)[:, :5]
+    assert np.mean([len(found[q] & set(near)) / 5 for q, near in zip(asks, true)]) >= 0.9
+
+
+def test_recall_on_evenly_spread_embeddings(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/embeddings.parquet").toPandas()
+    unit = np.stack(table["embedding"].to_numpy()).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    ids, hits, n = table["vec_id"].to_numpy(), 0, 0
+    got = neighbours.embedding_neighbours(spark, sf001).toPandas().groupby("query_id")["vec_id"].agg(set)
+    for i in np.flatnonzero(ids % 50 == 0):
+        scores = np.where(ids == ids[i], -2, unit @ unit[i])
+        hits, n = hits + len(got[ids[i]] & set(ids[np.argsort(-scores)[:5]])), n + 5
+    assert hits >= 0.9 * n
+
+
 def test_repeated_vectors_take_one_place(spark):
     rows = [(i, [1.0, i / 10]) for i in range(8)] + [(1, [1.0, 0.1])] * 6 + [(7, [1.0, 0.15])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
