@@ -64,6 +64,7 @@ CASES = {
 # equal up to the last bits of transcendental functions (logarithms, long recurrences and products)
 CLOSE_CASES = {
     "backtest_forecasts": "forecast_portfolio",
+    "news_event_study": "news_event_returns",
     "volume_features": "volume_stats",
     "ema_series": "close_ema",
     "trend_features": "band_stats",        # the columns without exponential averages

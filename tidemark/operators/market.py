@@ -106,3 +106,36 @@ def backtest_forecasts(forecasts: DataFrame, bars: DataFrame, threshold: float =
     days = days.withColumns({f"{k}_value": F.product(1 + F.col(f"{k}_return")).over(so_far) for k in ("strategy", "market")})
     peak = F.greatest(F.max("strategy_value").over(so_far), F.lit(1.0))
     return days.withColumn("drawdown", F.col("strategy_value") / peak - 1)
+
+
+def news_event_study(sentiment: DataFrame, returns: DataFrame, strength: float = 0.5, reach: int = 5) -> DataFrame:
+    """Mean market-adjusted return from ``reach`` bars before to ``reach`` bars after days of strong news.
+
+    A day is an event if its mean polarity is at least ``strength`` (positive) or at most minus that
+    (negative). It belongs to its symbol's first bar on or after the day. A bar's abnormal return is
+    its log return minus the mean of all symbols on that date.
+    """
+    polarity = F.round("avg_polarity", 12)
+    events = sentiment.select("symbol", F.col("day").alias("trade_date"), (polarity >= strength).cast("int").alias("positive"),
+                              (polarity <= -strength).cast("int").alias("negative")).filter("positive + negative > 0")
+    market = returns.groupBy("trade_date").agg(F.avg("log_return").alias("_market"))
+    bars = returns.join(market, "trade_date").select(
+        "symbol", "trade_date", F.lit(True).alias("_bar"), (F.col("log_return") - F.col("_market")).alias("_abnormal"))
+    # events sort before the bar of their own day, so each bar closes the events since the last one
+    by_date = Window.partitionBy("symbol").orderBy("trade_date", F.col("_bar").asc_nulls_first())
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    days = ["positive", "negative"]
+    rows = bars.unionByName(events, allowMissingColumns=True).withColumns({d: F.sum(d).over(so_far) for d in days}).filter("_bar")
+    offsets = range(-reach, reach + 1)
+    rows = rows.select(*[(F.coalesce(d, F.lit(0)) - F.coalesce(F.lag(d).over(by_date), F.lit(0))).alias(d) for d in days], F.array(*[
+        F.struct(F.lit(k).alias("offset"), F.lead("_abnormal", k).over(by_date).alias("_abnormal")) for k in offsets]).alias("_around"))
+    each = rows.filter("positive + negative > 0").select(*days, F.inline("_around")).filter(F.col("_abnormal").isNotNull())
+    sums = each.groupBy("offset").agg(*[F.sum(d).alias(d) for d in days], *[
+        F.sum(F.col(d) * F.col("_abnormal")).alias(f"_{d}") for d in days])
+    grid = returns.sparkSession.range(-reach, reach + 1).select(F.col("id").cast("int").alias("offset"))
+    table = grid.join(sums, "offset", "left").select("offset", F.inline(F.array(*[F.struct(
+        F.lit(d).alias("direction"), F.coalesce(d, F.lit(0)).cast("long").alias("events"),
+        (F.col(f"_{d}") / F.nullif(F.col(d), F.lit(0))).alias("mean_abnormal")) for d in days])))
+    running = Window.partitionBy("direction").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    return table.select("direction", "offset", "events", "mean_abnormal",
+                        F.sum(F.coalesce("mean_abnormal", F.lit(0.0))).over(running).alias("cumulative"))

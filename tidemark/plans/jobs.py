@@ -18,6 +18,7 @@ from tidemark.operators import articles as art
 from tidemark.operators import bars as bar
 from tidemark.operators import compare as cmp
 from tidemark.operators import dataset as ds
+from tidemark.operators import drift
 from tidemark.operators import evaluation as ev
 from tidemark.operators import indicators as ind
 from tidemark.operators import market
@@ -581,6 +582,18 @@ def insights(spark: SparkSession, folder: str, generated_at=None) -> DataFrame:
     return rep.insights(rep.summary_report(results, comparison, when))
 
 
+def feature_drift(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How far each model feature has moved from its distribution in the twelve months before.
+
+    Writes ``summaries/``, the quantile sketches of each symbol and month, which also answer
+    ``drift.range_quartiles`` for any other range of months.
+    """
+    sketches = drift.monthly_sketches(pipe.merged(spark, folder), ds.SENTIMENT_FEATURES)
+    path = f"{_out(spark, out, 'feature_drift')}/summaries"
+    write_table(sketches, path)
+    return drift.feature_drift(spark.read.parquet(path), ds.SENTIMENT_FEATURES)
+
+
 def sentiment_direction_link(spark: SparkSession, folder: str) -> DataFrame:
     return prof.sentiment_direction_link(pipe.merged(spark, folder))
 
@@ -600,6 +613,12 @@ def news_price_reaction(spark: SparkSession, folder: str, horizon: int = 60) ->
     return market.news_price_reaction(scored, tables.read_table(spark, folder, "candles"), horizon)
 
 
+def news_event_study(spark: SparkSession, folder: str, strength: float = 0.5) -> DataFrame:
+    """Market-adjusted returns around days of strong news, to see whether news leads or trails prices."""
+    return market.news_event_study(pipe.daily_sentiment(spark, folder), ind.returns_features(pipe.clean_bars(spark, folder)),
+                                   strength)
+
+
 def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """What trading each variant's forecasts would have earned, against holding every forecast symbol."""
     return market.backtest_forecasts(tables.read_forecasts(spark, folder), pipe.clean_bars(spark, folder))

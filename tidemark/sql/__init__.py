@@ -65,6 +65,7 @@ RELATIONS: dict[str, tuple[str, list[str]]] = {
     "gain_interval": ("gain_interval.sql", ["paired_metrics"]),
     "candle_checks": ("candle_checks.sql", ["clean_bars"]),
     "price_reactions": ("price_reactions.sql", ["clean_articles", "scored_news"]),
+    "news_event_returns": ("news_event_returns.sql", ["return_features", "daily_sentiment"]),
     "forecast_portfolio": ("forecast_portfolio.sql", ["clean_bars"]),
 }
 
