@@ -13,6 +13,7 @@ from tidemark.operators import models as mdl
 from tidemark.plans import incremental as inc
 from tidemark.plans import jobs
 from tidemark.plans import pipeline as pipe
+from tidemark.session import materialize
 from tidemark.sources import csv_export, tables
 from tidemark.streaming import jobs as streams
 
@@ -124,6 +125,26 @@ def test_row_scaling_equals_window_scaling(spark, sf0001):
         assert np.allclose(np.vstack(xa), np.vstack(xb), rtol=1e-9, atol=1e-9)
 
 
+def test_models_from_rows_equal_models_from_windows(spark, sf0001):
+    from tidemark.operators import dataset as ds
+    m = materialize(spark, pipe.merged(spark, sf0001))
+    rows, windows = ds.scaled_rows(m), ds.scaled_training_samples(m)
+    assert rows.count() == m.count()
+    cfg = mdl.TrainConfig(max_epochs=3)
+    key = ["variant", "symbol", "epoch"]
+    got = mdl.train_on_rows(rows, jobs.VARIANT_WIDTHS, cfg)
+    want = mdl.train_direction_models(windows, cfg)
+    a, b = (df.toPandas().sort_values(key, ignore_index=True) for df in (got, want))
+    assert len(a) > 0 and a[key + ["status", "is_best", "train_rows", "val_rows"]].equals(b[key + ["status", "is_best", "train_rows", "val_rows"]])
+    assert np.allclose(a["val_loss"], b["val_loss"], rtol=1e-9, equal_nan=True)
+    stored = mdl.checkpoints(want)
+    key = ["variant", "symbol", "date"]
+    a, b = (df.toPandas().sort_values(key, ignore_index=True) for df in (
+        mdl.predict_on_rows(rows, stored, jobs.VARIANT_WIDTHS), mdl.predict_direction(windows, stored)))
+    assert len(a) > 0 and a[key + ["target", "pred"]].equals(b[key + ["target", "pred"]])
+    assert np.allclose(a["prob"], b["prob"], rtol=1e-9)
+
+
 def test_scaler_weights_stacked_windows(spark):
     """Three training samples of length 3 weigh the underlying rows 1, 2, 3, 2, 1."""
     import datetime as dt

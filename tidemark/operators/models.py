@@ -140,19 +140,25 @@ def _flatten(x_col: pd.Series) -> np.ndarray:
 
 def train_group(pdf: pd.DataFrame, cfg: TrainConfig) -> pd.DataFrame:
     """Train one (variant, symbol) group of scaled training samples."""
-    variant, symbol = str(pdf["variant"].iloc[0]), str(pdf["symbol"].iloc[0])
+    pdf = pdf.sort_values("date")
+    return _train_model(str(pdf["variant"].iloc[0]), str(pdf["symbol"].iloc[0]), lambda: _flatten(pdf["x"]),
+                        pdf["target"], cfg)
+
+
+def _train_model(variant: str, symbol: str, windows: Callable[[], np.ndarray], target: pd.Series,
+                 cfg: TrainConfig) -> pd.DataFrame:
+    """History and best checkpoint of one model, or the error that stopped it; samples are in time order."""
     base = {"variant": variant, "symbol": symbol}
     try:
-        pdf = pdf.sort_values("date")
-        n = len(pdf)
+        n = len(target)
         n_fit = int(math.floor(n * (1.0 - cfg.validation_share) + 1e-9))
         n_val = n - n_fit
         if n_fit < 1 or n_val < 1:
             raise ValueError(f"too few training samples ({n}) to hold out validation windows")
-        x = _flatten(pdf["x"])
+        x = windows()
         if not np.all(np.isfinite(x)):
             raise ValueError("non-finite feature values in scaled windows")
-        y = pdf["target"].to_numpy(dtype=int)
+        y = target.to_numpy(dtype=int)
         history, (best_epoch, w, b) = cfg.fit(
             x[:n_fit], y[:n_fit], x[n_fit:], y[n_fit:], cfg, cfg.patience_for(variant),
             group_seed(cfg.seed, variant, symbol))
@@ -177,6 +183,50 @@ def train_direction_models(scaled: DataFrame, cfg: TrainConfig = TrainConfig())
     return train.groupBy("variant", "symbol").applyInPandas(lambda pdf: train_group(pdf, cfg), TRAIN_OUTPUT)
 
 
+def _samples(pdf: pd.DataFrame, split: str, length: int) -> tuple[pd.DataFrame, Callable[[int], np.ndarray]]:
+    """A symbol's samples of one split, and their flattened windows for the first so many features."""
+    pdf = pdf.sort_values("date", ignore_index=True)
+    chosen = pdf[pdf["split"] == split]
+
+    def windows(features: int) -> np.ndarray:
+        values = np.stack(pdf["features"].to_numpy()).astype(float)[:, :features]
+        every = np.lib.stride_tricks.sliding_window_view(values, length, axis=0)
+        return every[chosen.index.to_numpy() - length].transpose(0, 2, 1).reshape(len(chosen), -1)
+
+    return chosen, windows
+
+
+def train_on_rows(rows: DataFrame, widths: dict[str, int], cfg: TrainConfig = TrainConfig(), length: int = 10) -> DataFrame:
+    """``train_direction_models`` from one row per symbol and day; the windows are cut inside the task.
+
+    ``rows`` come from ``dataset.scaled_rows``. ``widths`` gives how many of the features each variant uses.
+    """
+    def train(pdf: pd.DataFrame) -> pd.DataFrame:
+        known, windows = _samples(pdf, "train", length)
+        if known.empty:
+            return pd.DataFrame(columns=TRAIN_OUTPUT.fieldNames())
+        return pd.concat([_train_model(variant, str(known["symbol"].iloc[0]), lambda: windows(width), known["target"], cfg)
+                          for variant, width in widths.items()])
+
+    return rows.groupBy("symbol").applyInPandas(train, TRAIN_OUTPUT)
+
+
+def predict_on_rows(rows: DataFrame, ckpt: DataFrame, widths: dict[str, int], threshold: float = 0.5,
+                    length: int = 10) -> DataFrame:
+    """``predict_direction`` from one row per symbol and day."""
+    def predict(pdf: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        ahead, windows = _samples(pdf, "test", length)
+        out = [ahead.assign(variant=m.variant, prob=_sigmoid(windows(widths[m.variant]) @ np.asarray(m.weights) + m.bias))
+               for m in models.itertuples() if len(ahead)]
+        if not out:
+            return pd.DataFrame(columns=["variant", "symbol", "date", "target", "prob"])
+        return pd.concat(out)[["variant", "symbol", "date", "target", "prob"]]
+
+    scored = rows.groupBy("symbol").cogroup(ckpt.select("variant", "symbol", "weights", "bias").groupBy("symbol")).applyInPandas(
+        predict, "variant string, symbol string, date date, target int, prob double")
+    return scored.withColumn("pred", (F.col("prob") > threshold).cast("int"))
+
+
 def history(train_output: DataFrame) -> DataFrame:
     return train_output.filter(F.col("status") == "ok").select(
         "variant", "symbol", "epoch", "train_loss", "train_acc", "val_loss", "val_acc")

@@ -37,6 +37,8 @@ from tidemark.sources.curated import refresh_by_symbol, write_csv_report, write_
 
 MERGED_NUMERIC = ind.FEATURE_INPUTS + ["target"] + sen.NEWS_FEATURES
 
+VARIANT_WIDTHS = {variant: len(features) for variant, features in ds.VARIANTS.items()}
+
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else run_dir(spark, name)
@@ -379,10 +381,10 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def _train(spark: SparkSession, folder: str, root: str, cfg: mdl.TrainConfig) -> tuple[DataFrame, DataFrame]:
     """Scale, train and store: writes ``scaled/``, ``training/`` (history, checkpoints, status)."""
-    scaled = pipe.scaled_samples(spark, folder)
+    scaled = pipe.scaled_rows(spark, folder)
     write_table(scaled, f"{root}/scaled")
     scaled = spark.read.schema(scaled.schema).parquet(f"{root}/scaled")
-    write_table(mdl.train_direction_models(scaled, cfg), f"{root}/training")
+    write_table(mdl.train_on_rows(scaled, VARIANT_WIDTHS, cfg), f"{root}/training")
     out = spark.read.schema(mdl.TRAIN_OUTPUT).parquet(f"{root}/training")
     write_table(mdl.checkpoints(out), f"{root}/checkpoints")
     return scaled, out
@@ -402,7 +404,7 @@ def predict_direction(spark: SparkSession, folder: str, out: str | None = None,
     root = _out(spark, out, "predict_direction")
     scaled, _ = _train(spark, folder, root, cfg)
     ckpt = spark.read.parquet(f"{root}/checkpoints")
-    return mdl.predict_direction(scaled, ckpt)
+    return mdl.predict_on_rows(scaled, ckpt, VARIANT_WIDTHS)
 
 
 def run_experiment(spark: SparkSession, folder: str, out: str | None = None,
@@ -415,12 +417,13 @@ def run_experiment(spark: SparkSession, folder: str, out: str | None = None,
     root = _out(spark, out, "run_experiment")
     scaled, trained = _train(spark, folder, root, cfg)
     ckpt = spark.read.parquet(f"{root}/checkpoints")
-    preds = mdl.predict_direction(scaled, ckpt)
+    preds = mdl.predict_on_rows(scaled, ckpt, VARIANT_WIDTHS)
     write_table(preds, f"{root}/predictions")
     metrics = ev.binary_metrics(spark.read.parquet(f"{root}/predictions")).drop("test_samples")
-    sizes = scaled.groupBy("variant", "symbol").agg(
+    sizes = scaled.groupBy("symbol").agg(
         F.count_if(F.col("split") == "train").alias("train_samples"),
-        F.count_if(F.col("split") == "test").alias("test_samples"))
+        F.count_if(F.col("split") == "test").alias("test_samples")).withColumn(
+        "variant", F.explode(F.array(*map(F.lit, VARIANT_WIDTHS))))
     runs = trained.groupBy("variant", "symbol").agg(
         F.max(F.when(F.col("status") == "failed", F.col("error"))).alias("error"))
     best = ckpt.select("variant", "symbol", "best_epoch")

@@ -78,5 +78,9 @@ def scaler(spark: SparkSession, folder: str) -> DataFrame:
     return ds.fit_scaler(materialize(spark, merged(spark, folder)))
 
 
+def scaled_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ds.scaled_rows(materialize(spark, merged(spark, folder)))
+
+
 def scaled_samples(spark: SparkSession, folder: str) -> DataFrame:
     return ds.scaled_training_samples(materialize(spark, merged(spark, folder)))
