@@ -74,7 +74,7 @@ def nearest_buckets(vectors: np.ndarray, table: int, buckets: int, probes: int)
             both = np.concatenate([turned, -turned], axis=1)
             reach = (reach[:, :, None] + both[:, None, :]).reshape(len(part), -1)
             codes = (codes[:, :, None] * 2 * count + np.arange(2 * count)).reshape(len(part), -1)
-            best = np.argsort(-reach, axis=1, kind="stable")[:, :probes]
+            best = reach.argmax(axis=1)[:, None] if probes == 1 else np.argsort(-reach, axis=1, kind="stable")[:, :probes]
             reach, codes = np.take_along_axis(reach, best, 1), np.take_along_axis(codes, best, 1)
         out.append(codes)
     return np.concatenate(out)
