@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.ranking import global_row_number
@@ -12,6 +13,9 @@ from tidemark.functions.recurrence import ema_columns
 from tidemark.operators import models, scoring
 from tidemark.operators.significance import wilcoxon_signed_rank
 from tidemark.plans import incremental, jobs
+from tidemark.sources import tables
+from tidemark.sources.snapshots import committed_snapshots
+from tidemark.streaming import jobs as streams
 
 
 def test_row_numbers_of_a_wide_table_are_a_permutation(spark):
@@ -101,3 +105,19 @@ def test_uplift_by_outcome_by_hand(spark):
     got = {r.outcome: tuple(round(v, 9) if v is not None else None for v in r[1:])
            for r in uplift_by_outcome(uplift, returns, news).collect()}
     assert got == {"improved": (2, 0.2, 0.6, round(2**0.5, 9), 0.5), "unchanged": (1, 0.0, 0.6, None, None)}
+
+
+@pytest.mark.parametrize("job", ["stream_daily_sentiment"])
+def test_many_files_stream_in_few_batches(spark, scratch, job):
+    # invented articles in 20 files; the first one is delivered again at the end
+    at = dt.datetime(2021, 5, 3, 9)
+    news = [(i % 19, "A", at, f"title {i}", None, None, "u", at.replace(tzinfo=dt.timezone.utc) + dt.timedelta(i)) for i in range(20)]
+    scores = [(i, "m", "positive", 0.5, at.replace(tzinfo=dt.timezone.utc)) for i in range(19)]
+    for name, rows in (("news_articles", news), ("article_scores", scores)):
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).repartition(20).write.parquet(f"{scratch}/{name}.parquet")
+    got = getattr(streams, job)(spark, scratch, out=f"{scratch}/out")
+    if job == "stream_news_ingest":
+        assert {r.article_id: r.title for r in got.collect()} == {0: "title 19"} | {i: f"title {i}" for i in range(1, 19)}
+    else:
+        assert [r[-1] for r in got.collect()] == [19]
+    assert 1 < len(committed_snapshots(spark, f"{scratch}/out/state/changes")) <= 9

@@ -51,7 +51,7 @@ def stream_daily_article_counts(spark: SparkSession, folder: str, out: str | Non
 
 
 def stream_daily_sentiment(spark: SparkSession, folder: str, out: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Daily mean polarity and confidence of scored articles as articles and scores stream in."""
     root = _root(spark, out, "stream_daily_sentiment")
     st = ls.stream_articles_and_scores(spark, folder, f"{root}/state", files_per_batch)

@@ -10,6 +10,8 @@ restarts where it stopped. The current table is the last change per key, read fr
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,20 @@ from tidemark.sources import tables
 from tidemark.sources.snapshots import committed_attempt, committed_snapshots, is_directory, write_once
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+MICRO_BATCHES = 8
+
+
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over ``table`` with its declared schema.
 
     ``{folder}/{table}.parquet`` may be a folder of Parquet files (each new file is new input) or
-    a single file, which is then picked out of ``folder`` by name.
+    a single file, which is then picked out of ``folder`` by name. Every micro-batch opens the whole
+    state, so by default a run takes the files in at most ``MICRO_BATCHES`` of them, however many
+    there are: the work then grows with the input and not with its square.
     """
     path = f"{folder.rstrip('/')}/{table}.parquet"
+    if files_per_batch is None:
+        files_per_batch = max(1, math.ceil(len(tables.read_table(spark, folder, table).inputFiles()) / MICRO_BATCHES))
     reader = spark.readStream.schema(tables.SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     if is_directory(spark, path):
         return reader.option("pathGlobFilter", "*.parquet").parquet(path)
@@ -71,7 +80,7 @@ def article_updates(stream: DataFrame) -> DataFrame:
             .agg(F.min_by(row, art.article_order()).alias("a"), F.count(F.lit(1)).alias("deliveries")))
 
 
-def stream_articles(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_articles(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the article stream to completion and return the latest delivery per article."""
     run_to_completion(article_updates(read_stream(spark, folder, "news_articles", files_per_batch)), root,
                       f"articles_{abs(hash(root)) % 10**8}")
@@ -79,7 +88,8 @@ def stream_articles(spark: SparkSession, folder: str, root: str, files_per_batch
     return st.select("article_id", "a.*", "deliveries")
 
 
-def stream_articles_and_scores(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_articles_and_scores(spark: SparkSession, folder: str, root: str,
+                               files_per_batch: int | None = None) -> DataFrame:
     """Run the unioned article and score streams keyed by article_id; return both latest parts."""
     a = read_stream(spark, folder, "news_articles", files_per_batch)
     s = read_stream(spark, folder, "article_scores", files_per_batch)
