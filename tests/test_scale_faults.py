@@ -107,7 +107,7 @@ def test_uplift_by_outcome_by_hand(spark):
     assert got == {"improved": (2, 0.2, 0.6, round(2**0.5, 9), 0.5), "unchanged": (1, 0.0, 0.6, None, None)}
 
 
-@pytest.mark.parametrize("job", ["stream_daily_sentiment", "stream_news_ingest"])
+@pytest.mark.parametrize("job", ["stream_daily_sentiment", "stream_news_ingest", "stream_daily_article_counts"])
 def test_many_files_stream_in_few_batches(spark, scratch, job):
     # invented articles in 20 files; the first one is delivered again at the end
     at = dt.datetime(2021, 5, 3, 9)
