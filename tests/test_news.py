@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from tests.helpers import spark_rows
 from tidemark.operators import articles as art
 from tidemark.operators import sentiment as sen
 
@@ -94,3 +95,15 @@ def test_one_pass_daily_news_equals_two_step(spark, sf001):
     two_step = sen.news_features(sen.daily_sentiment(art.scored_news(clean, scores)), clean)
     one_pass = sen.news_features_from_daily(sen.daily_news(clean, scores))
     assert two_step.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(two_step).count() == 0
+
+
+def test_empty_days_are_filled_without_a_join(spark, capsys):
+    # an exploded calendar looks small to the planner, which would broadcast it however many symbols there are
+    day = lambda n: dt.date(2021, 3, n)
+    scored = spark.createDataFrame([("A", day(1), 0.5, 0.5), ("A", day(4), -0.9, 0.9), ("B", day(2), 0.0, 0.7)],
+                                   "symbol string, day date, polarity double, confidence double")
+    daily = sen.daily_sentiment(scored)
+    daily.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert spark_rows(daily) == [("A", day(1), 0.5, 0.5, 1), ("A", day(2), 0.0, 0.0, 0), ("A", day(3), 0.0, 0.0, 0),
+                                 ("A", day(4), -0.9, 0.9, 1), ("B", day(2), 0.0, 0.7, 1)]
