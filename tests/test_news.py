@@ -107,3 +107,18 @@ def test_empty_days_are_filled_without_a_join(spark, capsys):
     assert "Join" not in capsys.readouterr().out
     assert spark_rows(daily) == [("A", day(1), 0.5, 0.5, 1), ("A", day(2), 0.0, 0.0, 0), ("A", day(3), 0.0, 0.0, 0),
                                  ("A", day(4), -0.9, 0.9, 1), ("B", day(2), 0.0, 0.7, 1)]
+
+
+def test_calendar_of_daily_news_is_not_joined(spark, capsys):
+    # invented articles: blank and unscored ones count, but only scored days bound the calendar
+    day = lambda n: dt.date(2021, 3, n)
+    news = spark.createDataFrame([(1, "A", day(1), False), (2, "A", day(2), False), (3, "A", day(3), True), (4, "A", day(5), False),
+                                  (5, "A", day(6), False)], "article_id long, symbol string, day date, is_blank boolean")
+    at = dt.datetime(2021, 4, 1, tzinfo=dt.timezone.utc)
+    scores = spark.createDataFrame([(2, "m", "positive", 0.5, at), (4, "m", "negative", 0.9, at)],
+                                   "article_id long, model string, label string, confidence double, scored_at timestamp")
+    daily = sen.daily_news(news, scores)
+    daily.explain()
+    assert sum("Join" in line for line in capsys.readouterr().out.splitlines()) == 1   # articles with their scores
+    assert spark_rows(daily) == [("A", day(2), 0.5, 0.5, 1, 1), ("A", day(3), 0.0, 0.0, 0, 1), ("A", day(4), 0.0, 0.0, 0, 0),
+                                 ("A", day(5), -0.9, 0.9, 1, 1)]
