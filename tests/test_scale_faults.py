@@ -121,3 +121,14 @@ def test_many_files_stream_in_few_batches(spark, scratch, job):
     else:
         assert [r[-1] for r in got.collect()] == [19]
     assert 1 < len(committed_snapshots(spark, f"{scratch}/out/state/changes")) <= 9
+
+
+def test_refreshed_tables_do_not_need_a_file_for_each_symbol(spark, scratch):
+    # invented bars of 40 symbols, without any news
+    at = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+    bars = [(f"S{i:02d}", dt.date(2021, 1, 4), 1.0, 1.0, 1.0, 1.0, 5, at) for i in range(40)]
+    for name, rows in (("daily_bars", bars), ("news_articles", []), ("article_scores", [])):
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    assert incremental.daily_refresh(spark, scratch, out=f"{scratch}/out").filter("stage = 'bars'").first().rows == 40
+    stored = spark.read.parquet(f"{scratch}/out/run=*/bars/attempt=*")
+    assert stored.select("symbol").distinct().count() == 40 and len(stored.inputFiles()) < 10

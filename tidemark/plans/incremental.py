@@ -24,7 +24,7 @@ from tidemark.functions.columns import div, roll
 from tidemark.functions.recurrence import ema_columns
 from tidemark.session import run_dir, store
 from tidemark.sources import tables
-from tidemark.sources.curated import read_by_symbol, refresh_by_symbol, write_by_symbol
+from tidemark.sources.curated import read_by_symbol, refresh_by_symbol, write_clustered
 from tidemark.sources.snapshots import committed_attempt, committed_snapshots, list_children, write_once
 
 UTC = dt.timezone.utc
@@ -306,7 +306,7 @@ def daily_refresh(spark: SparkSession, folder: str, run_time=None, out: str | No
     """Bring curated bars and articles, both feature tables and the merged table up to ``run_time``.
 
     Only rows delivered at or before ``run_time`` are used. Every stage writes a committed table
-    under ``{out}/run=<run_time>/``; a stage already committed is reused, so a second run changes
+    under ``{out}/run=<run_time>/``, clustered by symbol; a stage already committed is reused, so a second run changes
     nothing and a run stopped at any stage resumes from there. Returns the row count per stage.
     """
     root = _root(spark, out, "daily_refresh")
@@ -317,7 +317,7 @@ def daily_refresh(spark: SparkSession, folder: str, run_time=None, out: str | No
 
     def stage(name, build):
         df = build()
-        paths[name] = write_once(spark, paths[name], lambda t: write_by_symbol(df, t))
+        paths[name] = write_once(spark, paths[name], lambda t: write_clustered(df, t))
         return read_by_symbol(spark, paths[name], df.schema)
 
     bars = stage("bars", lambda: bar.clean_bars(

@@ -93,6 +93,15 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_clustered(df: DataFrame, path: str, key: str = "symbol") -> None:
+    """Write ``df`` into a new folder with the rows of each ``key`` side by side.
+
+    Files follow the size of the table, not the number of keys as in ``write_by_symbol``, so tens of
+    thousands of keys cost no folder each; readers of one key skip the rest by Parquet's statistics.
+    """
+    write_table(df.hint("rebalance", key).sortWithinPartitions(key), path)
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """A small report as CSV with one header line (one file: reports have one row per symbol)."""
     (df.coalesce(1).write.mode("errorifexists")
