@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 
+from tests.helpers import spark_rows
 from tidemark.operators import dataset, models
 from tidemark.plans import jobs
 from tidemark.sources import tables
@@ -52,3 +53,16 @@ def test_failed_training_is_reported(spark):
     assert [(r.train_windows, r.prob_up, r.pred) for r in rows] == [(1, None, None)] * 2
     assert all("too few" in r.error for r in rows)
     assert dataset.next_day_samples(_merged(spark, 10)).filter("split = 'test'").count() == 0
+
+
+def test_rows_give_the_forecasts_of_their_windows(spark):
+    # a stored row holds each value once, not in ten windows for two variants
+    merged = _merged(spark, 40)
+    samples, rows = dataset.next_day_samples(merged), dataset.next_day_rows(merged)
+    trained = models.train_direction_models(samples)
+    want = models.next_day_forecasts(samples, trained, models.checkpoints(trained))
+    widths = {v: len(f) for v, f in dataset.VARIANTS.items()}
+    trained = models.train_on_rows(rows, widths, label_offset=0)
+    got = models.next_day_forecasts_on_rows(rows, trained, models.checkpoints(trained), widths)
+    assert spark_rows(got) == spark_rows(want) and got.filter("prob_up is not null").count() == 2
+    assert rows.count() == 40

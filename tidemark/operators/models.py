@@ -183,7 +183,7 @@ def train_direction_models(scaled: DataFrame, cfg: TrainConfig = TrainConfig())
     return train.groupBy("variant", "symbol").applyInPandas(lambda pdf: train_group(pdf, cfg), TRAIN_OUTPUT)
 
 
-def _samples(pdf: pd.DataFrame, split: str, length: int) -> tuple[pd.DataFrame, Callable[[int], np.ndarray]]:
+def _samples(pdf: pd.DataFrame, split: str, length: int, label_offset: int) -> tuple[pd.DataFrame, Callable[[int], np.ndarray]]:
     """A symbol's samples of one split, and their flattened windows for the first so many features."""
     pdf = pdf.sort_values("date", ignore_index=True)
     chosen = pdf[pdf["split"] == split]
@@ -191,18 +191,20 @@ def _samples(pdf: pd.DataFrame, split: str, length: int) -> tuple[pd.DataFrame,
     def windows(features: int) -> np.ndarray:
         values = np.stack(pdf["features"].to_numpy()).astype(float)[:, :features]
         every = np.lib.stride_tricks.sliding_window_view(values, length, axis=0)
-        return every[chosen.index.to_numpy() - length].transpose(0, 2, 1).reshape(len(chosen), -1)
+        return every[chosen.index.to_numpy() + 1 - length - label_offset].transpose(0, 2, 1).reshape(len(chosen), -1)
 
     return chosen, windows
 
 
-def train_on_rows(rows: DataFrame, widths: dict[str, int], cfg: TrainConfig = TrainConfig(), length: int = 10) -> DataFrame:
+def train_on_rows(rows: DataFrame, widths: dict[str, int], cfg: TrainConfig = TrainConfig(), length: int = 10,
+                  label_offset: int = 1) -> DataFrame:
     """``train_direction_models`` from one row per symbol and day; the windows are cut inside the task.
 
     ``rows`` come from ``dataset.scaled_rows``. ``widths`` gives how many of the features each variant uses.
+    Windows end ``label_offset`` rows before the row that labels them.
     """
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        known, windows = _samples(pdf, "train", length)
+        known, windows = _samples(pdf, "train", length, label_offset)
         if known.empty:
             return pd.DataFrame(columns=TRAIN_OUTPUT.fieldNames())
         return pd.concat([_train_model(variant, str(known["symbol"].iloc[0]), lambda: windows(width), known["target"], cfg)
@@ -212,10 +214,10 @@ def train_on_rows(rows: DataFrame, widths: dict[str, int], cfg: TrainConfig = Tr
 
 
 def predict_on_rows(rows: DataFrame, ckpt: DataFrame, widths: dict[str, int], threshold: float = 0.5,
-                    length: int = 10) -> DataFrame:
+                    length: int = 10, label_offset: int = 1) -> DataFrame:
     """``predict_direction`` from one row per symbol and day."""
     def predict(pdf: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-        ahead, windows = _samples(pdf, "test", length)
+        ahead, windows = _samples(pdf, "test", length, label_offset)
         out = [ahead.assign(variant=m.variant, prob=_sigmoid(windows(widths[m.variant]) @ np.asarray(m.weights) + m.bias))
                for m in models.itertuples() if len(ahead)]
         if not out:
@@ -253,11 +255,24 @@ def predict_direction(scaled: DataFrame, ckpt: DataFrame, threshold: float = 0.5
 
 def next_day_forecasts(samples: DataFrame, trained: DataFrame, ckpt: DataFrame) -> DataFrame:
     """The forecast from each group's latest window, or the error that left it without a model."""
+    return _forecasts(samples, trained, predict_direction(samples, ckpt))
+
+
+def next_day_forecasts_on_rows(rows: DataFrame, trained: DataFrame, ckpt: DataFrame, widths: dict[str, int],
+                               length: int = 10) -> DataFrame:
+    """``next_day_forecasts`` from ``dataset.next_day_rows``; only each symbol's last window is scored."""
+    samples = rows.filter(F.col("split").isNotNull()).select(
+        F.explode(F.array(*map(F.lit, widths))).alias("variant"), "symbol", "date", "split")
+    last = rows.filter(F.col("rows_left") < length).drop("rows_left")
+    return _forecasts(samples, trained, predict_on_rows(last, ckpt, widths, length=length, label_offset=0))
+
+
+def _forecasts(samples: DataFrame, trained: DataFrame, predicted: DataFrame) -> DataFrame:
     run = ["variant", "symbol"]
     groups = samples.groupBy(*run).agg(F.max(F.when(F.col("split") == "test", F.col("date"))).alias("as_of"),
                                        F.count_if(F.col("split") == "train").alias("train_windows"))
     errors = trained.groupBy(*run).agg(F.max("error").alias("error"))
-    scores = predict_direction(samples, ckpt).select(*run, F.col("prob").alias("prob_up"), "pred")
+    scores = predicted.select(*run, F.col("prob").alias("prob_up"), "pred")
     df = groups.filter(F.col("as_of").isNotNull()).join(errors, run, "left").join(scores, run, "left")
     missing = F.when(F.col("prob_up").isNull(), F.coalesce("error", F.lit("no labelled window to train on")))
     return df.select(*run, "as_of", "train_windows", "prob_up", "pred", missing.alias("error"))
