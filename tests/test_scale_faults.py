@@ -12,7 +12,7 @@ from tidemark.functions.ranking import global_row_number
 from tidemark.functions.recurrence import ema_columns
 from tidemark.operators import models, scoring
 from tidemark.operators.significance import wilcoxon_signed_rank
-from tidemark.plans import incremental, jobs
+from tidemark.plans import incremental, jobs, pipeline
 from tidemark.sources import tables
 from tidemark.sources.snapshots import committed_snapshots
 from tidemark.streaming import jobs as streams
@@ -132,3 +132,10 @@ def test_refreshed_tables_do_not_need_a_file_for_each_symbol(spark, scratch):
     assert incremental.daily_refresh(spark, scratch, out=f"{scratch}/out").filter("stage = 'bars'").first().rows == 40
     stored = spark.read.parquet(f"{scratch}/out/run=*/bars/attempt=*")
     assert stored.select("symbol").distinct().count() == 40 and len(stored.inputFiles()) < 10
+
+
+def test_news_joins_bars_before_they_become_features(spark, sf0001, capsys):
+    # the join deals its rows out anew, so it should get five values a bar and not forty
+    pipeline.merged(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Window") < plan.index("Join")
