@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
@@ -32,3 +34,33 @@ def test_only_labels_known_before_the_year_train(spark):
     past, ahead = shared_model.split_at(windows, 2020)
     assert spark_rows(past.select("symbol", F.col("date").cast("string"))) == [("A", "2019-12-30"), ("B", "2019-12-30")]
     assert spark_rows(ahead.select("symbol", F.col("date").cast("string"))) == [("A", "2020-01-02"), ("B", "2020-01-02")]
+
+
+def test_models_of_all_years_equal_those_trained_alone(spark):
+    # invented features: the second hints at the label, the third is constant
+    chance, length = np.random.default_rng(3), 3
+    days = [dt.date(2019, 9, 2) + dt.timedelta(7 * i) for i in range(90)]
+    rows, samples = [], []
+    for symbol in "ABC":
+        x, y = chance.normal(5.0, 2.0, (len(days), 4)), chance.integers(0, 2, len(days))
+        x[:-1, 1] += y[1:]
+        x[:, 2] = 0.1
+        for i, day in enumerate(days):
+            is_sample = i >= length and i != 50
+            rows.append((symbol, day, x[i].tolist(), int(y[i]), "train" if is_sample else None))
+            if is_sample:
+                samples += [(v, symbol, day, x[i - length:i, :n].tolist(), int(y[i])) for v, n in (("few", 3), ("all", 4))]
+    blocks = shared_model.year_blocks(spark.createDataFrame(rows, "symbol string, date date, features array<double>, target int, split string"), length)
+    models = shared_model.train_years(blocks, {"few": 3, "all": 4}, length)
+    scored = {(r.variant, r.symbol, r.date): r.prob for r in shared_model.score_years(blocks, models, length).collect()}
+    windows = shared_model.dated_windows(spark.createDataFrame(samples, "variant string, symbol string, date date, x array<array<double>>, target int")).cache()
+    got = {(m.variant, m.year): m for m in models.collect()}
+    assert set(got) == {(v, y) for v in ("few", "all") for y in (2020, 2021)}
+    want = {}
+    for (variant, year), m in got.items():
+        past, ahead = shared_model.split_at(windows.filter(F.col("variant") == variant), year)
+        alone = shared_model.train(past)
+        assert m.train_samples == past.count()
+        assert m.weights == pytest.approx(alone.coefficients.toArray().tolist(), abs=1e-5) and m.intercept == pytest.approx(alone.intercept, abs=1e-4)
+        want |= {(r.variant, r.symbol, r.date): r.prob for r in shared_model.score(ahead, alone).collect()}
+    assert scored == pytest.approx(want, abs=1e-5)
