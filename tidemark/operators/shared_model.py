@@ -93,7 +93,7 @@ def _sums(blocks: DataFrame, parts: Callable[[tuple], Iterator[tuple[int, np.nda
         for key, vector in sums.items():
             yield pd.DataFrame({"key": key, "place": np.arange(len(vector)), "value": vector})
 
-    added = blocks.mapInPandas(add, "key int, place int, value double").groupBy("key", "place").agg(F.sum("value").alias("value"))
+    added = blocks.select("targets", "known", "features").mapInPandas(add, "key int, place int, value double").groupBy("key", "place").agg(F.sum("value").alias("value"))
     return {int(key): part.sort_values("place")["value"].to_numpy() for key, part in added.toPandas().groupby("key")}
 
 
