@@ -9,7 +9,7 @@ import pytest
 
 from pyspark.sql import types as T
 
-from tidemark.sources.landing import read_keyed_csv, read_keyed_parquet, read_price_csv
+from tidemark.sources.landing import landed_prices, read_keyed_csv, read_keyed_parquet, read_price_csv
 
 
 def test_price_csv_with_three_header_lines(spark, scratch):
@@ -36,6 +36,24 @@ def test_price_csv_with_another_column_order_fails(spark, scratch):
         read_price_csv(spark, f"{scratch}/mixed").collect()
 
 
+@pytest.mark.parametrize("read", [read_price_csv, landed_prices])
+def test_column_names_of_many_price_files_need_one_file(spark, scratch, read):
+    os.makedirs(f"{scratch}/many")
+    for i in range(40):
+        with open(f"{scratch}/many/S{i}_daily_data.csv", "w") as f:
+            f.write(f"\nPrice,Close,High,Low,Open,Volume\nTicker,S{i},S{i},S{i},S{i},S{i}\nDate,,,,,\n2018-01-01,{i}.5,{i}.5,{i}.5,{i}.5,{i}\n")
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "naming the columns")
+    try:
+        bars = read(spark, f"{scratch}/many")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(s).numTasks for s in stages) < 10
+    assert {(r.symbol, r.close, r.volume) for r in bars.collect()} == {(f"S{i}", i + 0.5, i) for i in range(40)}
+
+
 def test_keyed_news_csv(spark, scratch):
     os.makedirs(f"{scratch}/news")
     # made-up headlines for the test, one with a quote, a comma and a line break

@@ -28,6 +28,20 @@ def _file_name() -> F.Column:
     return F.col("_metadata.file_name")
 
 
+def _price_texts(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """The lines of all price files under ``path`` as text columns, named by the first header line of one file.
+
+    Only that file is opened for the names; each file's own header is checked against them when it is read.
+    """
+    lines = spark.read.option("pathGlobFilter", f"*{suffix}").text(path)
+    first = lines.filter(F.trim("value") != "").first()
+    if first is None:
+        raise ValueError(f"no price files *{suffix} with a header line in {path}")
+    header = spark.read.option("header", True).csv(spark.sparkContext.parallelize([first.value], 1))
+    return (spark.read.schema(header.schema).option("header", True).option("pathGlobFilter", f"*{suffix}")
+            .option("enforceSchema", False).csv(path))
+
+
 def read_price_csv(spark: SparkSession, path: str, suffix: str = "_daily_data.csv") -> DataFrame:
     """Daily bars from landed price CSV files under ``path`` (files ``{TICKER}{suffix}``).
 
@@ -35,9 +49,7 @@ def read_price_csv(spark: SparkSession, path: str, suffix: str = "_daily_data.cs
     ticker without an exchange suffix. Values that do not parse become NULL (and are then
     rejected by bar validation) instead of failing the whole file.
     """
-    raw = (spark.read.option("header", True).option("pathGlobFilter", f"*{suffix}")
-           .option("enforceSchema", False).option("inferSchema", False)
-           .csv(path))
+    raw = _price_texts(spark, path, suffix)
     first = raw.columns[0]
     missing = [k for k in PRICE_FIELDS if k not in raw.columns]
     if missing:
@@ -104,7 +116,7 @@ def landed_prices(spark: SparkSession, path: str, suffix: str = "_daily_data.csv
     Returns ``symbol`` (from the file name), typed values, ``file``, ``date_text`` and ``reason``, which is
     NULL for rows with a readable date. Only the extra header lines are left out.
     """
-    raw = (spark.read.option("header", True).option("pathGlobFilter", f"*{suffix}").option("enforceSchema", False).csv(path))
+    raw = _price_texts(spark, path, suffix)
     text = F.col(raw.columns[0])
     day = F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date")
     rows = raw.filter(~F.coalesce(text.isin("Ticker", "Date"), F.lit(False)))
